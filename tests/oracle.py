@@ -33,7 +33,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime().replace(tzinfo=None)

@@ -39,7 +39,7 @@ def remove_whitespace(col: str | Column) -> Column:
 def is_finite_decimal(col: str | Column) -> Column:
     """True when the text is a finite decimal number (see module notes)."""
     c = _c(col)
-    parsed = F.try_cast(ustrip(c), "double")
+    parsed = ustrip(c).try_cast("double")
     return (
         c.rlike(_DECIMAL)
         & parsed.isNotNull()
@@ -51,7 +51,7 @@ def is_finite_decimal(col: str | Column) -> Column:
 def parse_decimal(col: str | Column) -> Column:
     """The text as a double when it is a finite decimal, else null."""
     c = _c(col)
-    return F.when(is_finite_decimal(c), F.try_cast(ustrip(c), "double"))
+    return F.when(is_finite_decimal(c), ustrip(c).try_cast("double"))
 
 
 def collapse_repeated_words(col: str | Column) -> Column:
