@@ -74,7 +74,7 @@ def latest_purchase(purchases: DataFrame, order_col: str = "line_no") -> DataFra
     )
 
 
-def parse_visit_lines(visits: DataFrame, order_col: str = "line_no") -> DataFrame:
+def parse_visit_lines(visits: DataFrame, order_col: str = "line_no", keep_line: bool = False) -> DataFrame:
     """Every visit line split into ``user_id`` and ``source``, with ``reason``.
 
     The line is stripped of outer Unicode white space and split at every
@@ -85,6 +85,7 @@ def parse_visit_lines(visits: DataFrame, order_col: str = "line_no") -> DataFram
     ok = F.size(fields) == F.lit(2)
     return visits.select(
         F.col(order_col).alias("line_no"),
+        *([F.col("line")] if keep_line else []),
         F.when(ok, fields[0]).alias("user_id"),
         F.when(ok, fields[1]).alias("source"),
         F.when(~ok, F.lit("wrong_field_count")).alias("reason"),
