@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.isspace sees it: Java's Unicode \s plus
 # the four information separators U+001C..U+001F.
 WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+\z"
+
+# The same characters listed out, for Spark's character-set trim: tab, line
+# feed, vertical tab, form feed, carriage return, U+001C..U+001F, space,
+# U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and
+# U+3000.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _ANY_WS = rf"(?U){WS_CLASS}"
 
 # A finite decimal: optional sign, digits with an optional fraction (or a
@@ -28,7 +37,7 @@ def _c(col: str | Column) -> Column:
 
 def ustrip(col: str | Column) -> Column:
     """Remove outer Unicode white space (tabs, CR, NBSP and the like)."""
-    return F.regexp_replace(_c(col), _OUTER_WS, "")
+    return F.trim(_c(col), F.lit(WS_CHARS))
 
 
 def remove_whitespace(col: str | Column) -> Column:

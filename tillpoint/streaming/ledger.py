@@ -26,32 +26,39 @@ OUTPUT_SCHEMA = L.HISTORY_SCHEMA
 
 
 def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "command_id"], kind="stable")
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    rows = rows.sort_values(["seq", "command_id"], kind="stable")
     if state.exists:
         balance, known, acct_type, last_seq, last_cmd, step = state.get
     else:
-        first = rows.iloc[0]
-        acct_type = L._str(first["account_type"])
+        acct_type = L._str(rows["account_type"].iloc[0])
         known = acct_type is not None
-        balance = L._num(first["opening_balance"]) if known else None
+        balance = L._num(rows["opening_balance"].iloc[0]) if known else None
         last_seq, last_cmd, step = None, None, 0
+    seqs = rows["seq"].tolist()
+    cmds = rows["command_id"].tolist()
+    tss = rows["ts"].tolist()
+    types = rows["type"].tolist()
+    amounts = rows["amount"].tolist()
+    rates = rows["rate"].tolist()
     out = []
-    for r in rows.itertuples(index=False):
-        seq, cmd = int(r.seq), int(r.command_id)
+    for i in range(len(seqs)):
+        seq, cmd = int(seqs[i]), int(cmds[i])
         if last_seq is not None and seq == last_seq and cmd == last_cmd:
             continue
-        ctype = L._str(r.type)
+        ctype = L._str(types[i])
         if last_seq is not None and seq <= last_seq:
-            out.append((key[0], seq, r.ts, ctype, L._num(r.amount), balance, "rejected", "late", None))
+            out.append((key[0], seq, tss[i], ctype, L._num(amounts[i]), balance, "rejected", "late", None))
             continue
         last_seq, last_cmd = seq, cmd
-        res = L.apply_command(balance, acct_type, ctype, L._num(r.amount), L._num(r.rate))
+        res = L.apply_command(balance, acct_type, ctype, L._num(amounts[i]), L._num(rates[i]))
         if res is None:
             continue
         balance, status, reason, amount_out = res
         if status != "rejected":
             step += 1
-        out.append((key[0], seq, r.ts, ctype, amount_out, balance, status, reason,
+        out.append((key[0], seq, tss[i], ctype, amount_out, balance, status, reason,
                     step if status != "rejected" else None))
     state.update((balance, known, acct_type, last_seq, last_cmd, step))
     frame = pd.DataFrame(out, columns=["account_number", "seq", "ts", "type", "amount", "balance",
