@@ -171,12 +171,18 @@ def commands_with_accounts(accounts: DataFrame, commands: DataFrame) -> DataFram
     ).join(register, "account_number", "left")
 
 
+def distinct_commands(commands: DataFrame) -> DataFrame:
+    """One row per command id. Copies are combined map-side before any shuffle,
+    so even a very large group of redelivered copies never reaches one task whole."""
+    return commands.dropDuplicates(["command_id"])
+
+
 def replay_history(accounts: DataFrame, commands: DataFrame, partitions: int | None = None) -> DataFrame:
     """Full replay output including the internal ``step`` (success/fail rows only)."""
     spark = commands.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        commands_with_accounts(accounts, commands)
+        commands_with_accounts(accounts, distinct_commands(commands))
         .repartition(n, "account_number")
         .sortWithinPartitions("account_number", "seq", "command_id")
     )

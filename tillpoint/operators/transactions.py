@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.dates import parse_transaction_timestamp
 from tillpoint.functions.text import is_finite_decimal, parse_decimal, ustrip
-from tillpoint.plans.ranking import number_rows
+from tillpoint.plans.ranking import number_rows, number_within_groups
 
 FEED_FIELDS = [
     "account_number", "account_type", "date", "operation", "amount",
@@ -164,9 +164,13 @@ def history_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def number_history(rows: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Add ``seq`` 1, 2, ... per account in load order, after ``start`` (``account_number, last_seq``)."""
-    w = Window.partitionBy("account_number").orderBy("load_order")
-    out = rows.withColumn("seq", F.row_number().over(w).cast("bigint"))
+    """Add ``seq`` 1, 2, ... per account in load order, after ``start`` (``account_number, last_seq``).
+
+    Numbering splits a busy account across tasks (see ``number_within_groups``).
+    """
+    out = number_within_groups(rows, ["account_number"], ["load_order"], name="seq").withColumn(
+        "seq", F.col("seq").cast("bigint")
+    )
     if start is not None:
         out = out.join(start, "account_number", "left").withColumn(
             "seq", F.col("seq") + F.coalesce(F.col("last_seq"), F.lit(0))

@@ -53,6 +53,45 @@ def number_rows(
     )
 
 
+def number_within_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    name: str = "row_number",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... inside each group, following ``order_cols``.
+
+    Unlike ``row_number().over(Window.partitionBy(group))`` this never sorts
+    a whole group in one task: rows are range-partitioned on (group, order),
+    so a very large group spans several partitions. Each (partition, group)
+    slice is counted, and a window over those counts (at most one row per
+    partition a group spans) gives every slice its offset.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    ranged = (
+        df.repartitionByRange(n_parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
+        .checkpoint(eager=True)
+    )
+    slices = ranged.groupBy("_part", *group_cols).agg(
+        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "_part", *group_cols, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
+    )
+    return (
+        ranged.join(offsets, ["_part", *group_cols])
+        .withColumn(name, F.col("_before") + F.col("_local") - F.col("_first") + F.lit(1))
+        .drop("_part", "_local", "_first", "_before")
+    )
+
+
 def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position p*(n-1).
 
