@@ -173,3 +173,52 @@ def test_history_loader_resumes_without_duplicates(spark, sf_small):
     closing = {r.account_number: r.balance for r in HL.read_closing(spark, store).collect()}
     direct = {r.account_number: r.balance for r in TX.closing_balances(feed, accounts).collect()}
     assert closing == direct
+
+
+def test_derived_views_match_brute_force(spark, sf_small):
+    from collections import defaultdict
+
+    from tillpoint.sources.tables import read_table
+    accounts = [r.asDict() for r in read_table(spark, sf_small, "accounts").collect()]
+    commands = [r.asDict() for r in read_table(spark, sf_small, "account_commands").collect()]
+    hist = [h for h in brute_force_replay(accounts, commands) if h[6] in ("success", "fail")]
+    by_acc = defaultdict(list)
+    for h in hist:
+        by_acc[h[0]].append(h)
+    series = {(a, i + 1): (h[1], h[5]) for a, hs in by_acc.items() for i, h in enumerate(sorted(hs, key=lambda x: x[1]))}
+    got = {(r.account_number, r.step): (r.seq, r.balance) for r in J.balance_series(spark, sf_small).collect()}
+    assert got.keys() == series.keys()
+    assert all(got[k][0] == series[k][0] and got[k][1] == pytest.approx(series[k][1]) for k in got)
+    top = {}
+    for a, hs in by_acc.items():
+        ranked = sorted(hs, key=lambda h: (-abs(h[4]), -h[2].timestamp(), h[1]))[:5]
+        for i, h in enumerate(ranked):
+            top[(a, i + 1)] = h[1]
+    assert {(r.account_number, r.rank): r.seq for r in J.top_transactions(spark, sf_small).collect()} == top
+    fw = {}
+    for a, hs in by_acc.items():
+        w = [h for h in hs if h[3] == "withdraw"]
+        if w:
+            failed = [h for h in w if h[6] == "fail"]
+            fw[a] = (len(w), len(failed), sum(h[4] for h in failed))
+    got = {r.account_number: (r.withdrawals, r.failed, r.failed_amount) for r in J.failed_withdrawals_by_account(spark, sf_small).collect()}
+    assert got.keys() == fw.keys()
+    assert all(got[a][:2] == fw[a][:2] and got[a][2] == pytest.approx(fw[a][2]) for a in got)
+    daily = {}
+    for a, hs in by_acc.items():
+        for h in sorted(hs, key=lambda x: x[1]):
+            daily[(a, h[2].date())] = h[5]
+    got = {(r.account_number, r.day): r.balance for r in J.daily_closing_balances(spark, sf_small).collect()}
+    assert got.keys() == daily.keys()
+    assert all(got[k] == pytest.approx(daily[k]) for k in got)
+
+
+def test_feed_history_as_checking(spark, sf_small):
+    from tillpoint.sources.tables import read_table
+    feed = read_table(spark, sf_small, "transaction_feed")
+    got = J.feed_history_as_checking(spark, sf_small)
+    accounts = TX.feed_accounts_as_checking(feed)
+    expected = TX.load_account_history(feed, accounts)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    assert got.where("type = 'interest'").count() == 0
