@@ -4,6 +4,13 @@ A global ``row_number()`` window runs in a single task. Here the rows are
 range-partitioned on the order key, numbered inside each partition, and the
 partition counts (one row per partition, so their size is bounded by the
 partition count) are turned into offsets and broadcast back.
+
+The ranged rows are used twice (for the counts and for the numbering), so
+they are checkpointed: the range bounds come from sampling the input, and
+when the input is itself the output of a shuffle its row order (and with it
+the sample) can differ between two evaluations. Pass ``materialize=False``
+only for an input whose partitions are read in a fixed order, such as a
+plain file scan.
 """
 
 from __future__ import annotations
@@ -21,12 +28,9 @@ def number_rows(
     order_cols: Sequence[str | Column],
     name: str = "row_number",
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
-    """Add ``name`` = 1..n following ``order_cols`` (which should be a total order).
-
-    The range-partitioned, sorted rows are checkpointed so that the partition
-    counts and the numbered rows come from one and the same partitioning.
-    """
+    """Add ``name`` = 1..n following ``order_cols`` (which should be a total order)."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -34,8 +38,9 @@ def number_rows(
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-        .checkpoint(eager=True)
     )
+    if materialize:
+        ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -59,6 +64,7 @@ def number_within_groups(
     order_cols: Sequence[str | Column],
     name: str = "row_number",
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... inside each group, following ``order_cols``.
 
@@ -76,8 +82,9 @@ def number_within_groups(
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-        .checkpoint(eager=True)
     )
+    if materialize:
+        ranged = ranged.checkpoint(eager=True)
     slices = ranged.groupBy("_part", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -101,6 +108,8 @@ def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> Data
     """
     spark = values.sparkSession
     vals = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # Equal values are interchangeable, so the value at each rank is the same
+    # however ties are numbered.
     numbered = number_rows(vals, ["v"], name="rn")
     n = numbered.select(F.count(F.lit(1))).scalar()
     wanted = (

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
-    A table stored as a single row group scans as one task, which would run
-    all per-row parsing on one core. When the scan has fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism) the rows
-    are spread round-robin first; large tables already scan as many tasks
-    and are left as they are.
+    The scan keeps Spark's own splitting, so column pruning and filter
+    pushdown reach the Parquet reader and no exchange is added. With
+    ``min_partitions`` set, a scan with fewer partitions is spread
+    round-robin first (useful only for a tiny table stored as one row group
+    that feeds Python work).
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if want > 1 and df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+    if min_partitions and min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
     return df
