@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,46 +26,56 @@ STATE_SCHEMA = (
 OUTPUT_SCHEMA = L.HISTORY_SCHEMA
 
 
+_OUT_COLUMNS = ["account_number", "seq", "ts", "type", "amount", "balance", "status", "reason", "step"]
+
+
 def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     parts = list(chunks)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values(["seq", "command_id"], kind="stable")
+    seq_arr = rows["seq"].to_numpy()
+    cmd_arr = rows["command_id"].to_numpy()
+    order = np.lexsort((cmd_arr, seq_arr))
     if state.exists:
         balance, known, acct_type, last_seq, last_cmd, step = state.get
     else:
-        acct_type = L._str(rows["account_type"].iloc[0])
+        acct_type = L._str(rows["account_type"].iat[0])
         known = acct_type is not None
-        balance = L._num(rows["opening_balance"].iloc[0]) if known else None
+        balance = L._num(rows["opening_balance"].iat[0]) if known else None
         last_seq, last_cmd, step = None, None, 0
-    seqs = rows["seq"].tolist()
-    cmds = rows["command_id"].tolist()
-    tss = rows["ts"].tolist()
-    types = rows["type"].tolist()
-    amounts = rows["amount"].tolist()
-    rates = rows["rate"].tolist()
-    out = []
+    seqs = seq_arr[order].tolist()
+    cmds = cmd_arr[order].tolist()
+    tss = rows["ts"].to_numpy()[order]
+    types = rows["type"].to_numpy()[order].tolist()
+    amounts = rows["amount"].to_numpy()[order].tolist()
+    rates = rows["rate"].to_numpy()[order].tolist()
+    out = {c: [] for c in _OUT_COLUMNS}
     for i in range(len(seqs)):
-        seq, cmd = int(seqs[i]), int(cmds[i])
+        seq, cmd = seqs[i], cmds[i]
         if last_seq is not None and seq == last_seq and cmd == last_cmd:
             continue
         ctype = L._str(types[i])
         if last_seq is not None and seq <= last_seq:
-            out.append((key[0], seq, tss[i], ctype, L._num(amounts[i]), balance, "rejected", "late", None))
-            continue
-        last_seq, last_cmd = seq, cmd
-        res = L.apply_command(balance, acct_type, ctype, L._num(amounts[i]), L._num(rates[i]))
-        if res is None:
-            continue
-        balance, status, reason, amount_out = res
+            res = (balance, "rejected", "late", L._num(amounts[i]))
+        else:
+            last_seq, last_cmd = seq, cmd
+            res = L.apply_command(balance, acct_type, ctype, L._num(amounts[i]), L._num(rates[i]))
+            if res is None:
+                continue
+            balance = res[0]
+        status = res[1]
         if status != "rejected":
             step += 1
-        out.append((key[0], seq, tss[i], ctype, amount_out, balance, status, reason,
-                    step if status != "rejected" else None))
+        out["account_number"].append(key[0])
+        out["seq"].append(seq)
+        out["ts"].append(tss[i])
+        out["type"].append(ctype)
+        out["amount"].append(res[3])
+        out["balance"].append(res[0])
+        out["status"].append(status)
+        out["reason"].append(res[2])
+        out["step"].append(step if status != "rejected" else None)
     state.update((balance, known, acct_type, last_seq, last_cmd, step))
-    frame = pd.DataFrame(out, columns=["account_number", "seq", "ts", "type", "amount", "balance",
-                                       "status", "reason", "step"])
-    frame["step"] = frame["step"].astype("Int32")
-    yield frame
+    yield pd.DataFrame(out)
 
 
 def start_ledger(command_stream: DataFrame, accounts: DataFrame, out_dir: str, checkpoint: str,
