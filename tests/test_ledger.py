@@ -222,3 +222,26 @@ def test_feed_history_as_checking(spark, sf_small):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert got.where("type = 'interest'").count() == 0
+
+
+def test_monthly_statement_matches_brute_force(spark, sf_small):
+    from collections import defaultdict
+
+    from tillpoint.sources.tables import read_table
+    accounts = [r.asDict() for r in read_table(spark, sf_small, "accounts").collect()]
+    commands = [r.asDict() for r in read_table(spark, sf_small, "account_commands").collect()]
+    hist = [h for h in brute_force_replay(accounts, commands) if h[6] in ("success", "fail")]
+    groups = defaultdict(list)
+    for h in hist:
+        groups[(h[0], h[2].date().replace(day=1))].append(h)
+    expected = {}
+    for k, hs in groups.items():
+        ok = [h for h in hs if h[6] == "success"]
+        expected[k] = (len(hs), sum(h[4] for h in ok if h[3] == "deposit"), sum(h[4] for h in ok if h[3] == "withdraw"),
+                       sum(h[4] for h in ok if h[3] == "interest"), sum(1 for h in hs if h[6] == "fail"),
+                       max(hs, key=lambda h: h[1])[5])
+    got = {(r.account_number, r.month): tuple(r)[2:] for r in J.monthly_account_statement(spark, sf_small).collect()}
+    assert got.keys() == expected.keys()
+    for k, v in got.items():
+        assert v[0] == expected[k][0] and v[4] == expected[k][4]
+        assert v[1:4] == pytest.approx(expected[k][1:4]) and v[5] == pytest.approx(expected[k][5])

@@ -266,3 +266,31 @@ def apply_interest(accounts: DataFrame, rate: float, at, strict_rate: bool = Fal
             F.lit("success").alias("status"),
         )
     )
+
+
+def monthly_account_statement(history: DataFrame) -> DataFrame:
+    """Per account and calendar month of ``ts``: money in and out and the closing balance.
+
+    Over applied rows: ``operations`` (success or fail rows), ``deposits``,
+    ``withdrawals`` and ``interest`` (sums of successful amounts, 0 when
+    none), ``failed_withdrawals`` and ``closing_balance`` (the balance after
+    the month's row with the largest seq). One partial-then-final aggregate.
+    """
+    ok = F.col("status") == F.lit("success")
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(ok & (F.col("type") == F.lit(kind)), F.col("amount"))), F.lit(0.0))
+
+    return (
+        applied(history)
+        .withColumn("month", F.trunc(F.to_date("ts"), "month"))
+        .groupBy("account_number", "month")
+        .agg(
+            F.count(F.lit(1)).alias("operations"),
+            total("deposit").alias("deposits"),
+            total("withdraw").alias("withdrawals"),
+            total("interest").alias("interest"),
+            F.count(F.when(F.col("status") == F.lit("fail"), 1)).alias("failed_withdrawals"),
+            F.max_by("balance", "seq").alias("closing_balance"),
+        )
+    )

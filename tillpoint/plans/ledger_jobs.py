@@ -112,6 +112,10 @@ def daily_closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.daily_closing_balances(_history(spark, base_dir))
 
 
+def monthly_account_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.monthly_account_statement(_history(spark, base_dir))
+
+
 def apply_interest(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.apply_interest(_accounts(spark, base_dir), INTEREST_RATE, INTEREST_AT)
 
