@@ -25,6 +25,7 @@ def _log(spark, lines, start=1):
     return spark.createDataFrame([(start + i, s) for i, s in enumerate(lines)], "line_no long, line string")
 
 
+# Made-up log lines for the test, dirty on purpose.
 PURCHASES = [
     "user_id\tcategory",
     '{"user_id": "aa", "category": "Книги"}',

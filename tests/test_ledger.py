@@ -62,6 +62,7 @@ def test_replay_matches_brute_force(spark, sf_small):
         assert (g[5] is None and e[5] is None) or g[5] == pytest.approx(e[5])
 
 
+# Made-up accounts and commands for the tests below.
 ACC = [("A1", "checking", 100.0), ("S1", "savings", 100.0)]
 T0 = dt.datetime(2024, 1, 1)
 
@@ -108,6 +109,7 @@ def test_savings_example_and_rejections(spark):
 
 
 def test_cleaning_reasons(spark):
+    # Made-up feed rows for the test, each broken in one way on purpose.
     feed = spark.createDataFrame([
         (1, "f.csv", "A1", "2025-1-2 3:4:5", "deposit", "1e2", "5", None, "success"),
         (2, "f.csv", "A1", "2025-01-02 03:04", " withdraw\t", "0", None, "-7.5", "succes"),
@@ -147,6 +149,7 @@ def test_account_numbers_are_gap_free(spark):
 
 
 def test_holder_rules(spark):
+    # Made-up applicants for the test.
     apps = spark.createDataFrame([
         (1, "Ivan Petrov", "checking", None), (2, "Иван Petrov", "savings", 0.0),
         (3, "Ivan Petrov Jr", "checking", 1.0), (4, "Anna-Maria Li", "checking", 1.0),

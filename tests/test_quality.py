@@ -48,6 +48,7 @@ def test_publisher_dates_against_strptime(spark, sf_small):
 
 
 def test_publisher_examples(spark):
+    # Made-up feed rows for the test, some malformed on purpose.
     df = spark.createDataFrame([
         (1, "north_gazette", "Wednesday, October 2, 2002"), (2, "river_weekly", "Friday, 11.10.13"),
         (3, "city_bulletin", "Thursday, 18 August 1977"), (4, "river_weekly", "friday,  1.2.77"),
@@ -93,6 +94,7 @@ def test_plates_against_python(spark, sf_small):
 
 
 def test_plate_examples(spark):
+    # Made-up plates for the test.
     df = spark.createDataFrame([(1, "А222ВС96"), (2, "А222BС96"), (3, "АБ22ВВ193"), (4, "А222ВС9646"),
                                 (5, "а 222 вс\t01"), (6, "А222ВС00"), (7, "А222ВС099"), (8, "А222ВС100"),
                                 (9, "А222ВС101"), (10, None), (11, "А222ВС٩٦")], "vehicle_id long, plate string")
@@ -129,6 +131,7 @@ def test_collapse_against_python(spark, sf_small):
 
 
 def test_collapse_examples_and_laws(spark):
+    # Made-up notes for the test.
     texts = ["Привет, привет мир", "да да да.", "дом домик", "Привет мир Привет привет", None, "",
              "the the\nThe end", " ".join(["слово"] * 20000)]
     df = spark.createDataFrame(list(enumerate(texts)), "note_id long, text string")
@@ -142,6 +145,7 @@ def test_collapse_examples_and_laws(spark):
 
 
 def test_memory_threshold_is_strict(spark):
+    # Made-up host samples for the test.
     import datetime as dt
     df = spark.createDataFrame([
         (1, "h", dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 1), 10.0, 1000, 191, 5, []),

@@ -39,6 +39,7 @@ SCHEMA = (
 
 
 def _orders(spark, rows):
+    """Made-up order rows for the tests: defaults overridden per row."""
     full = []
     for r in rows:
         base = dict(customer_id=1, age=30, gender="Male", loyalty_member="No", product_type="Laptop",

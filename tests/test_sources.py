@@ -1,4 +1,7 @@
-"""File readers: transaction files by extension and header name, the order CSV, text logs."""
+"""File readers: transaction files by extension and header name, the order CSV, text logs.
+
+All files here are made up for the tests.
+"""
 
 from __future__ import annotations
 

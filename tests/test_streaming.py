@@ -1,4 +1,7 @@
-"""Streams equal their batch jobs across batch splits, stops and restarts."""
+"""Streams equal their batch jobs across batch splits, stops and restarts.
+
+Commands, feed rows, log lines and host samples here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -79,7 +79,7 @@ def load_in_batches(spark: SparkSession, feed: DataFrame, accounts: DataFrame, s
     """Load the feed's files in ``n_batches`` consecutive ranges of load order.
 
     Batch boundaries come from approximate quantiles of each file's load
-    order, so only ``n_batches`` numbers reach the driver.
+    order, so only ``n_batches`` numbers reach Spark's driver.
     """
     order = TX.file_load_order(feed)
     if n_batches <= 1:
