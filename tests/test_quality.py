@@ -140,7 +140,7 @@ def test_collapse_examples_and_laws(spark):
     assert got[0] == "Привет мир" and got[1] == "да." and got[2] == "дом домик"
     assert got[3] == "Привет мир Привет" and got[4] is None and got[5] == "" and got[6] == "the end"
     assert got[7] == "слово"
-    twice = Q.collapse_repeated_words(once.withColumnRenamed("clean_text", "text"))
+    twice = Q.collapse_repeated_words(once.select("note_id", once["clean_text"].alias("text")))
     assert {r.note_id: r.clean_text for r in twice.collect()} == got
 
 

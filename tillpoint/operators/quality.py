@@ -14,30 +14,29 @@ from tillpoint.functions.plates import plate_parts
 from tillpoint.functions.text import collapse_repeated_words as _collapse
 
 
-def normalize_publisher_dates(feed: DataFrame) -> DataFrame:
-    """``pub_date`` from each publisher's own format; null when unknown or unparsable."""
-    return feed.select(
-        "item_id", "source", "date_text",
-        parse_publisher_date("source", "date_text").alias("pub_date"),
-    )
+def normalize_publisher_dates(feed: DataFrame, source: str = "source", text: str = "date_text") -> DataFrame:
+    """Add ``pub_date`` from each publisher's own format; null when unknown or unparsable."""
+    return feed.withColumn("pub_date", parse_publisher_date(source, text))
 
 
-def valid_periods(periods: DataFrame) -> DataFrame:
-    """Periods whose two ends are real ``yyyy-M-d`` dates with start <= end."""
+def valid_periods(periods: DataFrame, key: str = "period_id", start: str = "start_date",
+                  end: str = "end_date") -> DataFrame:
+    """Periods whose two ends are real ``yyyy-M-d`` dates with start <= end, as ``key, s, e``."""
     return (
         periods.select(
-            "period_id",
-            parse_iso_date("start_date").alias("s"),
-            parse_iso_date("end_date").alias("e"),
+            F.col(key).alias(key),
+            parse_iso_date(start).alias("s"),
+            parse_iso_date(end).alias("e"),
         )
         .where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") <= F.col("e")))
     )
 
 
-def expand_date_ranges(periods: DataFrame) -> DataFrame:
-    """One row per period and day, both ends included."""
-    return valid_periods(periods).select(
-        "period_id", F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("day")
+def expand_date_ranges(periods: DataFrame, key: str = "period_id", start: str = "start_date",
+                       end: str = "end_date") -> DataFrame:
+    """One row per period and day, both ends included: ``key, day``."""
+    return valid_periods(periods, key, start, end).select(
+        key, F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("day")
     )
 
 
@@ -68,12 +67,11 @@ def period_day_coverage(periods: DataFrame) -> DataFrame:
     )
 
 
-def validate_plates(vehicles: DataFrame) -> DataFrame:
-    """Per vehicle: validity, the six-character number and the numeric region."""
-    p = plate_parts("plate")
+def validate_plates(vehicles: DataFrame, col: str = "plate") -> DataFrame:
+    """Add validity, the six-character number and the numeric region of each plate."""
+    p = plate_parts(col)
     return vehicles.select(
-        "vehicle_id", "plate",
-        p["is_valid"].alias("is_valid"), p["plate_number"].alias("plate_number"), p["region"].alias("region"),
+        "*", p["is_valid"].alias("is_valid"), p["plate_number"].alias("plate_number"), p["region"].alias("region"),
     )
 
 
@@ -101,6 +99,6 @@ def shared_plates(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def collapse_repeated_words(notes: DataFrame) -> DataFrame:
-    """``clean_text``: each run of a repeated word (ignoring case) reduced to its first spelling."""
-    return notes.select("note_id", _collapse("text").alias("clean_text"))
+def collapse_repeated_words(notes: DataFrame, col: str = "text") -> DataFrame:
+    """Add ``clean_text``: each run of a repeated word (ignoring case) reduced to its first spelling."""
+    return notes.withColumn("clean_text", _collapse(col))

@@ -379,6 +379,15 @@ def _preferred(sales: DataFrame, measure: str, alias: str) -> DataFrame:
     )
 
 
+def preferred_payment_method(sales: DataFrame, by: str = "count") -> DataFrame:
+    """Each customer's preferred method ``by`` order ``count`` or by ``turnover``."""
+    if by == "count":
+        return preferred_payment_by_count(sales)
+    if by == "turnover":
+        return preferred_payment_by_turnover(sales)
+    raise ValueError("by must be 'count' or 'turnover'")
+
+
 def preferred_payment_by_count(sales: DataFrame) -> DataFrame:
     """Each customer's most used payment method; ties go to the first by code points."""
     return _preferred(sales, "n", "orders")

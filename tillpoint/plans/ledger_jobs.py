@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators import ledger as L
 from tillpoint.operators import transactions as TX
+from tillpoint.operators.tables import preview_table as preview
 from tillpoint.plans import history_loader as HL
 from tillpoint.session import new_output_dir
 from tillpoint.sources.tables import read_table
@@ -122,9 +123,5 @@ def apply_interest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_table(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """The ``n`` register rows with the smallest account number (a repeatable preview)."""
-    return (
-        _accounts(spark, base_dir)
-        .select("account_number", "account_type", "opening_balance")
-        .orderBy("account_number")
-        .limit(n)
-    )
+    return preview(_accounts(spark, base_dir), ["account_number", "account_type", "opening_balance"], n,
+                   order_by=["account_number"])

@@ -12,7 +12,9 @@ from tillpoint.sources.tables import read_table
 
 
 def normalize_publisher_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.normalize_publisher_dates(read_table(spark, base_dir, "date_feed"))
+    return Q.normalize_publisher_dates(read_table(spark, base_dir, "date_feed")).select(
+        "item_id", "source", "date_text", "pub_date"
+    )
 
 
 def expand_date_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +26,9 @@ def period_day_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_plates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.validate_plates(read_table(spark, base_dir, "vehicles"))
+    return Q.validate_plates(read_table(spark, base_dir, "vehicles")).select(
+        "vehicle_id", "plate", "is_valid", "plate_number", "region"
+    )
 
 
 def valid_plates_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def shared_plates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def collapse_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.collapse_repeated_words(read_table(spark, base_dir, "text_notes"))
+    return Q.collapse_repeated_words(read_table(spark, base_dir, "text_notes")).select("note_id", "clean_text")
 
 
 def top_processes_on_alert(spark: SparkSession, base_dir: str) -> DataFrame:
