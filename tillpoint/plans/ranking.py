@@ -111,14 +111,17 @@ def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> Data
     # Equal values are interchangeable, so the value at each rank is the same
     # however ties are numbered.
     numbered = number_rows(vals, ["v"], name="rn")
-    n = numbered.select(F.count(F.lit(1))).scalar()
+    # The value count joins the wanted positions as a one-row table on a
+    # constant key (both sides have a proven size: probabilities x 1).
+    total = numbered.agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
     wanted = (
-        spark.createDataFrame([(float(p),) for p in probs], "p double")
-        .withColumn("pos", F.col("p") * (n - F.lit(1)))
+        spark.createDataFrame([(float(p), 1) for p in probs], "p double, _k int")
+        .join(F.broadcast(total), "_k")
+        .where(F.col("n") > 0)
+        .withColumn("pos", F.col("p") * (F.col("n") - F.lit(1)))
         .withColumn("lo_rn", F.floor("pos") + F.lit(1))
         .withColumn("hi_rn", F.ceil("pos") + F.lit(1))
         .withColumn("frac", F.col("pos") - F.floor("pos"))
-        .where(n > F.lit(0))
     )
     lo = numbered.select(F.col("rn").alias("lo_rn"), F.col("v").alias("lo_v"))
     hi = numbered.select(F.col("rn").alias("hi_rn"), F.col("v").alias("hi_v"))
