@@ -15,15 +15,11 @@ from tillpoint.functions.text import WS_CLASS
 
 # The four transaction formats, tried in order: 1 yyyy-M-d H:m:s,
 # 2 yyyy-M-d H:m, 3 d/M/yyyy H:m, 4 d/M/yyyy H:m:s. Fields other than the
-# year have one or two digits. Each entry: (number, regex, order of groups
-# as year, month, day, hour, minute, second; 0 marks an absent second).
-_D12 = "([0-9]{1,2})"
-TRANSACTION_FORMATS = [
-    (1, rf"^([0-9]{{4}})-{_D12}-{_D12} {_D12}:{_D12}:{_D12}\z", (1, 2, 3, 4, 5, 6)),
-    (2, rf"^([0-9]{{4}})-{_D12}-{_D12} {_D12}:{_D12}\z", (1, 2, 3, 4, 5, 0)),
-    (3, rf"^{_D12}/{_D12}/([0-9]{{4}}) {_D12}:{_D12}\z", (3, 2, 1, 4, 5, 0)),
-    (4, rf"^{_D12}/{_D12}/([0-9]{{4}}) {_D12}:{_D12}:{_D12}\z", (3, 2, 1, 4, 5, 6)),
-]
+# year have one or two digits. The dash and slash families are told apart by
+# one shape check each, and the seconds field by the number of fields.
+TRANSACTION_FORMATS = ["yyyy-M-d H:m:s", "yyyy-M-d H:m", "d/M/yyyy H:m", "d/M/yyyy H:m:s"]
+_DASH_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
+_SLASH_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
 
 WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 MONTHS = [
@@ -40,29 +36,28 @@ def _field(text: Column, regex: str, idx: int) -> Column:
     return F.regexp_extract(text, regex, idx).cast("int")
 
 
-def _timestamp_for(text: Column, regex: str, groups: tuple[int, ...]) -> Column:
-    y, mo, d, h, mi, s = groups
-    sec = _field(text, regex, s) if s else F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        _field(text, regex, y), _field(text, regex, mo), _field(text, regex, d),
-        _field(text, regex, h), _field(text, regex, mi), sec.cast("decimal(16,6)"),
-    )
-    return F.when(text.rlike(regex), ts)
-
-
 def parse_transaction_timestamp(col: str | Column) -> Column:
     """Struct ``(ts TIMESTAMP_NTZ, matched_format INT)`` of the first fitting format.
 
     The text is not stripped; both fields are null when nothing fits.
+    Impossible dates and times (month 13, 30 February, hour 24) fit nothing.
     """
     text = _c(col)
-    ts = F.lit(None).cast("timestamp_ntz")
-    fmt = F.lit(None).cast("int")
-    for number, regex, groups in reversed(TRANSACTION_FORMATS):
-        candidate = _timestamp_for(text, regex, groups)
-        fits = candidate.isNotNull()
-        ts = F.when(fits, candidate).otherwise(ts)
-        fmt = F.when(fits, F.lit(number)).otherwise(fmt)
+    dash = text.rlike(_DASH_SHAPE)
+    slash = text.rlike(_SLASH_SHAPE)
+    parts = F.split(text, "[-/ :]")
+    n = F.size(parts)
+    year = F.when(dash, parts[0]).otherwise(parts[2]).cast("int")
+    day = F.when(dash, parts[2]).otherwise(parts[0]).cast("int")
+    second = F.when(n == 6, parts[5]).otherwise(F.lit("0")).cast("decimal(16,6)")
+    ts = F.when(
+        dash | slash,
+        F.try_make_timestamp_ntz(year, parts[1].cast("int"), day, parts[3].cast("int"), parts[4].cast("int"), second),
+    )
+    fmt = F.when(
+        ts.isNotNull(),
+        F.when(dash, F.when(n == 6, F.lit(1)).otherwise(F.lit(2))).otherwise(F.when(n == 5, F.lit(3)).otherwise(F.lit(4))),
+    )
     return F.struct(ts.alias("ts"), fmt.alias("matched_format"))
 
 

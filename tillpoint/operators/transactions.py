@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.dates import parse_transaction_timestamp
-from tillpoint.functions.text import is_finite_decimal, parse_decimal, ustrip
+from tillpoint.functions.text import parse_decimal, ustrip
 from tillpoint.plans.ranking import number_rows, number_within_groups
 
 FEED_FIELDS = [
@@ -61,44 +61,59 @@ def normalize_timestamps(feed: DataFrame, col: str = "date") -> DataFrame:
     )
 
 
+def parse_feed_fields(feed: DataFrame) -> DataFrame:
+    """Parse everything the cleaner needs that does not depend on the register.
+
+    Adds ``_op`` (stripped operation), ``_ts``, ``_amount_num`` (null unless a
+    finite decimal), ``_b`` (``balance_after``, or ``balance`` where that is
+    null) and ``_b_num``. Computing these once, before the join to the
+    register, keeps the text parsing out of the join condition that the
+    optimizer builds from the rule chain.
+    """
+    b = F.coalesce(F.col("balance_after"), F.col("balance"))
+    return feed.select(
+        "*",
+        ustrip(F.col("operation")).alias("_op"),
+        parse_transaction_timestamp(F.col("date"))["ts"].alias("_ts"),
+        parse_decimal(F.col("amount")).alias("_amount_num"),
+        b.alias("_b"),
+        parse_decimal(b).alias("_b_num"),
+    )
+
+
 def with_cleaning(rows: DataFrame) -> DataFrame:
     """Add ``reason`` (null when kept) and the typed ``ts``, ``type``, ``amount_num``, ``balance_num``.
 
-    Expects the registered rows: text fields plus ``account_type`` from the register.
+    Expects rows from :func:`parse_feed_fields` with ``account_type`` from the register.
     """
     op = F.col("operation")
-    op_s = ustrip(op)
-    allowed = op_s.isin("deposit", "withdraw") | (
-        (op_s == F.lit("interest")) & (F.col("account_type") == F.lit("savings"))
+    allowed = F.col("_op").isin("deposit", "withdraw") | (
+        (F.col("_op") == F.lit("interest")) & (F.col("account_type") == F.lit("savings"))
     )
-    amount = F.col("amount")
-    b = F.coalesce(F.col("balance_after"), F.col("balance"))
-    ts = parse_transaction_timestamp(F.col("date"))["ts"]
-    amount_num = parse_decimal(amount)
     reason = (
         F.when(_blank(op), F.lit("missing_operation"))
         .when(~F.coalesce(allowed, F.lit(False)), F.lit("operation_not_allowed"))
-        .when(_blank(amount), F.lit("missing_amount"))
-        .when(~is_finite_decimal(amount), F.lit("bad_amount"))
-        .when(amount_num < 0, F.lit("negative_amount"))
-        .when(ts.isNull(), F.lit("bad_date"))
-        .when(_blank(b), F.lit("missing_balance"))
-        .when(~is_finite_decimal(b), F.lit("bad_balance"))
+        .when(_blank(F.col("amount")), F.lit("missing_amount"))
+        .when(F.col("_amount_num").isNull(), F.lit("bad_amount"))
+        .when(F.col("_amount_num") < 0, F.lit("negative_amount"))
+        .when(F.col("_ts").isNull(), F.lit("bad_date"))
+        .when(_blank(F.col("_b")), F.lit("missing_balance"))
+        .when(F.col("_b_num").isNull(), F.lit("bad_balance"))
     )
     return rows.select(
         "*",
         reason.alias("reason"),
-        ts.alias("ts"),
-        op_s.alias("type"),
-        amount_num.alias("amount_num"),
-        parse_decimal(b).alias("balance_num"),
-    )
+        F.col("_ts").alias("ts"),
+        F.col("_op").alias("type"),
+        F.col("_amount_num").alias("amount_num"),
+        F.col("_b_num").alias("balance_num"),
+    ).drop("_op", "_ts", "_amount_num", "_b", "_b_num")
 
 
 def clean_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Registered rows passing every rule, typed. Duplicates stay."""
     return (
-        with_cleaning(registered_rows(feed, accounts))
+        with_cleaning(registered_rows(parse_feed_fields(feed), accounts))
         .where(F.col("reason").isNull())
         .select(
             "row_id", "account_number", "account_type", "ts", "type",
@@ -110,7 +125,7 @@ def clean_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
 def rejected_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Registered rows the cleaner drops, with the first rule each broke."""
     return (
-        with_cleaning(registered_rows(feed, accounts))
+        with_cleaning(registered_rows(parse_feed_fields(feed), accounts))
         .where(F.col("reason").isNotNull())
         .select("row_id", "account_number", "reason")
     )
@@ -120,7 +135,7 @@ def feed_rejection_summary(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows per file and outcome: ``kept``, ``unknown_account`` or a rejection reason."""
     register = accounts.select("account_number", F.col("account_type").alias("_reg_type"), F.lit(True).alias("_known"))
     joined = (
-        feed.withColumnRenamed("account_type", "file_account_type")
+        parse_feed_fields(feed).withColumnRenamed("account_type", "file_account_type")
         .join(register, "account_number", "left")
         .withColumnRenamed("_reg_type", "account_type")
     )
@@ -155,7 +170,7 @@ def file_load_order(feed: DataFrame) -> DataFrame:
 
 def history_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Cleaned rows with the sortable load order ``(file_order, ts, row_id)``."""
-    cleaned = with_cleaning(registered_rows(feed, accounts)).where(F.col("reason").isNull())
+    cleaned = with_cleaning(registered_rows(parse_feed_fields(feed), accounts)).where(F.col("reason").isNull())
     return cleaned.join(file_load_order(feed), "src_file").select(
         "account_number", "row_id", "ts", "type",
         F.col("amount_num").alias("amount"), F.col("balance_num").alias("balance"), "status",

@@ -47,7 +47,7 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     batch_feed = feed if loaded is None else feed.join(loaded.select("src_file"), "src_file", "left_anti")
     batch_feed = batch_feed.persist()
 
-    cleaned = TX.with_cleaning(TX.registered_rows(batch_feed, accounts))
+    cleaned = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch_feed), accounts))
     cleaned.where(F.col("reason").isNotNull()).select(
         "row_id", "src_file", "account_number", "reason"
     ).write.mode("overwrite").parquet(f"{store}/quarantine/batch={k}")

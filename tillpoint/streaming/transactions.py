@@ -24,7 +24,7 @@ def start_transaction_cleaning(feed_stream: DataFrame, accounts: DataFrame, out_
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = TX.with_cleaning(TX.registered_rows(batch, accounts)).persist()
+        checked = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch), accounts)).persist()
         kept = checked.where(F.col("reason").isNull()).select(
             "row_id", "account_number", "account_type", "ts", "type",
             F.col("amount_num").alias("amount"), F.col("balance_num").alias("balance"), "status",
