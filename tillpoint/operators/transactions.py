@@ -170,8 +170,14 @@ def file_load_order(feed: DataFrame) -> DataFrame:
 
 def history_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Cleaned rows with the sortable load order ``(file_order, ts, row_id)``."""
-    cleaned = with_cleaning(registered_rows(parse_feed_fields(feed), accounts)).where(F.col("reason").isNull())
-    return cleaned.join(file_load_order(feed), "src_file").select(
+    checked = with_cleaning(registered_rows(parse_feed_fields(feed), accounts))
+    return history_rows_from(checked, file_load_order(feed))
+
+
+def history_rows_from(checked: DataFrame, file_order: DataFrame) -> DataFrame:
+    """History rows from already checked rows and each file's load order."""
+    cleaned = checked.where(F.col("reason").isNull())
+    return cleaned.join(file_order, "src_file").select(
         "account_number", "row_id", "ts", "type",
         F.col("amount_num").alias("amount"), F.col("balance_num").alias("balance"), "status",
         F.struct("file_order", "ts", "row_id").alias("load_order"),

@@ -45,10 +45,8 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     k = done + 1
     loaded = _read_committed(spark, store, "loaded", done)
     batch_feed = feed if loaded is None else feed.join(loaded.select("src_file"), "src_file", "left_anti")
-    batch_feed = batch_feed.persist()
-
-    cleaned = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch_feed), accounts))
-    cleaned.where(F.col("reason").isNotNull()).select(
+    checked = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch_feed), accounts)).persist()
+    checked.where(F.col("reason").isNotNull()).select(
         "row_id", "src_file", "account_number", "reason"
     ).write.mode("overwrite").parquet(f"{store}/quarantine/batch={k}")
 
@@ -56,7 +54,7 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     start = None
     if history is not None:
         start = history.groupBy("account_number").agg(F.max("seq").alias("last_seq"))
-    rows = TX.number_history(TX.history_rows(batch_feed, accounts), start)
+    rows = TX.number_history(TX.history_rows_from(checked, TX.file_load_order(batch_feed)), start)
     rows.select(*TX.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{store}/history/batch={k}")
 
     new_hist = spark.read.parquet(f"{store}/history/batch={k}")
@@ -71,7 +69,7 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     closing.write.mode("overwrite").parquet(f"{store}/closing/batch={k}")
 
     batch_feed.select("src_file").distinct().write.mode("overwrite").parquet(f"{store}/loaded/batch={k}")
-    batch_feed.unpersist()
+    checked.unpersist()
     return k
 
 
