@@ -68,3 +68,19 @@ def test_line_counts_keep_carriage_returns(spark, scratch_dir):
     assert got == {"log_a": 3, "log_b": 1}
     lines = [r.line for r in text_logs.read_lines(spark, f"{scratch_dir}/t/log_a.txt").orderBy("src_order").collect()]
     assert lines == ["a\rb", "", "c"]
+
+
+def test_committed_writes_never_duplicate(spark, scratch_dir):
+    from tillpoint.sources import commits
+    from tillpoint.streaming import sinks
+    table = f"{scratch_dir}/table"
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    sinks.write_batch(df, table, 0)
+    sinks.write_batch(df, table, 0)  # a replayed batch that already committed adds nothing
+    df.write.parquet(f"{table}/batch_id=1/attempt=00000000000000000000-orphan")  # an attempt that never committed
+    got = sinks.read_batches(spark, table, "k int, v string, batch_id int")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a", 0), (2, "b", 0)]
+    first = commits.write_version(spark, f"{scratch_dir}/out", lambda p: df.limit(1).write.parquet(p))
+    second = commits.write_version(spark, f"{scratch_dir}/out", lambda p: df.write.parquet(p))
+    assert commits.current_version(spark, f"{scratch_dir}/out") == second != first
+    assert spark.read.parquet(first).count() == 1  # earlier output stays on disk, unread

@@ -1,12 +1,11 @@
 """Incremental loading of transaction files into per-account histories.
 
-A store folder holds one sub-folder per committed batch in each of
-``quarantine``, ``history``, ``closing`` and ``loaded``. A batch writes its
-quarantine, history and closing balances first and its ``loaded`` list of
-files last; that list is the commit marker. A stopped run resumes at the
-first batch without a marker and overwrites whatever that batch had
-written, so no file is ever loaded twice. Readers only look at committed
-batches.
+A store folder holds, for each batch, its quarantine, history, closing
+balances and list of loaded files, written once into a fresh attempt folder
+and committed by a marker written last (``tillpoint.sources.commits``). A
+stopped run resumes at the first uncommitted batch and writes a new attempt
+for it; nothing is deleted, and readers only look at committed attempts, so
+no file is ever loaded twice.
 """
 
 from __future__ import annotations
@@ -15,60 +14,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators import transactions as TX
+from tillpoint.sources import commits as C
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+TX_HISTORY_SCHEMA = (
+    "account_number string, seq bigint, row_id bigint, ts timestamp_ntz, type string, "
+    "amount double, balance double, status string"
+)
 
 
 def committed_batches(spark: SparkSession, store: str) -> int:
     """Number of committed batches (batches are numbered 1, 2, ...)."""
     k = 0
-    while _exists(spark, f"{store}/loaded/batch={k + 1}/_SUCCESS"):
+    while C.first_committed(spark, store, f"batch={k + 1}") is not None:
         k += 1
     return k
 
 
+def _part_path(spark: SparkSession, store: str, part: str, k: int) -> str:
+    return f"{store}/{part}/batch={k}/attempt={C.first_committed(spark, store, f'batch={k}')}"
+
+
 def _read_committed(spark: SparkSession, store: str, part: str, upto: int) -> DataFrame | None:
     if upto == 0:
         return None
-    paths = [f"{store}/{part}/batch={k}" for k in range(1, upto + 1)]
-    return spark.read.option("basePath", f"{store}/{part}").parquet(*paths)
+    return spark.read.parquet(*[_part_path(spark, store, part, k) for k in range(1, upto + 1)])
 
 
 def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store: str) -> int:
     """Load the files of ``feed`` not loaded yet as the next batch; returns its number."""
     done = committed_batches(spark, store)
     k = done + 1
+    attempt = C.new_attempt()
+
+    def path(part: str) -> str:
+        return f"{store}/{part}/batch={k}/attempt={attempt}"
+
     loaded = _read_committed(spark, store, "loaded", done)
     batch_feed = feed if loaded is None else feed.join(loaded.select("src_file"), "src_file", "left_anti")
+
     checked = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch_feed), accounts)).persist()
     checked.where(F.col("reason").isNotNull()).select(
         "row_id", "src_file", "account_number", "reason"
-    ).write.mode("overwrite").parquet(f"{store}/quarantine/batch={k}")
+    ).write.mode("errorifexists").parquet(path("quarantine"))
 
     history = _read_committed(spark, store, "history", done)
     start = None
     if history is not None:
         start = history.groupBy("account_number").agg(F.max("seq").alias("last_seq"))
     rows = TX.number_history(TX.history_rows_from(checked, TX.file_load_order(batch_feed)), start)
-    rows.select(*TX.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{store}/history/batch={k}")
+    rows.select(*TX.HISTORY_COLUMNS).write.mode("errorifexists").parquet(path("history"))
 
-    new_hist = spark.read.parquet(f"{store}/history/batch={k}")
+    new_hist = spark.read.parquet(path("history"))
     last = new_hist.groupBy("account_number").agg(F.max_by("balance", "seq").alias("_last"), F.lit(True).alias("_has"))
     if done == 0:
         previous = accounts.select("account_number", F.col("opening_balance").alias("balance"))
     else:
-        previous = spark.read.parquet(f"{store}/closing/batch={done}")
+        previous = spark.read.parquet(_part_path(spark, store, "closing", done))
     closing = previous.join(last, "account_number", "left").select(
         "account_number", F.when(F.col("_has"), F.col("_last")).otherwise(F.col("balance")).alias("balance")
     )
-    closing.write.mode("overwrite").parquet(f"{store}/closing/batch={k}")
+    closing.write.mode("errorifexists").parquet(path("closing"))
 
-    batch_feed.select("src_file").distinct().write.mode("overwrite").parquet(f"{store}/loaded/batch={k}")
+    batch_feed.select("src_file").distinct().write.mode("errorifexists").parquet(path("loaded"))
+    C.commit(spark, store, f"batch={k}", attempt)
     checked.unpersist()
     return k
 
@@ -98,24 +106,15 @@ def load_in_batches(spark: SparkSession, feed: DataFrame, accounts: DataFrame, s
 
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
-    done = committed_batches(spark, store)
-    h = _read_committed(spark, store, "history", done)
+    h = _read_committed(spark, store, "history", committed_batches(spark, store))
     if h is None:
         return spark.createDataFrame([], TX_HISTORY_SCHEMA)
     return h.select(*TX.HISTORY_COLUMNS)
 
 
 def read_closing(spark: SparkSession, store: str) -> DataFrame:
-    done = committed_batches(spark, store)
-    return spark.read.parquet(f"{store}/closing/batch={done}")
+    return spark.read.parquet(_part_path(spark, store, "closing", committed_batches(spark, store)))
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    done = committed_batches(spark, store)
-    return _read_committed(spark, store, "quarantine", done).drop("batch")
-
-
-TX_HISTORY_SCHEMA = (
-    "account_number string, seq bigint, row_id bigint, ts timestamp_ntz, type string, "
-    "amount double, balance double, status string"
-)
+    return _read_committed(spark, store, "quarantine", committed_batches(spark, store))

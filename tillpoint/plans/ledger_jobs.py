@@ -34,9 +34,9 @@ def open_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate applications, quarantine rejects, number and write the valid ones."""
     out = new_output_dir(spark, "open_accounts")
     screened = L.validate_accounts(read_table(spark, base_dir, "account_applications"))
-    screened.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
+    screened.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/rejected")
     valid = screened.where(F.col("reason").isNull()).drop("reason")
-    L.assign_account_numbers(valid).write.mode("overwrite").parquet(f"{out}/accounts")
+    L.assign_account_numbers(valid).write.mode("errorifexists").parquet(f"{out}/accounts")
     return spark.read.parquet(f"{out}/accounts")
 
 
@@ -84,7 +84,7 @@ def feed_history_as_checking(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(spark, base_dir)
     store = new_output_dir(spark, "feed_history_as_checking")
     accounts = TX.feed_accounts_as_checking(feed, 100.0)
-    accounts.write.mode("overwrite").parquet(f"{store}/accounts")
+    accounts.write.mode("errorifexists").parquet(f"{store}/accounts")
     HL.load_batch(spark, feed, spark.read.parquet(f"{store}/accounts"), store)
     return HL.read_history(spark, store)
 

@@ -55,6 +55,6 @@ def host_memory_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every sample's state to a monitor log and the top processes of alerts."""
     out = new_output_dir(spark, "host_memory_monitor")
     samples = read_table(spark, base_dir, "host_samples")
-    TM.utilization_alerts(samples).write.mode("overwrite").parquet(f"{out}/monitor_log")
-    TM.top_processes_on_alert(samples).write.mode("overwrite").parquet(f"{out}/top_processes")
+    TM.utilization_alerts(samples).write.mode("errorifexists").parquet(f"{out}/monitor_log")
+    TM.top_processes_on_alert(samples).write.mode("errorifexists").parquet(f"{out}/top_processes")
     return spark.read.parquet(f"{out}/monitor_log")

@@ -159,5 +159,5 @@ def build_sales_report(sales: DataFrame) -> DataFrame:
 def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the orders once, write them, and build every breakdown from the written table."""
     prepared_path = new_output_dir(spark, "sales_report") + "/prepared"
-    _sales(spark, base_dir).write.mode("overwrite").parquet(prepared_path)
+    _sales(spark, base_dir).write.mode("errorifexists").parquet(prepared_path)
     return build_sales_report(spark.read.parquet(prepared_path))

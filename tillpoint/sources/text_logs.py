@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.sources import commits
+
 FUNNEL_SCHEMA = "user_id string, source string, category string"
 
 
@@ -44,24 +46,30 @@ def count_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def write_funnel_csv(funnel: DataFrame, path: str) -> None:
-    """Replace ``path`` with a CSV folder headed ``user_id,source,category``.
+def write_funnel_csv(funnel: DataFrame, base: str) -> str:
+    """Publish a new CSV folder headed ``user_id,source,category`` under ``base``.
 
-    Values are written exactly: no trimming, quoted where needed, null as an
-    empty field and an empty text as ``""``.
+    The new version replaces earlier output as the current one (see
+    ``tillpoint.sources.commits``); returns its folder. Values are written
+    exactly: no trimming, quoted where needed, null as an empty field and an
+    empty text as ``""``.
     """
-    (
+    return commits.write_version(funnel.sparkSession, base, lambda path: (
         funnel.select("user_id", "source", "category")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
-    )
+    ))
 
 
-def read_funnel_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_funnel_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The current funnel CSV version under ``base``."""
+    path = commits.current_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed funnel output under {base}")
     return (
         spark.read.schema(FUNNEL_SCHEMA)
         .option("header", True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillpoint.operators import funnel as FN
+from tillpoint.sources import commits
 from tillpoint.streaming import sinks
 
 FUNNEL_SCHEMA = "line_no bigint, user_id string, source string, category string, batch_id int"
@@ -19,12 +20,12 @@ QUARANTINE_SCHEMA = "line_no bigint, line string, reason string, batch_id int"
 
 
 def build_lookup(spark: SparkSession, purchases: DataFrame, out_dir: str) -> DataFrame:
-    """Write the purchase lookup once; a resumed stream reuses the written table."""
-    path = f"{out_dir}/purchase_lookup"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        FN.latest_purchase(purchases).write.mode("overwrite").parquet(path)
+    """Write the purchase lookup once; a resumed stream reuses the committed table."""
+    base = f"{out_dir}/purchase_lookup"
+    path = commits.current_version(spark, base)
+    if path is None:
+        lookup = FN.latest_purchase(purchases)
+        path = commits.write_version(spark, base, lambda p: lookup.write.mode("errorifexists").parquet(p))
     return spark.read.parquet(path)
 
 

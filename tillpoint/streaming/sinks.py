@@ -8,19 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillpoint.sources import commits
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Replace ``<table_dir>/batch_id=<id>`` with ``df``; a retried batch overwrites itself."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    """Write one micro-batch once: a retried batch that was already committed writes nothing,
+    and an uncommitted earlier attempt is left unread."""
+    spark = df.sparkSession
+    key = f"batch_id={batch_id}"
+    if commits.first_committed(spark, table_dir, key) is not None:
+        return
+    commits.write_committed(spark, table_dir, key, lambda path: df.write.mode("errorifexists").parquet(path))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All batches of a per-batch table (empty with ``schema`` when nothing was written)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_dir)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    """All committed batches of a per-batch table, with ``batch_id`` (empty with ``schema``)."""
+    paths = []
+    for key in commits.children(spark, f"{table_dir}/_commits"):
+        attempt = commits.first_committed(spark, table_dir, key)
+        if key.startswith("batch_id=") and attempt is not None:
+            paths.append(f"{table_dir}/{key}/attempt={attempt}")
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir)
+    return spark.read.parquet(*paths).withColumn(
+        "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("int")
+    )
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
