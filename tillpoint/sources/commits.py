@@ -1,7 +1,8 @@
 """Write-once outputs committed by a marker, so nothing is ever deleted.
 
-Each write goes to a fresh ``attempt=<id>`` folder and is committed by a
-small marker folder written last under ``_commits``. Readers only see
+Each write goes to a fresh ``attempt=<id>`` folder and is committed by an
+empty marker file created last under ``_commits`` (an atomic create on the
+shared file system, no Spark job). Readers only see
 committed attempts: a retried batch writes a new attempt instead of
 overwriting the old one, and the first committed attempt of a key is the
 one that counts. For outputs that are replaced run after run, the newest
@@ -42,17 +43,15 @@ def new_attempt() -> str:
 
 
 def commit(spark: SparkSession, base: str, key: str, attempt: str) -> None:
-    """Mark ``attempt`` of ``key`` as committed (written after its data)."""
-    (spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-     .write.mode("errorifexists").text(f"{base}/_commits/{key}/attempt={attempt}"))
+    """Mark ``attempt`` of ``key`` as committed (created after its data is written)."""
+    p, fs = _fs(spark, f"{base}/_commits/{key}/attempt={attempt}")
+    fs.mkdirs(p.getParent())
+    if not fs.createNewFile(p):
+        raise RuntimeError(f"commit marker already exists: {p}")
 
 
 def committed_attempts(spark: SparkSession, base: str, key: str) -> list[str]:
-    out = []
-    for name in children(spark, f"{base}/_commits/{key}"):
-        if name.startswith("attempt=") and exists(spark, f"{base}/_commits/{key}/{name}/_SUCCESS"):
-            out.append(name[len("attempt="):])
-    return out
+    return [n[len("attempt="):] for n in children(spark, f"{base}/_commits/{key}") if n.startswith("attempt=")]
 
 
 def first_committed(spark: SparkSession, base: str, key: str) -> str | None:
