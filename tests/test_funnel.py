@@ -94,3 +94,16 @@ def test_text_log_round_trip(spark, scratch_dir):
     T.write_funnel_csv(funnel, out)
     back = sorted(tuple(r) for r in T.read_funnel_csv(spark, out).collect())
     assert back == [("aa", "direct", "Garden "), ("aa", "organic", "Garden "), ("aa", "organic", "Garden ")]
+
+
+def test_named_log_readers(spark, scratch_dir):
+    import os
+    os.makedirs(f"{scratch_dir}/l")
+    with open(f"{scratch_dir}/l/p.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(s + "\n" for s in PURCHASES))
+    with open(f"{scratch_dir}/l/v.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(s + "\n" for s in VISITS))
+    p = T.read_purchase_log(spark, f"{scratch_dir}/l/p.txt")
+    assert sorted((r.user_id, r.category) for r in p.collect()) == [("aa", "Garden "), ("aa", "Книги"), ("bb", "Книги")]
+    v = T.read_visit_log(spark, f"{scratch_dir}/l/v.txt")
+    assert v.count() == 6

@@ -78,3 +78,27 @@ def read_funnel_csv(spark: SparkSession, base: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_purchase_log(spark: SparkSession, path: str) -> DataFrame:
+    """Usable purchase lines of a JSON-lines file: ``user_id, category, src_order``.
+
+    The file's first line is a header; lines that are not one JSON object
+    with string ``user_id`` and ``category`` are left out (see
+    ``tillpoint.operators.funnel.parse_purchase_lines`` for their reasons).
+    """
+    from tillpoint.operators.funnel import parse_purchase_lines
+
+    parsed = parse_purchase_lines(read_log(spark, path))
+    return parsed.where(F.col("reason").isNull()).select(
+        "user_id", "category", F.col("line_no").alias("src_order")
+    )
+
+
+def read_visit_log(spark: SparkSession, path: str) -> DataFrame:
+    """Visit lines with exactly two fields: ``user_id, source, src_order``."""
+    from tillpoint.operators.funnel import valid_visits
+
+    return valid_visits(read_log(spark, path)).select(
+        "user_id", "source", F.col("line_no").alias("src_order")
+    )
