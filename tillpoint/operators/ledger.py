@@ -172,9 +172,12 @@ def commands_with_accounts(accounts: DataFrame, commands: DataFrame) -> DataFram
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per command id. Copies are combined map-side before any shuffle,
-    so even a very large group of redelivered copies never reaches one task whole."""
-    return commands.dropDuplicates(["command_id"])
+    """One row per command: redelivered copies are exact, so a hash ``distinct``
+    over all columns removes them. It is combined map-side before any shuffle,
+    so even a very large group of copies never reaches one task whole."""
+    return commands.select(
+        "command_id", "account_number", "seq", "ts", "type", "amount", "rate"
+    ).distinct()
 
 
 def replay_history(accounts: DataFrame, commands: DataFrame, partitions: int | None = None) -> DataFrame:
