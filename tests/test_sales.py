@@ -145,3 +145,9 @@ def test_sales_report_has_every_breakdown(spark, sf_small):
 def test_plans_stay_in_the_jvm(spark, sf_small):
     plan = R.customer_profile(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_age_quartile_labels(spark):
+    df = _orders(spark, [dict(age=a) for a in (20, 30, 40, 50, 60)])
+    got = {r.age: r.age_group for r in S.age_quartiles(S.prepare_sales(df), ["young", "adult", "middle", "senior"]).collect()}
+    assert got == {20: "young", 30: "young", 40: "adult", 50: "middle", 60: "senior"}

@@ -192,14 +192,22 @@ def with_age_quartile(sales: DataFrame, edges: Column | None = None) -> DataFram
     return sales.withColumn("age_quartile", F.when(F.col("age").isNotNull(), q))
 
 
-def age_quartiles(sales: DataFrame) -> DataFrame:
-    """One row per distinct age with its quartile and its number of order rows."""
-    return (
+def age_quartiles(sales: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """One row per distinct age with its quartile and its number of order rows.
+
+    With four ``labels`` an ``age_group`` column names each quartile.
+    """
+    out = (
         with_age_quartile(sales)
         .where(F.col("age").isNotNull())
         .groupBy("age", "age_quartile")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
+    if labels is not None:
+        if len(labels) != 4:
+            raise ValueError("labels must name the four quartiles")
+        out = out.withColumn("age_group", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("age_quartile")))
+    return out
 
 
 def _by_age_gender(sales: DataFrame, measure: str, alias: str) -> DataFrame:

@@ -16,8 +16,9 @@ TOP_PROCESSES = 9
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per sample id (copies share every value)."""
-    return samples.dropDuplicates(["sample_id"])
+    """One row per sample: copies share every value, so a hash ``distinct``
+    removes them, combined map-side before the shuffle."""
+    return samples.distinct()
 
 
 def classify(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
