@@ -17,7 +17,7 @@ from tillpoint.sources.tables import read_table
 
 @pytest.mark.parametrize("name", [
     "expand_date_ranges", "period_day_coverage", "host_memory_monitor", "host_alert_rate",
-    "top_processes_on_alert",
+    "top_processes_on_alert", "host_daily_memory_peak",
 ])
 def test_matches_reference_sql(spark, sf_small, name):
     got = getattr(J, name)(spark, sf_small)

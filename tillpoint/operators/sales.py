@@ -430,3 +430,16 @@ def addon_frequency(sales: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "addon")
     )
+
+
+def payment_method_share_by_month(sales: DataFrame) -> DataFrame:
+    """Each payment method's share of the month's revenue.
+
+    ``revenue`` per (month, method) as in :func:`monthly_sales_by_payment`;
+    ``share`` = revenue / the month's revenue over all methods, null when
+    the month's revenue is 0. The window runs over the small per-month
+    aggregate, partitioned by month.
+    """
+    monthly = monthly_sales_by_payment(sales)
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return monthly.withColumn("share", F.when(total != 0, F.col("revenue") / total))

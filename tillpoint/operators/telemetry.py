@@ -84,3 +84,14 @@ def host_alert_rate(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> Da
     )
     valid = F.col("samples") - F.col("invalid")
     return agg.withColumn("alert_share", F.when(valid > 0, F.col("alerts") / valid))
+
+
+def host_daily_memory_peak(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
+    """Per host and calendar day of ``ts``: distinct samples, valid ones, peak memory use and alerts."""
+    c = classify(distinct_samples(samples), threshold)
+    return c.groupBy("host", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("mem_pct").alias("valid"),
+        F.max("mem_pct").alias("peak_mem_pct"),
+        F.count(F.when(F.col("state") == "alert", 1)).alias("alerts"),
+    )

@@ -51,6 +51,10 @@ def host_alert_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return TM.host_alert_rate(read_table(spark, base_dir, "host_samples"))
 
 
+def host_daily_memory_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TM.host_daily_memory_peak(read_table(spark, base_dir, "host_samples"))
+
+
 def host_memory_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every sample's state to a monitor log and the top processes of alerts."""
     out = new_output_dir(spark, "host_memory_monitor")

@@ -106,6 +106,10 @@ def preferred_payment_by_turnover(spark: SparkSession, base_dir: str) -> DataFra
     return S.preferred_payment_by_turnover(_sales(spark, base_dir))
 
 
+def payment_method_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.payment_method_share_by_month(_sales(spark, base_dir))
+
+
 def explode_addons(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.explode_addons(_sales(spark, base_dir))
 
