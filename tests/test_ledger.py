@@ -248,3 +248,10 @@ def test_monthly_statement_matches_brute_force(spark, sf_small):
     for k, v in got.items():
         assert v[0] == expected[k][0] and v[4] == expected[k][4]
         assert v[1:4] == pytest.approx(expected[k][1:4]) and v[5] == pytest.approx(expected[k][5])
+
+
+def test_second_sixty_is_impossible(spark):
+    df = spark.createDataFrame([(1, "2025-01-01 10:20:60"), (2, "2025-01-01 10:20:59"), (3, "1/1/2025 10:60")],
+                               "row_id long, date string")
+    got = {r.row_id: r.matched_format for r in TX.normalize_timestamps(df).collect()}
+    assert got == {1: None, 2: 1, 3: None}

@@ -50,8 +50,9 @@ def parse_transaction_timestamp(col: str | Column) -> Column:
     year = F.when(dash, parts[0]).otherwise(parts[2]).cast("int")
     day = F.when(dash, parts[2]).otherwise(parts[0]).cast("int")
     second = F.when(n == 6, parts[5]).otherwise(F.lit("0")).cast("decimal(16,6)")
+    # make_timestamp reads second 60 as the next minute; here it is impossible.
     ts = F.when(
-        dash | slash,
+        (dash | slash) & (second < 60),
         F.try_make_timestamp_ntz(year, parts[1].cast("int"), day, parts[3].cast("int"), parts[4].cast("int"), second),
     )
     fmt = F.when(

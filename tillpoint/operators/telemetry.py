@@ -25,7 +25,8 @@ def classify(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame
     """Add ``cpu_pct``, ``mem_pct`` (INT, null when invalid) and ``state``."""
     total, avail = F.col("mem_total_kb"), F.col("mem_available_kb")
     invalid = total.isNull() | (total == 0) | avail.isNull()
-    mem = F.when(~invalid, ((F.lit(100) * (total - avail)) / total).cast("long")).cast("int")
+    # Integral division, truncated toward zero.
+    mem = F.when(~invalid, F.expr("(100 * (mem_total_kb - mem_available_kb)) div mem_total_kb")).cast("int")
     state = (
         F.when(invalid, F.lit("invalid"))
         .when(mem > F.lit(threshold), F.lit("alert"))
