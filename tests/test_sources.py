@@ -84,3 +84,10 @@ def test_committed_writes_never_duplicate(spark, scratch_dir):
     second = commits.write_version(spark, f"{scratch_dir}/out", lambda p: df.write.parquet(p))
     assert commits.current_version(spark, f"{scratch_dir}/out") == second != first
     assert spark.read.parquet(first).count() == 1  # earlier output stays on disk, unread
+
+
+def test_command_line_job_names():
+    from tillpoint.jobs import table_jobs
+    jobs = table_jobs()
+    assert {"purchase_funnel", "replay_ledger", "revenue_by_product", "validate_plates"} <= set(jobs)
+    assert "read_table" not in jobs and "build_sales_report" not in jobs
