@@ -50,9 +50,10 @@ def parse_transaction_timestamp(col: str | Column) -> Column:
     year = F.when(dash, parts[0]).otherwise(parts[2]).cast("int")
     day = F.when(dash, parts[2]).otherwise(parts[0]).cast("int")
     second = F.when(n == 6, parts[5]).otherwise(F.lit("0")).cast("decimal(16,6)")
-    # make_timestamp reads second 60 as the next minute; here it is impossible.
+    # make_timestamp reads second 60 as the next minute and accepts year 0;
+    # here both are impossible.
     ts = F.when(
-        (dash | slash) & (second < 60),
+        (dash | slash) & (second < 60) & (year >= 1),
         F.try_make_timestamp_ntz(year, parts[1].cast("int"), day, parts[3].cast("int"), parts[4].cast("int"), second),
     )
     fmt = F.when(
@@ -70,7 +71,7 @@ def parse_iso_date(col: str | Column) -> Column:
         _field(text, regex, 1), _field(text, regex, 2), _field(text, regex, 3),
         F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
     )
-    return F.when(text.rlike(regex), ts.cast("date"))
+    return F.when(text.rlike(regex) & (_field(text, regex, 1) >= 1), ts.cast("date"))
 
 
 # Publisher formats: W is a full English weekday and M a full English month
@@ -101,7 +102,7 @@ def _publisher_date(text: Column, regex: str, month: tuple[str, int], day_idx: i
         y = F.when(y >= 69, y + 1900).otherwise(y + 2000)
     d = _field(text, regex, day_idx)
     ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
-    return F.when(text.rlike(regex), ts.cast("date"))
+    return F.when(text.rlike(regex) & (y >= 1), ts.cast("date"))
 
 
 def parse_publisher_date(source: str | Column, text: str | Column) -> Column:
