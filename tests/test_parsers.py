@@ -72,3 +72,19 @@ def test_timestamp_parser_matches_python(spark, fields):
         y, mo, d, h, mi, s, slash, with_sec, pad = f
         expected = _python_timestamp(y, mo, d, h, mi, s, slash, with_sec) if len(str(y)) <= 4 else (None, None)
         assert got[i] == expected, (texts[i], got[i], expected)
+
+
+_PLATE_CHARS = "АВЕКМНОРСТУХаво" + "ABEKMHOPCTYX" + "Б" + "0123456789" + "٠١٢٣٤٥٦٧٨٩" + " \t\n 　"
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.text(alphabet=_PLATE_CHARS, min_size=6, max_size=12), min_size=300, max_size=300))
+def test_plate_rules_match_python(spark, plates):
+    from tests.test_quality import _plate_by_python
+    from tillpoint.operators.quality import validate_plates
+
+    plates = plates + ["А222ВС96", "а 222 вс 01", "А222ВС٠٩٩", "А222ВС١٠١", "А222ВС100"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(plates)], "vehicle_id long, plate string")
+    got = {r.vehicle_id: (r.is_valid, r.plate_number, r.region) for r in validate_plates(df).collect()}
+    for i, p in enumerate(plates):
+        assert got[i] == _plate_by_python(p), (p, got[i])
