@@ -138,13 +138,16 @@ def near_copies(
     links, component, tried = None, None, None
     while True:
         pairs = _leader_pairs(buckets, component)
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        near = (
+        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        compared = saved(
             pairs.join(side(nodes, "a", "signature"), "a")
             .join(side(nodes, "b", "signature"), "b")
-            .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
-            .select("a", "b")
+            .select("a", "b", _distance("signature_a", "signature_b").alias("distance"))
         )
+        near = compared.where(F.col("distance") <= MAX_DISTANCE)
+        if component is None:
+            # The nearest leader links most members; later rounds look at the others where they are still apart.
+            near = near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
         near = saved(near)
         confirmed = saved(
             near.join(side(shared_texts, "a", "text"), "a")
@@ -152,10 +155,11 @@ def near_copies(
             .where(similar("text_a", "text_b"))
             .select("a", "b")
         )
+        known = compared.where(F.col("distance") > MAX_DISTANCE).unionByName(near).select("a", "b")
         if component is not None and confirmed.isEmpty():
             break
         links = confirmed if links is None else links.unionByName(confirmed)
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        tried = known if tried is None else tried.unionByName(known)
         component = connected_components(links)
     of_class = saved(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
     alone = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
