@@ -93,7 +93,8 @@ def merge_pieces(pieces: Column, maps: Column) -> Column:
         # Rank and place in one number: the least one is the leftmost merge of lowest rank.
         least = F.array(F.array_min(F.transform(ranks, lambda r, i: r.cast("long") * PLACES + i)))
         merged = F.get(F.transform(least, lambda found: F.when(found.isNotNull(), at_place(found))), 0)
-        return F.coalesce(merged, seen)
+        done = F.struct(ids.alias("ids"), F.array().cast("array<int>").alias("ranks"))
+        return F.coalesce(merged, done)
 
     def encode(ids: Column) -> Column:
         start = F.struct(ids.alias("ids"), F.transform(ids, lambda x, i: rank(x, F.get(ids, i + 1))).alias("ranks"))
