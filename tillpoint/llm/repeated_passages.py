@@ -58,8 +58,9 @@ def stretches(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, 4), np.int64)
 
 
-def _digest(data: bytes) -> bytes:
-    return hashlib.blake2b(data, digest_size=16).digest()
+def _digest(data: bytes) -> int:
+    """64 bits are enough: only strings that also share an anchor, or the bytes around them, are compared."""
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,8 +111,14 @@ def _repeated_windows(pieces: pd.DataFrame) -> pd.DataFrame:
     out = []
     for row, first, left, right, alone, start in zip(pieces["row"], pieces["first"], pieces["left"], pieces["right"], pieces["alone"], starts):
         if alone:
-            windows = range(min(len(left), len(left) + len(right) + 1 - PIECE) + 1)
-            out += [(row, first + i, first + i) for i in windows if longest[start + i] >= PIECE]
+            run = None
+            for i in range(min(len(left), len(left) + len(right) + 1 - PIECE) + 1):
+                if longest[start + i] < PIECE:
+                    run = None
+                elif run is None:
+                    out.append(run := [row, first + i, first + i])
+                else:
+                    run[2] = first + i
     return pd.DataFrame(out, columns=["row", "first", "last"], dtype="int64")
 
 
@@ -140,8 +147,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_, text = F.col(id_col).cast("long"), F.col(text_col)
     texts = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
     spans = saved(
-        texts.select("row", "text").mapInPandas(_find_stretches, "row long, first long, last long, anchor long, digest binary")
+        texts.select("row", "text").mapInPandas(_find_stretches, "row long, first long, last long, anchor long, digest long")
     )
+    common = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    spans = saved(spans.join(saved(common), "anchor"))  # most anchors occur once, and their stretches stay
     kinds = spans.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
     kinds = saved(kinds)
     whole = spans.join(saved(kinds.where("n > 1").select("anchor", "digest")), ["anchor", "digest"]).select("row", "first", "last")
@@ -153,11 +162,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     part = (
         texts.select("row", "text")
         .join(wanted, "row")
-        .mapInPandas(_cut, "row long, first long, left binary, right binary, shared binary, alone boolean")
+        .mapInPandas(_cut, "row long, first long, left binary, right binary, shared long, alone boolean")
         .groupBy(F.pmod(F.xxhash64("shared"), F.lit(tasks)).alias("task"))
         .applyInPandas(_repeated_windows, "row long, first long, last long")
     )
-    found = saved(whole.unionByName(part).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("found")))
+    found = saved(whole.unionByName(part).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     return (
         texts.join(found, "row", "left")
         .select("id", "text", "found")
