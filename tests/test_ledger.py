@@ -79,13 +79,13 @@ def _accounts(spark):
 
 
 def test_checking_example(spark):
-    steps = [("withdraw", 56), ("deposit", 144), ("deposit", 253), ("withdraw", 345), ("deposit", 555), ("withdraw", 1000)]
+    steps = [("deposit", 30), ("withdraw", 125), ("withdraw", 10), ("deposit", 70), ("deposit", 400), ("withdraw", 90)]
     cmds = _cmds(spark, [(None, "A1", i + 1, t, float(a), None) for i, (t, a) in enumerate(steps)])
     rows = L.replay_ledger(_accounts(spark), cmds).orderBy("seq").collect()
-    assert [r.balance for r in rows] == [44, 188, 441, 96, 651, 651]
-    assert rows[-1].status == "fail"
+    assert [r.balance for r in rows] == [130, 5, 5, 75, 475, 385]
+    assert rows[2].status == "fail"
     top = L.top_transactions(L.replay_history(_accounts(spark), cmds), 3).orderBy("rank").collect()
-    assert [r.amount for r in top] == [1000, 555, 345]
+    assert [r.amount for r in top] == [400, 125, 90]
 
 
 def test_savings_example_and_rejections(spark):

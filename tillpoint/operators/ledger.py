@@ -11,6 +11,7 @@ function drives the streaming replay.
 
 from __future__ import annotations
 
+from datetime import datetime
 import math
 from collections.abc import Iterator
 
@@ -247,15 +248,19 @@ def daily_closing_balances(history: DataFrame) -> DataFrame:
     )
 
 
-def apply_interest(accounts: DataFrame, rate: float, at, strict_rate: bool = False) -> DataFrame:
+def apply_interest(
+    accounts: DataFrame, rate: float, at: datetime | str, strict_rate: bool = False, balance_col: str = "opening_balance"
+) -> DataFrame:
     """Post interest at one rate and time to every savings account.
 
     ``i = b * rate / 100``; zero interest posts nothing and checking
     accounts are skipped. With ``strict_rate`` a rate <= 0 is refused.
+    ``balance_col`` names the balance to use, such as the one that
+    ``closing_balances`` returns. ``at`` is posted as it reads, in any time zone.
     """
     if strict_rate and not rate > 0:
         raise ValueError("rate must be positive")
-    b = F.col("opening_balance")
+    b = F.col(balance_col)
     i = b * F.lit(float(rate)) / F.lit(100)
     return (
         accounts.where(F.col("account_type") == F.lit("savings"))
@@ -263,7 +268,7 @@ def apply_interest(accounts: DataFrame, rate: float, at, strict_rate: bool = Fal
         .where(F.col("amount") != 0)
         .select(
             "account_number",
-            F.lit(at).cast("timestamp_ntz").alias("ts"),
+            F.lit(at.replace(tzinfo=None).isoformat() if isinstance(at, datetime) else at).cast("timestamp_ntz").alias("ts"),
             F.lit("interest").alias("type"),
             "amount", "balance",
             F.lit("success").alias("status"),

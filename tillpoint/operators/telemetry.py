@@ -39,7 +39,10 @@ def classify(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame
 
 def utilization_alerts(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
     """Per distinct sample: usage figures and ``ok``/``alert``/``invalid``."""
-    return classify(distinct_samples(samples), threshold).select(
+    readings = samples.select(
+        "sample_id", "host", "ts", "cpu_idle", "mem_total_kb", "mem_available_kb", "disk_pct"
+    )
+    return classify(distinct_samples(readings), threshold).select(
         "sample_id", "host", "ts", "cpu_pct", "mem_pct", "disk_pct", "state"
     )
 
@@ -51,7 +54,7 @@ def top_processes_on_alert(samples: DataFrame, n: int = TOP_PROCESSES, threshold
     is sorted inside the row with ``array_sort`` and sliced, so no shuffle
     or window is needed beyond the de-duplication.
     """
-    alerts = classify(distinct_samples(samples), threshold).where(F.col("state") == "alert")
+    alerts = distinct_samples(classify(samples, threshold).where(F.col("state") == "alert"))
 
     def cmp(a, b):
         return (

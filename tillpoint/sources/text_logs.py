@@ -8,6 +8,8 @@ split), which sorts lines exactly as they appear in the files.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,18 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Line count per file of a data set: ``file`` (name without extension), ``n_lines``."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "").alias("file")
+    """Line count per file of a data set: ``file`` (name without extension), ``n_lines``.
+
+    One row per file: empty files count 0, and files of one name in different folders stay apart.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    same_form = lambda path: F.regexp_replace(path, ":/+", ":/").alias("path")  # file:/ and file:/// name one file
+    lines = text.groupBy(same_form("_metadata.file_path")).agg(F.count(F.lit(1)).alias("n"))
+    # Empty files have no rows to read; the reader's own file list has them.
+    files = spark.createDataFrame([(f, unquote(f.rpartition("/")[2])) for f in text.inputFiles()], "path string, name string")
+    return files.select(same_form("path"), "name").join(lines, "path", "left").select(
+        F.regexp_replace("name", r"\.[^.]*$", "").alias("file"), F.coalesce("n", F.lit(0)).alias("n_lines")
     )
-    return lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def write_funnel_csv(funnel: DataFrame, base: str) -> str:
@@ -61,6 +70,7 @@ def write_funnel_csv(funnel: DataFrame, base: str) -> str:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     ))
 
@@ -74,6 +84,7 @@ def read_funnel_csv(spark: SparkSession, base: str) -> DataFrame:
         spark.read.schema(FUNNEL_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
