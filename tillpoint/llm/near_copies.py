@@ -18,9 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.storage import broadcast_if_small, saved
@@ -30,6 +31,7 @@ from tillpoint.sources.tables import read_table
 SIZE = 96
 CHUNK = 4
 MAX_DISTANCE = 42
+ROWS_AT_ONCE = 128
 assert MAX_DISTANCE < 2 * SIZE // CHUNK
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -42,15 +44,22 @@ def signature(hashes: np.ndarray) -> bytes:
     return (mixed(least) >> np.uint64(48)).astype("<u2").tobytes()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The columns of a few rows at a time, so that a task never holds a whole batch of texts as Python strings."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(i, ROWS_AT_ONCE).to_pydict()
+
+
 def _profiles(words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"]):
-                found = shingles(text, words)
-                name = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                rows.append((key, len(found), name, signature(found) if len(found) else None))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "name", "signature"]).astype({"id": "Int64"})
+    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.binary()), ("signature", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            sets = [shingles(text, words) for text in rows["text"]]
+            names = [hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets]
+            signatures = [signature(found) if len(found) else None for found in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([rows["id"], map(len, sets), names, signatures], schema.types)], schema=schema)
 
     return run
 
@@ -62,19 +71,23 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((values(a) != values(b)).sum(axis=1), dtype="int32")
 
 
-def _is_similar(words: int, percent: int):
-    @F.pandas_udf(BooleanType())
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out, seen = [], {}
-        for x, y in zip(a, b):
-            if y not in seen:  # leaders come again and again
-                seen = {y: shingles(y, words)}
-            one, two = shingles(x, words), seen[y]
-            common = len(np.intersect1d(one, two, assume_unique=True))
-            out.append(100 * common >= percent * (len(one) + len(two) - common))
-        return pd.Series(out, dtype="bool")
+def _similar_pairs(words: int, percent: int):
+    """Keep the pairs (a, b) whose texts have enough shingles in common."""
 
-    return similar
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, two = None, None
+        for rows in _slices(batches):
+            kept = []
+            for a, b, text_a, text_b in zip(rows["a"], rows["b"], rows["text_a"], rows["text_b"]):
+                if two is None or text_b != leader:  # leaders come again and again
+                    leader, two = text_b, shingles(text_b, words)
+                one = shingles(text_a, words)
+                common = len(np.intersect1d(one, two, assume_unique=True))
+                if 100 * common >= percent * (len(one) + len(two) - common):
+                    kept.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return run
 
 
 def _chunk_keys():
@@ -126,14 +139,14 @@ def near_copies(
     no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = saved(texts.mapInPandas(_profiles(words), "id long, n_shingles long, name binary, signature binary"))
+    profiles = saved(texts.mapInArrow(_profiles(words), "id long, n_shingles long, name binary, signature binary"))
     filled = profiles.where("n_shingles > 0")
     classes = saved(filled.groupBy("name").agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
     nodes = classes.where("id is not null").select("id", "signature")
     buckets = _buckets(nodes)
     wanted = saved(buckets.select("id").distinct())
     shared_texts = saved(texts.join(broadcast_if_small(wanted), "id").dropDuplicates(["id", "text"]))
-    similar, side = _is_similar(words, percent), lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
+    side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
 
     links, component, tried = None, None, None
     while True:
@@ -152,8 +165,8 @@ def near_copies(
         confirmed = saved(
             near.join(side(shared_texts, "a", "text"), "a")
             .join(side(shared_texts, "b", "text"), "b")
-            .where(similar("text_a", "text_b"))
-            .select("a", "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(_similar_pairs(words, percent), "a long, b long")
         )
         known = compared.where(F.col("distance") > MAX_DISTANCE).unionByName(near).select("a", "b")
         if component is not None and confirmed.isEmpty():
