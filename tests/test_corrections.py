@@ -5,7 +5,9 @@ import time
 from datetime import datetime
 from pathlib import Path
 
+from tillpoint.operators.funnel import purchase_funnel
 from tillpoint.operators.ledger import apply_interest
+from tillpoint.plans.history_loader import load_batch, read_closing, read_history
 from tillpoint.sources.text_logs import count_lines, read_funnel_csv, write_funnel_csv
 from tillpoint.sources.transaction_files import FIELDS, read_transaction_files
 
@@ -28,10 +30,10 @@ def test_one_count_for_each_file(spark, scratch_dir):
 
 def test_quotes_in_the_funnel_follow_the_csv_standard(spark, scratch_dir):
     row = ("u1", 'ads, "new"', '12" pipes, cut')
-    folder = write_funnel_csv(spark.createDataFrame([row], "user_id string, source string, category string"), scratch_dir)
+    folder = write_funnel_csv(spark.createDataFrame([row], "user_id string, source string, category string"), f"{scratch_dir}/funnel")
     text = [r.value for r in spark.read.option("wholetext", True).text(folder).collect()]
     assert list(row) in [fields for part in text for fields in csv.reader(part.splitlines())]
-    assert [tuple(r) for r in read_funnel_csv(spark, scratch_dir).collect()] == [row]
+    assert [tuple(r) for r in read_funnel_csv(spark, f"{scratch_dir}/funnel").collect()] == [row]
 
 
 def test_interest_is_posted_at_the_given_time(spark, monkeypatch):
@@ -44,3 +46,33 @@ def test_interest_is_posted_at_the_given_time(spark, monkeypatch):
         monkeypatch.delenv("TZ")
         time.tzset()
     assert tuple(row) == ("2024-01-01 00:00:00", 51.0)
+
+
+def test_history_covers_accounts_opened_between_batches(spark, scratch_dir):
+    columns = "row_id long, src_file string, account_number string, account_type string, date string, operation string, amount string, balance_after string, balance string, status string"
+    row = lambda i, file, account, balance: (i, file, account, "checking", "2025-03-01 10:00:00", "deposit", "5", balance, None, "success")
+    accounts = lambda *names: spark.createDataFrame([(n, "checking", 7.0) for n in names], "account_number string, account_type string, opening_balance double")
+    first = [row(1, "a", "A", "10"), row(2, "a", "A", "15")]
+    load_batch(spark, spark.createDataFrame(first, columns), accounts("A"), scratch_dir)
+    load_batch(spark, spark.createDataFrame([*first, row(3, "b", "A", "20"), row(4, "b", "B", "12")], columns), accounts("A", "B", "C"), scratch_dir)
+    assert sorted((r.account_number, r.seq, r.row_id) for r in read_history(spark, scratch_dir).collect()) == [("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("B", 1, 4)]
+    assert sorted(map(tuple, read_closing(spark, scratch_dir).collect())) == [("A", 20.0, 3), ("B", 12.0, 1), ("C", 7.0, None)]
+
+
+def test_a_busy_visitor_is_split_over_tasks(spark, scratch_dir):
+    """Most visits are of one visitor; with broadcasting off, Spark must split the join."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    visits = spark.range(300_000, numPartitions=12).selectExpr("id as line_no", "concat(if(id % 3 > 0, 'u0', concat('u', id % 500)), ',s', hash(id)) as line")
+    purchases = spark.range(500).selectExpr("id as line_no", """concat('{"user_id": "u', id, '", "category": "c"}') as line""")
+    old = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        funnel = purchase_funnel(visits, purchases)
+        funnel.collect()
+        assert "skew=true" in funnel._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -80,10 +80,33 @@ def test_committed_writes_never_duplicate(spark, scratch_dir):
     df.write.parquet(f"{table}/batch_id=1/attempt=00000000000000000000-orphan")  # an attempt that never committed
     got = sinks.read_batches(spark, table, "k int, v string, batch_id int")
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a", 0), (2, "b", 0)]
-    first = commits.write_version(spark, f"{scratch_dir}/out", lambda p: df.limit(1).write.parquet(p))
-    second = commits.write_version(spark, f"{scratch_dir}/out", lambda p: df.write.parquet(p))
-    assert commits.current_version(spark, f"{scratch_dir}/out") == second != first
-    assert spark.read.parquet(first).count() == 1  # earlier output stays on disk, unread
+    with pytest.raises(RuntimeError, match="another writer"):
+        commits.commit(spark, table, "batch_id=0", commits.new_attempt())
+
+
+def test_new_output_replaces_earlier_output(spark, scratch_dir):
+    from tillpoint.sources import commits
+    out, df = f"{scratch_dir}/out", spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    commits.replace_folder(spark, out, df.where("k = 1").write.parquet)
+    commits.replace_folder(spark, out, df.where("k = 2").write.parquet)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(2, "b")]
+    assert [spark.read.parquet(f"{scratch_dir}/{f}").count() for f in os.listdir(scratch_dir) if "replaced" in f] == [1]
+    _write(f"{scratch_dir}/own/notes.txt", "not an output")
+    with pytest.raises(FileExistsError):
+        commits.replace_folder(spark, f"{scratch_dir}/own", df.write.parquet)
+    assert os.listdir(f"{scratch_dir}/own") == ["notes.txt"]
+
+
+def test_bad_date_of_a_cancelled_order_fails(spark, scratch_dir):
+    from tillpoint.plans.export_jobs import prepare_sales
+    cols = list(sales_csv.ORDER_TYPES)
+    line = lambda status, date: ",".join({"order_status": status, "purchase_date": date}.get(c, "1") for c in cols) + "\n"
+    good = ",".join(cols) + "\n" + line("Completed", "2024-02-29") + line("Cancelled", "2024-02-28")
+    _write(f"{scratch_dir}/good.csv", good)
+    _write(f"{scratch_dir}/bad.csv", good + line("Cancelled", "2024-02-30"))
+    assert [str(r.purchase_date) for r in prepare_sales(spark, f"{scratch_dir}/good.csv", f"{scratch_dir}/p").collect()] == ["2024-02-29"]
+    with pytest.raises(Exception, match="purchase_date does not parse"):
+        prepare_sales(spark, f"{scratch_dir}/bad.csv", f"{scratch_dir}/p")
 
 
 def test_command_line_job_names():

@@ -7,10 +7,11 @@ buyer is tagged with it. Invalid lines are returned with a reason instead of
 stopping the job.
 
 Scale notes: the purchase lookup is reduced to one row per buyer before it
-meets the visits, so repeat buyers never multiply visits. The join is a
-plain equi-join; adaptive execution broadcasts the lookup only when its
-measured size is under the broadcast threshold and otherwise splits the
-shuffle partition of a very busy visitor across several tasks.
+meets the visits, so repeat buyers never multiply visits. The lookup is
+written to a table first: Spark then knows its size, broadcasts it only under
+the broadcast threshold, and otherwise can split the shuffle partition of a
+very busy visitor across several tasks. Reports per source count each
+visitor's visits before the join, so a busy visitor is a few rows there.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.text import ustrip
+from tillpoint.session import stored
 
 
 def _without_first_line(log: DataFrame, order_col: str = "line_no") -> DataFrame:
@@ -103,7 +105,12 @@ def tag_visits(visits: DataFrame, latest: DataFrame) -> DataFrame:
 
 def purchase_funnel(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each valid visit by a buyer with the buyer's last category; repeat visits repeat."""
-    return tag_visits(valid_visits(visits), latest_purchase(purchases))
+    return tag_visits(valid_visits(visits), stored(latest_purchase(purchases), "latest_purchase"))
+
+
+def _visits_per_visitor(visits: DataFrame) -> DataFrame:
+    """``user_id``, ``source`` and ``n``: how often the visitor came from there."""
+    return visits.groupBy("user_id", "source").agg(F.count(F.lit(1)).alias("n"))
 
 
 def funnel_rejected_lines(visits: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -120,9 +127,10 @@ def funnel_rejected_lines(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 def funnel_source_category_counts(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Funnel visits and distinct visiting buyers per (source, category)."""
     return (
-        purchase_funnel(visits, purchases)
+        _visits_per_visitor(valid_visits(visits))
+        .join(latest_purchase(purchases), "user_id")
         .groupBy("source", "category")
-        .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("user_id").alias("buyers"))
+        .agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("buyers"))
     )
 
 
@@ -131,11 +139,12 @@ def buyer_share_by_source(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     body = valid_visits(_without_first_line(visits))
     buyers = latest_purchase(purchases).select("user_id", F.lit(1).alias("_buyer"))
     return (
-        body.join(buyers, "user_id", "left")
+        _visits_per_visitor(body)
+        .join(buyers, "user_id", "left")
         .groupBy("source")
         .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.coalesce(F.sum("_buyer"), F.lit(0)).cast("bigint").alias("buyer_visits"),
+            F.sum("n").alias("visits"),
+            F.coalesce(F.sum(F.col("n") * F.col("_buyer")), F.lit(0)).cast("bigint").alias("buyer_visits"),
         )
         .withColumn("buyer_share", F.col("buyer_visits") / F.col("visits"))
     )

@@ -23,6 +23,7 @@ ORDER_COLUMNS = [
     "purchase_date", "shipping_type", "addons_purchased", "addon_total",
 ]
 
+COMPLETED = "Completed"
 QUARTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
@@ -38,7 +39,7 @@ def normalize_payment_method(col: str | Column = "payment_method") -> Column:
 
 def completed_orders(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly ``Completed``; duplicates stay."""
-    return orders.where(F.col("order_status") == F.lit("Completed"))
+    return orders.where(F.col("order_status") == F.lit(COMPLETED))
 
 
 def with_total_spent(orders: DataFrame) -> DataFrame:
@@ -55,10 +56,13 @@ def with_periods(orders: DataFrame) -> DataFrame:
 
 def prepare_sales(orders: DataFrame) -> DataFrame:
     """The prepared order table every report uses."""
-    prepared = completed_orders(orders.select(*ORDER_COLUMNS)).withColumn(
-        "payment_method", normalize_payment_method("payment_method")
-    )
-    return with_periods(with_total_spent(prepared))
+    return with_report_columns(completed_orders(orders.select(*ORDER_COLUMNS)))
+
+
+def with_report_columns(orders: DataFrame) -> DataFrame:
+    """Normalise the payment method; add the revenue, month and quarter."""
+    named = orders.withColumn("payment_method", normalize_payment_method("payment_method"))
+    return with_periods(with_total_spent(named))
 
 
 def payment_method_summary(sales: DataFrame) -> DataFrame:

@@ -25,13 +25,13 @@ TX_HISTORY_SCHEMA = (
 def committed_batches(spark: SparkSession, store: str) -> int:
     """Number of committed batches (batches are numbered 1, 2, ...)."""
     k = 0
-    while C.first_committed(spark, store, f"batch={k + 1}") is not None:
+    while C.committed_attempt(spark, store, f"batch={k + 1}") is not None:
         k += 1
     return k
 
 
 def _part_path(spark: SparkSession, store: str, part: str, k: int) -> str:
-    return f"{store}/{part}/batch={k}/attempt={C.first_committed(spark, store, f'batch={k}')}"
+    return f"{store}/{part}/batch={k}/attempt={C.committed_attempt(spark, store, f'batch={k}')}"
 
 
 def _read_committed(spark: SparkSession, store: str, part: str, upto: int) -> DataFrame | None:
@@ -57,21 +57,29 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
         "row_id", "src_file", "account_number", "reason"
     ).write.mode("errorifexists").parquet(path("quarantine"))
 
-    history = _read_committed(spark, store, "history", done)
-    start = None
-    if history is not None:
-        start = history.groupBy("account_number").agg(F.max("seq").alias("last_seq"))
+    # The closing table also knows where each account's numbering ended.
+    before = start = None
+    if done:
+        before = spark.read.parquet(_part_path(spark, store, "closing", done)).dropDuplicates(["account_number"])
+        start = before.select("account_number", "last_seq")
     rows = TX.number_history(TX.history_rows_from(checked, TX.file_load_order(batch_feed)), start)
     rows.select(*TX.HISTORY_COLUMNS).write.mode("errorifexists").parquet(path("history"))
 
     new_hist = spark.read.parquet(path("history"))
-    last = new_hist.groupBy("account_number").agg(F.max_by("balance", "seq").alias("_last"), F.lit(True).alias("_has"))
-    if done == 0:
-        previous = accounts.select("account_number", F.col("opening_balance").alias("balance"))
-    else:
-        previous = spark.read.parquet(_part_path(spark, store, "closing", done))
-    closing = previous.join(last, "account_number", "left").select(
-        "account_number", F.when(F.col("_has"), F.col("_last")).otherwise(F.col("balance")).alias("balance")
+    last = new_hist.groupBy("account_number").agg(
+        F.max_by(F.struct("balance", F.col("seq").alias("last_seq")), "seq").alias("_last")
+    )
+    closing = accounts.select("account_number", "opening_balance")
+    if before is None:
+        closing = closing.withColumn("_before", F.lit(None).cast("struct<balance: double, last_seq: bigint>"))
+    else:  # accounts opened since then have no row in ``before``
+        loaded_before = before.where("last_seq is not null").select("account_number", F.struct("balance", "last_seq").alias("_before"))
+        closing = closing.join(loaded_before, "account_number", "full")
+    newest = F.coalesce("_last", "_before")
+    closing = closing.join(last, "account_number", "left").select(
+        "account_number",
+        F.when(newest.isNotNull(), newest["balance"]).otherwise(F.col("opening_balance")).alias("balance"),
+        newest["last_seq"].alias("last_seq"),
     )
     closing.write.mode("errorifexists").parquet(path("closing"))
 
@@ -113,6 +121,7 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_closing(spark: SparkSession, store: str) -> DataFrame:
+    """Every account's balance after the last batch, and the ``last_seq`` of its history (null if it has none)."""
     return spark.read.parquet(_part_path(spark, store, "closing", committed_batches(spark, store)))
 
 

@@ -64,9 +64,12 @@ def feed_rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.feed_rejection_summary(_feed(spark, base_dir), _accounts(spark, base_dir))
 
 
-def load_account_history(spark: SparkSession, base_dir: str, n_batches: int = 2) -> DataFrame:
-    """Load the feed in consecutive batches into a history store and return the history."""
-    store = new_output_dir(spark, "load_account_history")
+def load_account_history(spark: SparkSession, base_dir: str, n_batches: int = 2, store: str | None = None) -> DataFrame:
+    """Load the feed in consecutive batches into a history store and return the history.
+
+    With the ``store`` of a run that stopped, files that it had loaded are not loaded again.
+    """
+    store = store or new_output_dir(spark, "load_account_history")
     HL.load_in_batches(spark, _feed(spark, base_dir), _accounts(spark, base_dir), store, n_batches)
     return HL.read_history(spark, store)
 

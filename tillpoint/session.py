@@ -7,9 +7,10 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed for. AQE re-plans joins at run time
 # (broadcasting a side only when its measured size is under the threshold)
@@ -40,10 +41,16 @@ def builder(master: str | None = None, app_name: str = "tillpoint") -> SparkSess
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the session's checkpoint directory."""
+    """The shared folder for job outputs: the session's checkpoint directory.
+
+    A local session that names none gets a new temporary folder; a cluster must name one.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs"
@@ -54,3 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/tillpoint/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table under the shared folder and read from there."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,12 +1,12 @@
-"""Write-once outputs committed by a marker, so nothing is ever deleted.
-
-Each write goes to a fresh ``attempt=<id>`` folder and is committed by an
-empty marker file created last under ``_commits`` (an atomic create on the
-shared file system, no Spark job). Readers only see
-committed attempts: a retried batch writes a new attempt instead of
-overwriting the old one, and the first committed attempt of a key is the
-one that counts. For outputs that are replaced run after run, the newest
-committed version is the current one.
+"""Outputs that appear only when they are complete, without deleting anything.
+
+Batches are written once: each attempt has its own ``attempt=<id>`` folder, and
+a marker file for the batch, ``_commits/<batch>``, names the attempt that
+counts. It is created last, and by one writer only. A stopped attempt is never
+read; a retry writes a new one.
+
+Outputs that are replaced run after run are plain folders. The new folder is
+complete before it takes the place of the earlier one, which is set aside.
 """
 
 from __future__ import annotations
@@ -42,38 +42,51 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def commit(spark: SparkSession, base: str, key: str, attempt: str) -> None:
-    """Mark ``attempt`` of ``key`` as committed (created after its data is written)."""
-    p, fs = _fs(spark, f"{base}/_commits/{key}/attempt={attempt}")
-    fs.mkdirs(p.getParent())
-    if not fs.createNewFile(p):
-        raise RuntimeError(f"commit marker already exists: {p}")
-
-
-def committed_attempts(spark: SparkSession, base: str, key: str) -> list[str]:
-    return [n[len("attempt="):] for n in children(spark, f"{base}/_commits/{key}") if n.startswith("attempt=")]
+def committed_attempt(spark: SparkSession, base: str, key: str) -> str | None:
+    """The attempt of ``key`` that counts, if one was committed."""
+    p, fs = _fs(spark, f"{base}/_commits/{key}")
+    if not fs.exists(p):
+        return None
+    marker = fs.open(p)
+    try:
+        return marker.readLine() or None  # empty: its writer stopped before it named the attempt
+    finally:
+        marker.close()
 
 
-def first_committed(spark: SparkSession, base: str, key: str) -> str | None:
-    found = committed_attempts(spark, base, key)
-    return found[0] if found else None
+def commit(spark: SparkSession, base: str, key: str, attempt: str) -> None:
+    """Make ``attempt`` the one that counts for ``key``; fails if another one does already."""
+    winner = committed_attempt(spark, base, key)
+    if winner is not None:
+        raise RuntimeError(f"{key} was committed by another writer: {winner}")
+    p, fs = _fs(spark, f"{base}/_commits/{key}")
+    marker = fs.create(p, bool(fs.exists(p)))  # without leave to overwrite, only one of two writers succeeds
+    marker.writeBytes(attempt)
+    marker.close()
 
 
 def write_committed(spark: SparkSession, base: str, key: str, write: Callable[[str], None]) -> str:
-    """Write one attempt of ``key`` with ``write(path)`` and commit it; returns the attempt id."""
+    """Write one attempt of ``key`` with ``write(path)`` and commit it; returns its path."""
     attempt = new_attempt()
-    write(f"{base}/{key}/attempt={attempt}")
+    path = f"{base}/{key}/attempt={attempt}"
+    write(path)
     commit(spark, base, key, attempt)
-    return attempt
-
-
-def write_version(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
-    """Publish a new version of a replaced output under ``base``; returns its path."""
-    attempt = write_committed(spark, base, "version", write)
-    return f"{base}/version/attempt={attempt}"
-
-
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest committed version under ``base``."""
-    found = committed_attempts(spark, base, "version")
-    return f"{base}/version/attempt={found[-1]}" if found else None
+    return path
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Write the folder ``path`` with ``write(folder)``, in place of earlier output; returns ``path``.
+
+    Earlier output is kept beside it as ``<path>.replaced-<id>``. A folder without the ``_SUCCESS`` file of a finished
+    job isn't earlier output: it stays where it is, and the call fails.
+    """
+    path, attempt = path.rstrip("/"), new_attempt()
+    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        raise FileExistsError(f"not the output of an earlier run: {path}")
+    write(f"{path}.new-{attempt}")
+    (target, fs), (fresh, _), (aside, _) = (_fs(spark, path + end) for end in ("", f".new-{attempt}", f".replaced-{attempt}"))
+    if fs.exists(target) and not fs.rename(target, aside):
+        raise RuntimeError(f"cannot set aside {path}")
+    if not fs.rename(fresh, target):
+        raise RuntimeError(f"cannot move the new output to {path}")
+    return path

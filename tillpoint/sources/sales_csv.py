@@ -14,16 +14,19 @@ ORDER_TYPES = {
 }
 
 
-def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path: str, order_status: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read an order export CSV with a header in any column order.
 
     The header names select the columns, so their order in the file does
     not matter. ``purchase_date`` must be ``yyyy-MM-dd``; a value that does
-    not parse fails the job.
+    not parse fails the job. ``order_status`` keeps the orders of that status,
+    after the dates of all orders were checked; a filter added later may hide
+    bad dates, since Spark drops rows as early as it can. ``multi_line`` allows
+    line breaks in quoted values, but then one task reads a whole file.
     """
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("enforceSchema", False)
         .csv(path)
@@ -31,15 +34,8 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in ORDER_TYPES if c not in raw.columns]
     if missing:
         raise ValueError(f"order export lacks columns: {missing}")
-    cols = []
-    for name, kind in ORDER_TYPES.items():
-        c = F.col(name)
-        if name == "purchase_date":
-            parsed = F.try_to_date(c, "yyyy-MM-dd")
-            c = F.when(c.isNotNull() & parsed.isNull(),
-                       F.raise_error(F.concat(F.lit("purchase_date does not parse: "), c))
-                       ).otherwise(parsed).cast("date")
-        elif kind != "string":
-            c = c.cast(kind)
-        cols.append(c.alias(name))
-    return raw.select(*cols)
+    text, date = F.col("purchase_date"), F.try_to_date("purchase_date", "yyyy-MM-dd")
+    fails = F.raise_error(F.concat(F.lit("purchase_date does not parse: "), text)).cast("boolean")
+    wanted = F.lit(True) if order_status is None else F.col("order_status") == F.lit(order_status)
+    checked = raw.where(F.when(text.isNotNull() & date.isNull(), fails).otherwise(wanted))
+    return checked.select(*[(date if c == "purchase_date" else F.col(c)).cast(kind).alias(c) for c, kind in ORDER_TYPES.items()])

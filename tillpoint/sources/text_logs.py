@@ -56,14 +56,14 @@ def count_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_funnel_csv(funnel: DataFrame, base: str) -> str:
-    """Publish a new CSV folder headed ``user_id,source,category`` under ``base``.
+    """Write the CSV folder ``base``, headed ``user_id,source,category``, and return its path.
 
-    The new version replaces earlier output as the current one (see
-    ``tillpoint.sources.commits``); returns its folder. Values are written
+    It replaces the output of an earlier run (see
+    ``tillpoint.sources.commits.replace_folder``). Values are written
     exactly: no trimming, quoted where needed, null as an empty field and an
     empty text as ``""``.
     """
-    return commits.write_version(funnel.sparkSession, base, lambda path: (
+    return commits.replace_folder(funnel.sparkSession, base, lambda path: (
         funnel.select("user_id", "source", "category")
         .write.mode("errorifexists")
         .option("header", True)
@@ -76,10 +76,7 @@ def write_funnel_csv(funnel: DataFrame, base: str) -> str:
 
 
 def read_funnel_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The current funnel CSV version under ``base``."""
-    path = commits.current_version(spark, base)
-    if path is None:
-        raise FileNotFoundError(f"no committed funnel output under {base}")
+    """The funnel written to the CSV folder ``base``."""
     return (
         spark.read.schema(FUNNEL_SCHEMA)
         .option("header", True)
@@ -87,7 +84,7 @@ def read_funnel_csv(spark: SparkSession, base: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(base)
     )
 
 

@@ -21,12 +21,11 @@ QUARANTINE_SCHEMA = "line_no bigint, line string, reason string, batch_id int"
 
 def build_lookup(spark: SparkSession, purchases: DataFrame, out_dir: str) -> DataFrame:
     """Write the purchase lookup once; a resumed stream reuses the committed table."""
-    base = f"{out_dir}/purchase_lookup"
-    path = commits.current_version(spark, base)
-    if path is None:
-        lookup = FN.latest_purchase(purchases)
-        path = commits.write_version(spark, base, lambda p: lookup.write.mode("errorifexists").parquet(p))
-    return spark.read.parquet(path)
+    attempt = commits.committed_attempt(spark, out_dir, "purchase_lookup")
+    if attempt is not None:
+        return spark.read.parquet(f"{out_dir}/purchase_lookup/attempt={attempt}")
+    lookup = FN.latest_purchase(purchases)
+    return spark.read.parquet(commits.write_committed(spark, out_dir, "purchase_lookup", lookup.write.parquet))
 
 
 def start_purchase_funnel(visit_stream: DataFrame, lookup: DataFrame, out_dir: str,

@@ -16,7 +16,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     and an uncommitted earlier attempt is left unread."""
     spark = df.sparkSession
     key = f"batch_id={batch_id}"
-    if commits.first_committed(spark, table_dir, key) is not None:
+    if commits.committed_attempt(spark, table_dir, key) is not None:
         return
     commits.write_committed(spark, table_dir, key, lambda path: df.write.mode("errorifexists").parquet(path))
 
@@ -25,7 +25,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All committed batches of a per-batch table, with ``batch_id`` (empty with ``schema``)."""
     paths = []
     for key in commits.children(spark, f"{table_dir}/_commits"):
-        attempt = commits.first_committed(spark, table_dir, key)
+        attempt = commits.committed_attempt(spark, table_dir, key)
         if key.startswith("batch_id=") and attempt is not None:
             paths.append(f"{table_dir}/{key}/attempt={attempt}")
     if not paths:
