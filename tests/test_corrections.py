@@ -8,6 +8,8 @@ from pathlib import Path
 from tillpoint.operators.funnel import purchase_funnel
 from tillpoint.operators.ledger import apply_interest
 from tillpoint.plans.history_loader import load_batch, read_closing, read_history
+from tillpoint.plans import ledger_jobs
+from tillpoint.sources.tables import read_table
 from tillpoint.sources.text_logs import count_lines, read_funnel_csv, write_funnel_csv
 from tillpoint.sources.transaction_files import FIELDS, read_transaction_files
 
@@ -76,3 +78,13 @@ def test_a_busy_visitor_is_split_over_tasks(spark, scratch_dir):
     finally:
         for key, value in old.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_repeated_transactions_against_grouping_in_python(spark, sf_small):
+    files = {r.row_id: r.src_file for r in read_table(spark, sf_small, "transaction_feed").select("row_id", "src_file").collect()}
+    groups = {}
+    for r in ledger_jobs.clean_transactions(spark, sf_small).collect():
+        groups.setdefault((r.account_number, r.ts, r.type, r.amount, r.balance, r.status), []).append(r.row_id)
+    expected = {(min(ids), *key, len(ids), len({files[i] for i in ids} - {None})) for key, ids in groups.items() if len(ids) > 1}
+    rows = ledger_jobs.repeated_transactions(spark, sf_small).collect()
+    assert expected and len(rows) == len(expected) and set(map(tuple, rows)) == expected

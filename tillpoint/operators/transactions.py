@@ -122,6 +122,22 @@ def clean_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def repeated_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cleaned transactions that the feed delivers more than once, which a loader would book again each time.
+
+    One row per group with equal account, time, type, amount, balance and status: ``first_row_id``, these values,
+    ``copies`` and the number of ``files`` they come from.
+    """
+    return (
+        with_cleaning(registered_rows(parse_feed_fields(feed), accounts))
+        .where(F.col("reason").isNull())
+        .groupBy("account_number", "ts", "type", F.col("amount_num").alias("amount"), F.col("balance_num").alias("balance"), "status")
+        .agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies"), F.count_distinct("src_file").alias("files"))
+        .where("copies > 1")
+        .select("first_row_id", "account_number", "ts", "type", "amount", "balance", "status", "copies", "files")
+    )
+
+
 def rejected_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Registered rows the cleaner drops, with the first rule each broke."""
     return (

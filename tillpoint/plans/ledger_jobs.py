@@ -56,6 +56,10 @@ def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.clean_transactions(_feed(spark, base_dir), _accounts(spark, base_dir))
 
 
+def repeated_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.repeated_transactions(_feed(spark, base_dir), _accounts(spark, base_dir))
+
+
 def rejected_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.rejected_transactions(_feed(spark, base_dir), _accounts(spark, base_dir))
 
