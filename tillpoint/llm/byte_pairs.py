@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,14 +28,18 @@ PIECE = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_BLANK}\p{{L}}\p{{N}}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 )
-#: How many maps the rank map consists of, and the factor that makes a pair of ids one number.
-MAPS = 32_768
-PAIR = 1 << 20
+#: How many maps the rank map consists of; a prime, so that the numbers of pairs spread evenly.
+MAPS = 32_749
+#: A part of a piece is one number: the rank of its merge with the next part, its place, and its id.
+ID_BITS = 20
+PLACE_BITS = 6
+RANK_SHIFT = ID_BITS + PLACE_BITS
+ID = (1 << ID_BITS) - 1
+PLACE = (1 << RANK_SHIFT) - 1 - ID
+NO_MERGE = ID
 #: Longer pieces are merged with a heap, in n log n steps.
 LONGEST_FOLD = 48
-PLACE_BITS = 6
-PLACES = 1 << PLACE_BITS
-assert LONGEST_FOLD < PLACES
+assert LONGEST_FOLD + 1 < 1 << PLACE_BITS
 #: Distinct pieces that a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 DOCS_AT_ONCE = 2_000
@@ -60,45 +64,55 @@ def merge_maps(path: str) -> pa.Array:
         for i in range(1, len(token)):
             left, right = ranks.get(token[:i]), ranks.get(token[i:])
             if left is not None and right is not None:
-                maps[(left * 31 + right) % MAPS].append((left * PAIR + right, rank))
-    return pa.array([maps], pa.list_(pa.map_(pa.int64(), pa.int32())))
+                pair = (left << ID_BITS) + right
+                maps[pair % MAPS].append((pair, rank))
+    return pa.array([maps], pa.list_(pa.map_(pa.int64(), pa.int64())))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once: what a fold of nothing starts with is what it ends with."""
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
 def merge_pieces(pieces: Column, maps: Column) -> Column:
     """The token ids of each of an array of pieces, which are given as arrays of the ids of their bytes.
 
-    The fold's state has the ids so far, and for each id the rank of its merge with the next one, or null.
+    The fold's state is an array of parts. As a part begins with the rank of its merge, the least part is the leftmost
+    merge of lowest rank. A first part that merges with nothing spares the others a test for the start of the piece.
     """
+    start = F.lit((NO_MERGE << RANK_SHIFT) + ID)
 
     def rank(left: Column, right: Column) -> Column:
-        left = left.cast("long")
-        return F.element_at(F.get(maps, ((left * 31 + right) % MAPS).cast("int")), left * PAIR + right)
-
-    def merge(seen: Column, _: Column) -> Column:
-        ids, ranks = seen["ids"], seen["ranks"]
-
-        def at_place(found: Column) -> Column:
-            i, new = (found % PLACES).cast("int") + 1, F.shiftright(found, PLACE_BITS).cast("int")
-            before = F.when(i > 1, F.array(rank(F.get(ids, i - 2), new))).otherwise(F.array().cast("array<int>"))
-            return F.struct(
-                F.concat(F.slice(ids, 1, i - 1), F.array(new), F.slice(ids, i + 2, F.size(ids))).alias("ids"),
-                F.concat(
-                    F.slice(ranks, 1, F.greatest(i - 2, F.lit(0))),
-                    before,
-                    F.array(rank(new, F.get(ids, i + 1))),
-                    F.slice(ranks, i + 2, F.size(ranks)),
-                ).alias("ranks"),
+        """The rank of the merge of two ids, at its place in a part."""
+        found = _bound(
+            F.shiftleft(left, ID_BITS).bitwiseOR(right),
+            lambda pair: F.element_at(F.get(maps, (pair % MAPS).cast("int")), pair),
+        )
+        return F.shiftleft(F.coalesce(found, F.lit(NO_MERGE).cast("long")), RANK_SHIFT)
+
+    def merge(parts: Column, _: Column) -> Column:
+        def merged(least: Column, n: Column) -> Column:
+            """The parts after the merge of the one that has ``n`` others before it."""
+            new, before = F.shiftright(least, RANK_SHIFT), F.get(parts, n - 1)
+            changed = F.array(
+                before.bitwiseAND(PLACE | ID).bitwiseOR(rank(before.bitwiseAND(ID), new)),
+                least.bitwiseAND(PLACE).bitwiseOR(new).bitwiseOR(rank(new, F.get(parts, n + 2).bitwiseAND(ID))),
             )
+            return F.concat(F.slice(parts, 1, n - 1), changed, F.slice(parts, n + 3, LONGEST_FOLD))
+
+        def unless_done(least: Column) -> Column:
+            # array_position would raise an exception for every value that it finds, which takes longer.
+            earlier = _bound(least.bitwiseAND(PLACE), lambda place: F.size(F.filter(parts, lambda p: p.bitwiseAND(PLACE) < place)))
+            return F.when(least >= NO_MERGE << RANK_SHIFT, parts).otherwise(_bound(earlier, lambda n: merged(least, n)))
 
-        # Rank and place in one number: the least one is the leftmost merge of lowest rank.
-        least = F.array(F.array_min(F.transform(ranks, lambda r, i: r.cast("long") * PLACES + i)))
-        merged = F.get(F.transform(least, lambda found: F.when(found.isNotNull(), at_place(found))), 0)
-        done = F.struct(ids.alias("ids"), F.array().cast("array<int>").alias("ranks"))
-        return F.coalesce(merged, done)
+        return _bound(F.array_min(parts), unless_done)
 
     def encode(ids: Column) -> Column:
-        start = F.struct(ids.alias("ids"), F.transform(ids, lambda x, i: rank(x, F.get(ids, i + 1))).alias("ranks"))
-        return F.when(F.size(ids) < 2, ids).otherwise(F.aggregate(F.slice(ids, 2, F.size(ids)), start, merge)["ids"])
+        parts = F.transform(
+            ids, lambda x, i: rank(x, F.get(ids, i + 1)).bitwiseOR(F.shiftleft((i + 1).cast("long"), ID_BITS)).bitwiseOR(x)
+        )
+        folded = F.aggregate(F.slice(ids, 2, LONGEST_FOLD), F.concat(F.array(start), parts), merge)
+        return F.when(F.size(ids) < 2, ids).otherwise(F.transform(F.slice(folded, 2, LONGEST_FOLD), lambda part: part.bitwiseAND(ID)))
 
     return F.transform(pieces, encode)
 
@@ -141,14 +155,14 @@ _NUMBERED = pa.schema(
         ("counts", pa.binary()),
         ("numbers", pa.binary()),
         ("fresh", pa.bool_()),
-        ("pieces", pa.list_(pa.list_(pa.int32()))),
+        ("pieces", pa.list_(pa.list_(pa.int64()))),
         ("long", pa.list_(pa.binary())),
-        ("maps", pa.list_(pa.map_(pa.int64(), pa.int32()))),
+        ("maps", pa.list_(pa.map_(pa.int64(), pa.int64()))),
     ]
 )
 _NUMBERED_SQL = (
-    "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<int>>, long array<binary>, "
-    "maps array<map<long,int>>"
+    "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<long>>, long array<binary>, "
+    "maps array<map<long,long>>"
 )
 
 
