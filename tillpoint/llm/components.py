@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.storage import saved
+from tillpoint.llm.storage import SavedTables
 
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -27,32 +27,37 @@ def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(x, find(x)) for x in root if find(x) != x], columns=["a", "b"], dtype="int64")
 
 
-def _to_least_neighbour(edges: DataFrame) -> DataFrame:
-    """Join every edge (a, b) to the least of a and a's neighbours, as ``least``."""
-    least = saved(edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least")))
-    return edges.join(least, edges["a"] == least["node"]).drop("node")
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """For every ``node`` that is the a of an edge (a, b), the least of itself and its neighbours."""
+    return edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tables: SavedTables | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``edges`` (a, b).
 
     Each partition's edges are first reduced to links to their least node. Then two steps alternate until nothing changes: link each node's larger neighbours to its least neighbour, then each
     node's smaller neighbours. Every step only sends edges, so a node with very many neighbours is split over tasks
     like any other skewed join. The number of rounds grows with the logarithm of the graph's size.
     """
+    tables = tables or SavedTables(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges = saved(edges.mapInPandas(_local_stars, "a long, b long"))
+    edges = tables.save(edges.mapInPandas(_local_stars, "a long, b long"))
     state = _fingerprint(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = saved(_to_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        joined = _to_least_neighbour(edges)
+        least = tables.save(_least_neighbours(both))
+        joined = both.join(least, both["a"] == least["node"])
+        linked = tables.save(joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        tables.drop(edges, least)
+        least = tables.save(_least_neighbours(linked))
+        joined = linked.join(least, linked["a"] == least["node"])
         stars = joined.select("b", "least").where("b > least").union(joined.select("a", "least")).toDF("a", "b")
-        edges = saved(stars.distinct())
+        edges = tables.save(stars.distinct())
+        tables.drop(linked, least)
         new = _fingerprint(edges)
         if new == state:
             break

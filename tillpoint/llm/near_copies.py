@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tillpoint.llm.components import connected_components
-from tillpoint.llm.storage import broadcast_if_small, saved
+from tillpoint.llm.storage import SavedTables, broadcast_if_small
 from tillpoint.llm.text_hashing import mixed, shingles
 from tillpoint.sources.tables import read_table
 
@@ -100,30 +100,44 @@ def _chunk_keys():
     return F.array(*keys)
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
+def _buckets(classes: DataFrame, tables: SavedTables) -> DataFrame:
     """key, id, and common (how often the id's keys occur), for keys that at least two classes have."""
     keys = classes.select("id", F.explode(_chunk_keys()).alias("key"))
-    shared = saved(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
-    members = saved(keys.join(shared, "key"))
-    return saved(members.join(members.groupBy("id").agg(F.sum("members").alias("common")), "id").drop("members"))
+    shared = tables.save(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
+    members = tables.save(keys.join(shared, "key"))
+    tables.drop(shared)
+    buckets = tables.save(members.join(members.groupBy("id").agg(F.sum("members").alias("common")), "id").drop("members"))
+    tables.drop(members)
+    return buckets
 
 
-def _leader_pairs(buckets: DataFrame, component: DataFrame | None) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's member and a leader that isn't in the member's component yet."""
+def _leaders(buckets: DataFrame, component: DataFrame | None) -> DataFrame:
+    """key and leaders, an array of (component, id): two of each bucket, of different components if these are known."""
     by_common = F.struct("common", "id")
-    by_hash = F.struct(F.xxhash64("id").alias("hash"), "id")
+    leader = lambda component, member: F.struct(F.col(component).alias("component"), F.col(member).alias("id"))
     if component is None:
-        leaders = buckets.groupBy("key").agg(F.max(by_common)["id"].alias("one"), F.min(by_hash)["id"].alias("two"))
-        joined = buckets.join(saved(leaders), "key")
-        pairs = joined.select(F.col("id").alias("a"), F.explode(F.array("one", "two")).alias("b"))
-        return pairs.where("a != b").distinct()
-    known = buckets.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    per_component = known.groupBy("key", "component").agg(F.max(by_common).alias("best"))
+        by_hash = F.struct(F.xxhash64("id").alias("hash"), "id")
+        two = buckets.groupBy("key").agg(F.max(by_common)["id"].alias("one"), F.min(by_hash)["id"].alias("two"))
+        return two.select("key", F.array(leader("one", "one"), leader("two", "two")).alias("leaders"))
+    per_component = _with_component(buckets, component).groupBy("key", "component").agg(F.max(by_common).alias("best"))
     ends = per_component.groupBy("key").agg(
         F.min(F.struct("component", "best.id")).alias("low"), F.max(F.struct("component", "best.id")).alias("high")
     )
-    joined = known.join(saved(ends.where("low.component != high.component")), "key")
-    pairs = joined.select(F.col("id").alias("a"), "component", F.explode(F.array("low", "high")).alias("leader"))
+    return ends.where("low.component != high.component").select("key", F.array("low", "high").alias("leaders"))
+
+
+def _with_component(buckets: DataFrame, component: DataFrame | None) -> DataFrame:
+    """``buckets`` with each id's component, which is the id itself if it has no links yet."""
+    if component is None:
+        return buckets.withColumn("component", F.col("id"))
+    known = buckets.join(component.withColumnRenamed("node", "id"), "id", "left")
+    return known.withColumn("component", F.coalesce("component", "id"))
+
+
+def _leader_pairs(buckets: DataFrame, component: DataFrame | None, leaders: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's member and a leader that isn't in the member's component yet."""
+    joined = _with_component(buckets, component).join(leaders, "key")
+    pairs = joined.select(F.col("id").alias("a"), "component", F.explode("leaders").alias("leader"))
     return pairs.where("component != leader.component").select("a", F.col("leader.id").alias("b")).distinct()
 
 
@@ -139,30 +153,34 @@ def near_copies(
     no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = saved(texts.mapInArrow(_profiles(words), "id long, n_shingles long, name binary, signature binary"))
+    tables = SavedTables(docs.sparkSession)
+    profiles = tables.save(texts.mapInArrow(_profiles(words), "id long, n_shingles long, name binary, signature binary"))
     filled = profiles.where("n_shingles > 0")
-    classes = saved(filled.groupBy("name").agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
+    classes = tables.save(filled.groupBy("name").agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
     nodes = classes.where("id is not null").select("id", "signature")
-    buckets = _buckets(nodes)
-    wanted = saved(buckets.select("id").distinct())
-    shared_texts = saved(texts.join(broadcast_if_small(wanted), "id").dropDuplicates(["id", "text"]))
+    buckets = _buckets(nodes, tables)
+    wanted = tables.save(buckets.select("id").distinct())
+    shared_texts = tables.save(texts.join(broadcast_if_small(wanted), "id").dropDuplicates(["id", "text"]))
+    tables.drop(wanted)
     side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
 
     links, component, tried = None, None, None
     while True:
-        pairs = _leader_pairs(buckets, component)
+        leaders = tables.save(_leaders(buckets, component))
+        pairs = _leader_pairs(buckets, component, leaders)
         pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        compared = saved(
+        compared = tables.save(
             pairs.join(side(nodes, "a", "signature"), "a")
             .join(side(nodes, "b", "signature"), "b")
             .select("a", "b", _distance("signature_a", "signature_b").alias("distance"))
         )
+        tables.drop(leaders)
         near = compared.where(F.col("distance") <= MAX_DISTANCE)
         if component is None:
             # The nearest leader links most members; later rounds look at the others where they are still apart.
             near = near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
-        near = saved(near)
-        confirmed = saved(
+        near = tables.save(near)
+        confirmed = tables.save(
             near.join(side(shared_texts, "a", "text"), "a")
             .join(side(shared_texts, "b", "text"), "b")
             .select("a", "b", "text_a", "text_b")
@@ -173,8 +191,10 @@ def near_copies(
             break
         links = confirmed if links is None else links.unionByName(confirmed)
         tried = known if tried is None else tried.unionByName(known)
-        component = connected_components(links)
-    of_class = saved(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
+        component = connected_components(links, tables)
+    tables.drop(buckets, shared_texts)
+    of_class = tables.save(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
+    tables.drop(classes)
     alone = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
     linked = filled.join(of_class, "name").select("id", "n_shingles", "component")
     return linked.unionByName(alone).select(
