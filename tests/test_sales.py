@@ -19,7 +19,7 @@ SQL_CHECKED = [
     "spend_by_age_gender", "addon_by_age_gender", "addon_spend_stats",
     "addon_spend_histogram", "customer_payment_map", "customer_profile",
     "preferred_payment_by_count", "preferred_payment_by_turnover", "explode_addons",
-    "addon_frequency", "payment_method_share_by_month",
+    "addon_frequency", "payment_method_share_by_month", "customer_cohort_retention",
 ]
 
 

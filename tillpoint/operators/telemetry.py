@@ -21,6 +21,13 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.distinct()
 
 
+def _readings(samples: DataFrame) -> DataFrame:
+    """Distinct samples without their process lists, which are then neither read nor shuffled."""
+    return distinct_samples(
+        samples.select("sample_id", "host", "ts", "cpu_idle", "mem_total_kb", "mem_available_kb", "disk_pct")
+    )
+
+
 def classify(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
     """Add ``cpu_pct``, ``mem_pct`` (INT, null when invalid) and ``state``."""
     total, avail = F.col("mem_total_kb"), F.col("mem_available_kb")
@@ -39,10 +46,7 @@ def classify(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame
 
 def utilization_alerts(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
     """Per distinct sample: usage figures and ``ok``/``alert``/``invalid``."""
-    readings = samples.select(
-        "sample_id", "host", "ts", "cpu_idle", "mem_total_kb", "mem_available_kb", "disk_pct"
-    )
-    return classify(distinct_samples(readings), threshold).select(
+    return classify(_readings(samples), threshold).select(
         "sample_id", "host", "ts", "cpu_pct", "mem_pct", "disk_pct", "state"
     )
 
@@ -80,7 +84,7 @@ def top_processes_on_alert(samples: DataFrame, n: int = TOP_PROCESSES, threshold
 
 def host_alert_rate(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
     """Samples, alerts, invalid readings and the alert share of valid samples per host."""
-    c = classify(distinct_samples(samples), threshold)
+    c = classify(_readings(samples), threshold)
     agg = c.groupBy("host").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count(F.when(F.col("state") == "alert", 1)).alias("alerts"),
@@ -92,7 +96,7 @@ def host_alert_rate(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> Da
 
 def host_daily_memory_peak(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
     """Per host and calendar day of ``ts``: distinct samples, valid ones, peak memory use and alerts."""
-    c = classify(distinct_samples(samples), threshold)
+    c = classify(_readings(samples), threshold)
     return c.groupBy("host", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count("mem_pct").alias("valid"),

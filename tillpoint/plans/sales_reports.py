@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.operators import retention
 from tillpoint.operators import sales as S
 from tillpoint.session import new_output_dir
 from tillpoint.sources.tables import read_table
@@ -26,6 +27,11 @@ def monthly_sales_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.monthly_sales_by_payment(_sales(spark, base_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months."""
+    return retention.customer_cohort_retention(read_table(spark, base_dir, "shop_orders"))
+
+
 def monthly_revenue_by_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.monthly_revenue_by_shipping(_sales(spark, base_dir))
 
