@@ -41,7 +41,7 @@ NO_MERGE = ID
 LONGEST_FOLD = 48
 assert LONGEST_FOLD + 1 < 1 << PLACE_BITS
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 DOCS_AT_ONCE = 2_000
 
 
