@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.near_copies import near_copies
 
@@ -61,3 +63,12 @@ def test_repeated_and_missing_ids_and_empty_table(documents):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_copies(documents(rows)).collect()), key=str)
     assert got == sorted([(5, 5, True), (5, 5, True), (None, 5, False), (None, None, True), (7, 7, True)], key=str)
     assert near_copies(documents([])).count() == 0
+
+
+def test_members_that_only_meet_in_one_crowded_bucket(documents, monkeypatch):
+    monkeypatch.setattr("tillpoint.llm.near_copies._chunk_keys", lambda: F.array(F.lit(1).cast("long")))
+    text = lambda i: " ".join(f"w{i}_{n}" for n in range(100))
+    rows = [(i, text(i % 10) + (" end" if i >= 10 else ""), "s") for i in range(20)]
+    rows += [(i, text(i), "s") for i in (-1, 99)]
+    got = near_copies(documents(rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 10 if 0 <= i < 20 else i for i, _, _ in rows}

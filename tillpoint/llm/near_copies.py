@@ -8,7 +8,8 @@ values meet in a bucket for every pair under the threshold.
 Buckets aren't expanded into pairs. Each member is compared with its bucket's leaders: the member whose keys are the
 most common, as the original of many copies is, and the one with the least hash. Links that the full sets confirm
 form components. Members of one bucket that are still apart are compared again, with leaders of the other components,
-until that confirms nothing new.
+until that confirms nothing new. That finds most links at little cost. In buckets where members may still be apart
+without having been compared, every member then leads in turn, so that no pair under the threshold is left out.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIZE = 96
 CHUNK = 4
 MAX_DISTANCE = 42
 ROWS_AT_ONCE = 128
+#: The last leaders take turns: these are the ends of each turn's share, in 64ths. Links of early turns save later pairs.
+TURNS = (1, 8, 64)
 assert MAX_DISTANCE < 2 * SIZE // CHUNK
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -141,6 +144,40 @@ def _leader_pairs(buckets: DataFrame, component: DataFrame | None, leaders: Data
     return pairs.where("component != leader.component").select("a", F.col("leader.id").alias("b")).distinct()
 
 
+def _open_buckets(buckets: DataFrame, component: DataFrame, tables: SavedTables) -> DataFrame:
+    """key, id, leads and turn, for buckets with members that are apart and weren't compared by way of ``_leaders``.
+
+    All members but those of the bucket's largest component lead, each in one turn, so every pair of different
+    components has a leader.
+    """
+    sizes = tables.save(_with_component(buckets, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")))
+    by_component = F.struct("component", "size")
+    ends = sizes.groupBy("key").agg(
+        F.count(F.lit(1)).alias("components"),
+        F.min(by_component)["size"].alias("low"),
+        F.max(by_component)["size"].alias("high"),
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+    )
+    # The leaders of the lowest and highest component have been compared with all others.
+    without_leaders = F.col("components") - (F.col("low") == 1).cast("int") - (F.col("high") == 1).cast("int")
+    still_open = tables.save(ends.where((F.col("components") > 1) & (without_leaders > 1)).select("key", "largest"))
+    tables.drop(sizes)
+    members = _with_component(buckets.join(still_open, "key"), component)
+    turn = F.pmod(F.xxhash64("id"), F.lit(TURNS[-1]))
+    members = tables.save(members.select("key", "id", (F.col("component") != F.col("largest")).alias("leads"), turn.alias("turn")))
+    tables.drop(still_open)
+    return members
+
+
+def _turn_pairs(members: DataFrame, component: DataFrame, start: int, end: int) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's member and a leader of this turn that are in different components."""
+    now = _with_component(members, component)
+    in_turn = F.col("leads") & F.col("turn").between(start, end - 1)
+    leaders = now.where(in_turn).select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+    pairs = now.select("key", F.col("id").alias("a"), "component", in_turn.alias("both")).join(leaders, "key")
+    return pairs.where("component != other and (a < b or not both)").select("a", "b").distinct()
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -164,34 +201,43 @@ def near_copies(
     tables.drop(wanted)
     side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
 
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side(nodes, "a", "signature"), "a").join(side(nodes, "b", "signature"), "b")
+        return both.select("a", "b", _distance("signature_a", "signature_b").alias("distance"))
+
+    def confirmed(near: DataFrame) -> DataFrame:
+        both = near.join(side(shared_texts, "a", "text"), "a").join(side(shared_texts, "b", "text"), "b")
+        return tables.save(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar_pairs(words, percent), "a long, b long"))
+
     links, component, tried = None, None, None
     while True:
         leaders = tables.save(_leaders(buckets, component))
         pairs = _leader_pairs(buckets, component, leaders)
         pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        compared = tables.save(
-            pairs.join(side(nodes, "a", "signature"), "a")
-            .join(side(nodes, "b", "signature"), "b")
-            .select("a", "b", _distance("signature_a", "signature_b").alias("distance"))
-        )
+        distances = tables.save(compared(pairs))
         tables.drop(leaders)
-        near = compared.where(F.col("distance") <= MAX_DISTANCE)
+        near = distances.where(F.col("distance") <= MAX_DISTANCE)
         if component is None:
             # The nearest leader links most members; later rounds look at the others where they are still apart.
             near = near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
         near = tables.save(near)
-        confirmed = tables.save(
-            near.join(side(shared_texts, "a", "text"), "a")
-            .join(side(shared_texts, "b", "text"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_similar_pairs(words, percent), "a long, b long")
-        )
-        known = compared.where(F.col("distance") > MAX_DISTANCE).unionByName(near).select("a", "b")
-        if component is not None and confirmed.isEmpty():
+        found = confirmed(near)
+        known = distances.where(F.col("distance") > MAX_DISTANCE).unionByName(near).select("a", "b")
+        if component is not None and found.isEmpty():
             break
-        links = confirmed if links is None else links.unionByName(confirmed)
+        links = found if links is None else links.unionByName(found)
         tried = known if tried is None else tried.unionByName(known)
         component = connected_components(links, tables)
+    members = _open_buckets(buckets, component, tables)
+    if not members.isEmpty():
+        for start, end in zip((0, *TURNS), TURNS):
+            near = tables.save(compared(_turn_pairs(members, component, start, end)).where(F.col("distance") <= MAX_DISTANCE))
+            found = confirmed(near)
+            tables.drop(near)
+            if not found.isEmpty():
+                links = links.unionByName(found)
+                component = connected_components(links, tables)
+    tables.drop(members)
     tables.drop(buckets, shared_texts)
     of_class = tables.save(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
     tables.drop(classes)
