@@ -37,3 +37,18 @@ def test_long_chain_and_odd_rows(spark):
     odd = [(None, 1, None, None), (3, None, "user", "> a"), (3, 1, "user", ""), (3, 1, "user", ""), (3, 2, "x", "a > b " * 4000)]
     assert len(linked(spark, odd)) == len(odd)
     assert linked(spark, []) == []
+
+
+def test_passages_find_the_latest_message_that_wrote_them(spark):
+    rows = [
+        (1, 0, "user", "Shall we go?"),
+        (1, 1, "user", "Yes\nBring the map"),
+        (1, 2, "user", "Is it far?"),
+        (1, 7, "user", "> Is it far?\nYes"),
+        (1, 8, "user", "> Yes\nHow far?"),
+        (1, 9, "user", "> Yes\n>\n> Bring the map\nWhich one?"),
+        (1, 10, "user", "> Yes\n> Bring the map\n> and a line that was changed\nI will."),
+        (1, 11, "user", "Yes"),
+    ]
+    links = {turn: reply_to for _, turn, reply_to, _, _ in linked(spark, rows)}
+    assert links == {0: None, 1: None, 2: None, 7: 2, 8: 7, 9: 1, 10: 1, 11: None}

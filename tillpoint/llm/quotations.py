@@ -1,16 +1,23 @@
 """Chat and mail threads without their quotations.
 
-Lines that begin with quotation marks (>) repeat earlier messages. Each quoted line is normalised, hashed and joined to
-the first message of the conversation that wrote it; the least nested quotation names the message that is answered.
+Lines that begin with quotation marks (>) repeat earlier messages. Each passage of quoted lines is normalised, hashed and
+linked to the latest earlier message of the conversation that wrote it. If a passage was changed, its parts of 1, 2, 4, ...
+lines still find their originals. The longest passage of the least nested quotation names the message that is answered.
 Messages are then put in reply order, with the quotations removed, and rendered with their roles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.storage import saved
+from tillpoint.llm.text_hashing import SubstringHasher
 from tillpoint.sources.tables import read_table
 
 _MARKS = r"^(?:[ \t]*>)+"
@@ -46,26 +53,63 @@ def without_quotations(lines: Column) -> Column:
     return F.trim(F.array_join(F.transform(own, lambda x: x["at"]["line"]), "\n"), F.lit(" \t\n"))
 
 
+def _passages(names: list[int], sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """size and hash of all distinct runs of so many lines, given the lines' hashes."""
+    hasher = SubstringHasher(np.array(names, np.int64).view(np.uint8))
+    for size in sizes:
+        at = 8 * np.arange(len(names) - size + 1)
+        for name in np.unique(hasher(at, at + 8 * size).view(np.int64)).tolist():
+            yield size, name
+
+
+def _quoted_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every run of quoted lines of one level, and its parts whose number of lines is a power of two."""
+    for batch in batches:
+        out = []
+        for conv_id, turn, lines in zip(batch["conv_id"], batch["turn"], batch["lines"]):
+            for level, run in groupby(lines, key=lambda x: x["level"]):
+                if level:
+                    names = [x["name"] for x in run]
+                    sizes = {len(names), *(1 << i for i in range(len(names).bit_length()))}
+                    out += [(conv_id, turn, level, *found) for found in _passages(names, sorted(sizes))]
+        yield pd.DataFrame(out, columns=["conv_id", "turn", "level", "size", "name"])
+
+
+def _own_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The author's own passages of as many lines as the conversation's quotations have."""
+    for batch in batches:
+        out = []
+        for conv_id, turn, lines, sizes in zip(batch["conv_id"], batch["turn"], batch["lines"], batch["sizes"]):
+            names = [x["name"] for x in lines if not x["level"]]
+            out += [(conv_id, turn, *found) for found in _passages(names, [n for n in sizes if n <= len(names)])]
+        yield pd.DataFrame(out, columns=["conv_id", "turn", "size", "name"])
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """conv_id, turn and reply_to for messages that quote an earlier turn; ``messages`` has conv_id, turn and lines.
 
-    Only the first message that wrote a line counts as its original, so a common line has one row in a conversation.
+    Passages and their quotations are read in the order of turns, so a common passage makes no pairs.
     """
-    lines = messages.select("conv_id", "turn", F.explode("lines").alias("at")).select(
-        "conv_id", "turn", "at.level", _name(F.col("at.line")).alias("name")
-    )
-    quoted = saved(lines.where("level > 0 and name is not null").distinct())
-    originals = saved(
-        lines.where("level = 0")
-        .join(quoted.select("conv_id", "name").distinct(), ["conv_id", "name"], "left_semi")
-        .groupBy("conv_id", "name")
-        .agg(F.min("turn").alias("original"))
+    placed = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", "lines")
+    quoting = placed.where(F.exists("lines", lambda x: x["level"] > 0))
+    named = lambda df: df.withColumn(
+        "lines",
+        F.filter(
+            F.transform("lines", lambda x: F.struct(x["level"].alias("level"), _name(x["line"]).alias("name"))),
+            lambda x: x["name"].isNotNull(),
+        ),
     )
+    quoted = saved(named(quoting).mapInPandas(_quoted_passages, "conv_id long, turn long, level int, size int, name long"))
+    sizes = quoted.groupBy("conv_id").agg(F.collect_set("size").alias("sizes"))
+    own = named(placed.join(sizes, "conv_id")).mapInPandas(_own_passages, "conv_id long, turn long, size int, name long")
+    originals = own.join(quoted.select("conv_id", "name").distinct(), ["conv_id", "name"], "left_semi")
+    earlier = Window.partitionBy("conv_id", "name").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        quoted.join(originals, ["conv_id", "name"])
-        .where("original < turn")
+        quoted.unionByName(originals.withColumn("level", F.lit(0)))
+        .withColumn("original", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        .where("level > 0 and original is not null")
         .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct(-F.col("level"), "original"))["original"].alias("reply_to"))
+        .agg(F.max(F.struct(-F.col("level"), "size", "original"))["original"].alias("reply_to"))
     )
 
 
