@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from tillpoint.llm import repeated_passages
 from tillpoint.llm.repeated_passages import LENGTH, remove_repeats
 
 
@@ -44,3 +45,20 @@ def test_repeated_rows_and_empty_table(documents):
     got = remove_repeats(documents([(1, text, "s"), (1, text, "s"), (None, "x", "s")])).collect()
     assert sorted(r.n_removed for r in got) == [0, 900, 900]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_common_passage_between_different_texts_is_not_left_to_one_task(documents, monkeypatch):
+    in_one_task = repeated_passages._repeated_windows
+
+    def few_pieces(pieces):
+        assert pieces.groupby("shared").size().max() <= 20
+        return in_one_task(pieces)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", few_pieces)
+    monkeypatch.setattr(repeated_passages, "CROWD", 20, raising=False)
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    passage = noise(700)
+    texts = [noise(200) + passage[rng.choice([0, 3, 90]) :] + noise(200) for _ in range(60)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(documents([(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert got == dict(enumerate(expected(texts)))

@@ -7,9 +7,11 @@ anchors at the same place. Neighbouring windows with one anchor form a stretch,
 2. Of the other stretches whose anchor occurs again, one of each kind is cut into pieces of PIECE windows. The bytes
    that all windows of a piece share become one symbol, so a piece is that symbol with PIECE - 1 bytes on either side.
    A suffix array over such pieces finds the windows that some but not all of their stretches share.
+3. If more than CROWD different stretches have one anchor, as around a passage that very many texts hold, their windows
+   are counted one by one instead. Equal windows have equal anchors, so they are always handled in the same way.
 
-Pieces with the same shared bytes meet in one task, in which only different pieces count; the number of tasks follows
-the number of pieces.
+Pieces with the same shared bytes meet in one task, so CROWD bounds them; the number of tasks follows the number of
+pieces. Counts of windows are combined before they are sent, so no task depends on how common a passage is.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.storage import saved
@@ -31,6 +33,7 @@ LENGTH = 400
 GRAM = 32
 PIECE = 16
 PIECES_AT_ONCE = 20_000
+CROWD = 1_000
 _PLACE = np.uint64((1 << 24) - 1)
 _PART = 1 << 23  # windows handled at once, to bound memory and so that places fit their bits
 
@@ -97,6 +100,28 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["row", "first", "left", "right", "shared", "alone"])
 
 
+def _each_window(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for every window of the stretches listed in ``wanted``."""
+    for batch in batches:
+        for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
+            raw = _bytes(text).tobytes()
+            for x in wanted:
+                at = range(x["first"], x["last"] + 1)
+                digests = [_digest(raw[i : i + LENGTH]) for i in at]
+                yield pd.DataFrame({"row": row, "at": at, "anchor": x["anchor"], "digest": digests, "alone": x["alone"]})
+
+
+def _repeated_in_crowds(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """row, first and last of the runs of windows in ``crowded`` stretches that occur more than once."""
+    wanted = crowded.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "alone")).alias("wanted"))
+    listed = texts.select("row", "text").join(saved(wanted), "row")
+    windows = saved(listed.mapInPandas(_each_window, "row long, at long, anchor long, digest long, alone boolean"))
+    repeated = saved(windows.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    found = windows.where("alone").join(repeated, ["anchor", "digest"])
+    run = F.col("at") - F.row_number().over(Window.partitionBy("row").orderBy("at"))
+    return found.withColumn("run", run).groupBy("row", "run").agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+
+
 def _repeated_windows(pieces: pd.DataFrame) -> pd.DataFrame:
     """row, first and last of the windows that occur in more than one of the pieces."""
     pieces = pieces[pieces.duplicated("shared", keep=False)]
@@ -155,7 +180,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kinds = saved(kinds)
     whole = spans.join(saved(kinds.where("n > 1").select("anchor", "digest")), ["anchor", "digest"]).select("row", "first", "last")
     mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
-    unsure = saved(kinds.join(mixed, "anchor").select("one.*", (F.col("n") == 1).alias("alone")))
+    unsure = kinds.join(mixed, "anchor").select("one.*", "anchor", (F.col("n") == 1).alias("alone"), (F.col("kinds") > CROWD).alias("crowded"))
+    unsure = saved(unsure)
+    crowded, unsure = unsure.where("crowded"), unsure.where("not crowded")
     windows = unsure.agg(F.sum(F.col("last") - F.col("first") + 2 * PIECE)).first()[0] or 0
     tasks = windows // PIECE // PIECES_AT_ONCE + 1
     wanted = saved(unsure.groupBy("row").agg(F.collect_list(F.struct("first", "alone")).alias("wanted")))
@@ -166,6 +193,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy(F.pmod(F.xxhash64("shared"), F.lit(tasks)).alias("task"))
         .applyInPandas(_repeated_windows, "row long, first long, last long")
     )
+    if not crowded.isEmpty():
+        part = part.unionByName(_repeated_in_crowds(texts, crowded))
     found = saved(whole.unionByName(part).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     return (
         texts.join(found, "row", "left")
