@@ -72,3 +72,18 @@ def test_members_that_only_meet_in_one_crowded_bucket(documents, monkeypatch):
     rows += [(i, text(i), "s") for i in (-1, 99)]
     got = near_copies(documents(rows)).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i % 10 if 0 <= i < 20 else i for i, _, _ in rows}
+
+
+def test_document_that_joins_two_leaders(spark, documents, monkeypatch):
+    monkeypatch.setattr("tillpoint.llm.near_copies._chunk_keys", lambda: F.array(F.lit(1).cast("long")))
+    ids = spark.createDataFrame([(i,) for i in [*range(-5, 10), *range(90, 96)]], "id long").orderBy(F.xxhash64("id"))
+    ids = [r.id for r in ids.collect()]
+    first = next(i for i in ids if 0 <= i < 10)  # leads by its hash, as the largest id does by being as common as all
+    ids = ids[ids.index(first) :]
+    joint = next(i for i in ids[1:] if 0 <= i < 10)
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = {i: run(f"w{i}_", 100) for i in ids}
+    texts[first], texts[max(ids)] = run("a", 30) + " " + texts[joint], texts[joint] + " " + run("b", 10)
+    got = {r.doc_id: r.component_id for r in near_copies(documents([(i, t, "s") for i, t in texts.items()])).collect()}
+    group = {joint, first, max(ids)}
+    assert got == {i: min(group) if i in group else i for i in texts}
