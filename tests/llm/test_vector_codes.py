@@ -8,7 +8,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tillpoint.llm import vector_codes
 from tillpoint.llm.vector_codes import encode_vectors
 
 
@@ -38,8 +37,7 @@ def plain(rows, parts, n_entries, rounds):
 
 
 @pytest.mark.parametrize("number, spread, grid", [("float", 0.3, 0), ("double", 0.01, 0), ("float", 2.0, 0.5), ("double", 2e4, 0)])
-def test_equals_plain_k_means(spark, monkeypatch, number, spread, grid):
-    monkeypatch.setattr(vector_codes, "BLOCK", 500)
+def test_equals_plain_k_means(spark, number, spread, grid):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8)) * spread
     x = centres[rng.integers(12, size=400)] + rng.normal(size=(400, 8)) * spread / 5
@@ -47,7 +45,7 @@ def test_equals_plain_k_means(spark, monkeypatch, number, spread, grid):
     x = x.astype("f4" if number == "float" else "f8")
     rows = [(3 * i + 1, v.tolist(), random.Random(i).choice([None, "a", "b"])) for i, v in enumerate(x)]
     odd = [(0, None, "a"), (2, [1.0] * 7 + [None], "a"), (5, [math.nan] * 8, "b"), (6, [math.inf] + [0.0] * 7, "b"), (8, [], None), (9, [1.0] * 7, "a"), (900, [1.0] * 16, "a")]
-    table = spark.createDataFrame([(*r, "x") for r in rows + odd], f"key long, v array<{number}>, kind string, code string").repartition(3)
+    table = spark.createDataFrame([(*r, "x") for r in rows + odd], f"key long, v array<{number}>, kind string, code string").repartition(7)
     got = encode_vectors(table, "key", "v", "kind", parts=4, n_entries=10, rounds=4).collect()
     assert len(got) == len(rows) and {tuple(r) for r in got} == plain(rows, 4, 10, 4)
 
