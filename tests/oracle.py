@@ -14,7 +14,7 @@ import pandas as pd
 TABLES = [
     "purchase_log", "visit_log", "shop_orders", "accounts", "account_applications",
     "account_commands", "transaction_feed", "date_feed", "date_periods", "vehicles",
-    "text_notes", "host_samples",
+    "text_notes", "host_samples", "site_visits", "site_purchases", "plate_registrations",
 ]
 
 

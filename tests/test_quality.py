@@ -17,7 +17,7 @@ from tillpoint.sources.tables import read_table
 
 @pytest.mark.parametrize("name", [
     "expand_date_ranges", "period_day_coverage", "host_memory_monitor", "host_alert_rate",
-    "top_processes_on_alert", "host_daily_memory_peak",
+    "top_processes_on_alert", "host_daily_memory_peak", "host_memory_incidents", "merged_periods",
 ])
 def test_matches_reference_sql(spark, sf_small, name):
     got = getattr(J, name)(spark, sf_small)
@@ -168,3 +168,51 @@ def test_memory_threshold_is_strict(spark):
     assert got == {1: (80, "ok", 90.0), 2: (81, "alert", None), 3: (None, "invalid", 90.0)}
     rate = TM.host_alert_rate(df).collect()[0]
     assert (rate.samples, rate.alerts, rate.invalid, rate.alert_share) == (3, 1, 1, 0.5)
+
+
+def test_invalid_samples_do_not_end_an_incident(spark):
+    at = lambda minute: dt.datetime(2024, 6, 1, 23, 50) + dt.timedelta(minutes=minute)
+    sample = lambda i, minute, free: (i, "h", at(minute), at(0), 50.0, 100 if free is not None else None, free, 10, [])
+    rows = [sample(1, 0, 5), sample(2, 5, None), sample(3, 15, 10), sample(3, 15, 10), sample(4, 16, 20), sample(5, 17, 19), sample(6, 17, 50)]
+    schema = ("sample_id long, host string, ts timestamp_ntz, arrived_at timestamp_ntz, cpu_idle double, mem_total_kb long, "
+              "mem_available_kb long, disk_pct int, processes array<string>")
+    got = TM.host_memory_incidents(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, got)) == [(1, "h", at(0), at(15), 2, 95), (5, "h", at(17), at(17), 1, 81)]
+
+
+def test_merging_merged_periods_changes_nothing(spark, sf_small):
+    merged = J.merged_periods(spark, sf_small)
+    again = Q.merged_periods(merged.selectExpr("1 AS period_id", "string(start_day) AS start_date", "string(end_day) AS end_date"))
+    days = lambda df: sorted((r.start_day, r.end_day, r.days) for r in df.collect())
+    assert days(again) == days(merged) and {r.periods for r in again.collect()} == {1}
+    assert merged.agg({"days": "sum"}).first()[0] == J.period_day_coverage(spark, sf_small).count()
+
+
+def _plate(text):
+    """The six-character number and the region of a valid plate, in plain Python."""
+    text = "".join((text or "").split()).upper()
+    m = re.fullmatch(r"([АВЕКМНОРСТУХ]\d{3}[АВЕКМНОРСТУХ]{2})(\d{2,3})", text)
+    digits = "".join(str(unicodedata.digit(c)) for c in m[2]) if m else ""
+    if not m or int(digits) == 0 or (len(digits) == 3 and int(digits) < 101):
+        return None
+    return m[1], int(digits), text
+
+
+def test_plate_region_changes_against_plain_python(spark, sf_small):
+    last, expected = {}, []
+    rows = [r for r in read_table(spark, sf_small, "plate_registrations").collect() if r.car_id is not None and r.registered_on and _plate(r.plate)]
+    for r in sorted(rows, key=lambda r: (r.registered_on, r.registration_id)):
+        number, region, _ = _plate(r.plate)
+        if last.get((r.car_id, number), region) != region:
+            expected.append((r.registration_id, r.car_id, number, r.registered_on, last[r.car_id, number], region))
+        last[r.car_id, number] = region
+    assert expected and sorted(map(tuple, J.plate_region_changes(spark, sf_small).collect())) == sorted(expected)
+
+
+def test_repaired_plates_against_plain_python(spark, sf_small):
+    repair = str.maketrans("ABEKMHOPCTYX", "АВЕКМНОРСТУХ")
+    rows = read_table(spark, sf_small, "vehicles").select("vehicle_id", "plate").collect()
+    fixed = {r.vehicle_id: _plate(r.plate) or _plate("".join((r.plate or "").split()).upper().translate(repair)) for r in rows}
+    same = [p[2] for p in fixed.values() if p]
+    expected = [(r.vehicle_id, r.plate, p[2], p[0], p[1], same.count(p[2]) - 1) for r in rows if (p := fixed[r.vehicle_id]) and not _plate(r.plate)]
+    assert expected and sorted(map(tuple, J.repaired_plates(spark, sf_small).collect())) == sorted(expected)

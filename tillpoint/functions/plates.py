@@ -12,6 +12,9 @@ from tillpoint.functions.text import remove_whitespace
 # Letters allowed on a plate: the Cyrillic letters that have Latin look-alikes.
 PLATE_LETTERS = "АВЕКМНОРСТУХ"
 
+# The Latin letters that look like them, in the same order.
+LATIN_LOOKALIKES = "ABEKMHOPCTYX"
+
 # Letter, three digits, two letters, region of two or three digits; digits
 # are any Unicode decimal digits.
 PLATE_PATTERN = rf"(?U)^[{PLATE_LETTERS}]\d{{3}}[{PLATE_LETTERS}]{{2}}(\d{{2,3}})\z"
@@ -42,6 +45,11 @@ def normalize_plate(col: str | Column) -> Column:
     return F.upper(remove_whitespace(c))
 
 
+def latin_to_plate_letters(col: Column) -> Column:
+    """Replace Latin letters that look like a plate's letters by these."""
+    return F.translate(col, LATIN_LOOKALIKES, PLATE_LETTERS)
+
+
 def plate_parts(col: str | Column) -> Column:
     """Struct ``(normalized, is_valid, plate_number, region)`` for a plate text."""
     norm = normalize_plate(col)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.dates import parse_iso_date, parse_publisher_date
-from tillpoint.functions.plates import plate_parts
+from tillpoint.functions.plates import latin_to_plate_letters, plate_parts
 from tillpoint.functions.text import collapse_repeated_words as _collapse
+from tillpoint.plans.carrying import running_max
+from tillpoint.session import stored
 
 
 def normalize_publisher_dates(feed: DataFrame, source: str = "source", text: str = "date_text") -> DataFrame:
@@ -67,6 +69,29 @@ def period_day_coverage(periods: DataFrame) -> DataFrame:
     )
 
 
+def merged_periods(periods: DataFrame) -> DataFrame:
+    """The fewest periods that cover the same days: ``start_day``, ``end_day``, ``days`` and the ``periods`` within.
+
+    Periods that share a day or follow each other without a gap are merged. Only days on which a period starts or has
+    just ended are ordered in one task; their number is bounded by the calendar, not by the data.
+    """
+    v = valid_periods(periods)
+    changes = (
+        v.select(F.col("s").alias("day"), F.lit(1).alias("change"))
+        .unionByName(v.select(F.date_add("e", 1).alias("day"), F.lit(-1).alias("change")))
+        .groupBy("day")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starting"))
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    covered = changes.withColumn("after", F.sum("change").over(so_far))
+    opens = (F.col("after") > 0) & (F.col("after") == F.col("change"))
+    runs = covered.withColumn("run", F.count_if(opens).over(so_far)).groupBy("run").agg(
+        F.min("day").alias("start_day"), F.date_sub(F.max("day"), 1).alias("end_day"), F.sum("starting").alias("periods")
+    )
+    days = (F.date_diff("end_day", "start_day") + 1).cast("bigint")
+    return runs.select("start_day", "end_day", days.alias("days"), "periods")
+
+
 def validate_plates(vehicles: DataFrame, col: str = "plate") -> DataFrame:
     """Add validity, the six-character number and the numeric region of each plate."""
     p = plate_parts(col)
@@ -99,6 +124,42 @@ def shared_plates(vehicles: DataFrame) -> DataFrame:
     )
 
 
+def plate_region_changes(registrations: DataFrame) -> DataFrame:
+    """Registrations of a car under the same plate number as before, but in another region.
+
+    Per car and number, registrations follow each other by date, then id. Rows without a car, a date or a valid plate
+    take no part.
+    """
+    known = registrations.where("car_id is not null and registered_on is not null").withColumn("p", plate_parts("plate"))
+    valid = known.where("p.is_valid").select("registration_id", "car_id", "p.plate_number", "registered_on", "p.region")
+    valid = stored(valid, "valid_registrations")
+    this = F.struct("registered_on", "registration_id", "region")
+    order = ["registered_on", "registration_id"]
+    compared = running_max(valid, ["car_id", "plate_number"], F.year("registered_on"), order, this, "before", with_current=False)
+    return compared.where(F.col("region") != F.col("before.region")).select(
+        "registration_id", "car_id", "plate_number", F.col("registered_on").alias("changed_on"),
+        F.col("before.region").alias("old_region"), F.col("region").alias("new_region"),
+    )
+
+
+def repaired_plates(vehicles: DataFrame) -> DataFrame:
+    """Invalid plates that are valid once their Latin look-alike letters are replaced by the plate's own.
+
+    ``same_plate`` is the number of other vehicles whose plate, as typed or repaired, is the same text.
+    """
+    typed = vehicles.select("vehicle_id", "plate", plate_parts("plate").alias("typed"))
+    repaired = typed.withColumn("fixed", plate_parts(latin_to_plate_letters(F.col("typed.normalized"))))
+    valid = repaired.where("typed.is_valid or fixed.is_valid").select(
+        "vehicle_id", "plate", (~F.col("typed.is_valid")).alias("was_repaired"),
+        F.when(F.col("typed.is_valid"), F.col("typed")).otherwise(F.col("fixed")).alias("p"),
+    )
+    valid = stored(valid, "plates")
+    sharing = valid.groupBy(F.col("p.normalized").alias("text")).agg(F.count_distinct("vehicle_id").alias("vehicles"))
+    return valid.where("was_repaired").join(sharing, F.col("p.normalized") == F.col("text")).select(
+        "vehicle_id", "plate", F.col("text").alias("repaired_plate"), "p.plate_number", "p.region", (F.col("vehicles") - 1).alias("same_plate")
+    )
+
+
 def collapse_repeated_words(notes: DataFrame, col: str = "text") -> DataFrame:
     """Add ``clean_text``: each run of a repeated word (ignoring case) reduced to its first spelling."""
     return notes.withColumn("clean_text", _collapse(col))

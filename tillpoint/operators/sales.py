@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.text import ustrip
-from tillpoint.plans.ranking import exact_quantiles
+from tillpoint.plans.ranking import exact_quantiles, quantile_edges, quantile_group
+from tillpoint.session import stored
 
 ORDER_COLUMNS = [
     "customer_id", "age", "gender", "loyalty_member", "product_type", "sku", "rating",
@@ -166,6 +167,29 @@ def top_customers(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def revenue_by_customer_quantile(sales: DataFrame, q: int = 10, name: str = "decile") -> DataFrame:
+    """Customers in ``q`` groups by exact quantiles of their revenue, and what each group brings.
+
+    Per group: the edges ``lo`` (exclusive, but for the first) and ``hi``, ``customers``, ``revenue`` and its share of all
+    revenue (null if there is none). Groups without customers are listed; equal edges fail; no orders give no rows.
+    """
+    spending = stored(customer_total_spend(sales), "customer_revenue")
+    edges = quantile_edges(spending, "revenue", q)
+    if len(set(edges)) < len(edges):
+        raise ValueError(f"revenue quantiles are not distinct: {edges}")
+    spark = sales.sparkSession
+    groups = spark.createDataFrame([(k, edges[k - 1], edges[k]) for k in range(1, len(edges))], f"{name} int, lo double, hi double")
+    if not edges:
+        return groups.selectExpr("*", "0L as customers", "0D as revenue", "0D as revenue_share")
+    sums = spending.groupBy(quantile_group("revenue", edges).alias(name)).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    total = spending.agg(F.sum("revenue")).first()[0]
+    revenue = F.coalesce("revenue", F.lit(0.0))
+    return groups.join(sums, name, "left").select(
+        name, "lo", "hi", F.coalesce("customers", F.lit(0)).alias("customers"), revenue.alias("revenue"),
+        (revenue / F.lit(total) if total else F.lit(None).cast("double")).alias("revenue_share"),
+    )
+
+
 # ---------------------------------------------------------------- age quartiles
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.plans.carrying import running_max
+from tillpoint.session import stored
+
 MEMORY_THRESHOLD = 80
 TOP_PROCESSES = 9
 
@@ -103,3 +106,26 @@ def host_daily_memory_peak(samples: DataFrame, threshold: int = MEMORY_THRESHOLD
         F.max("mem_pct").alias("peak_mem_pct"),
         F.count(F.when(F.col("state") == "alert", 1)).alias("alerts"),
     )
+
+
+def host_memory_incidents(samples: DataFrame, threshold: int = MEMORY_THRESHOLD) -> DataFrame:
+    """Successive memory alerts of a host as one incident: its first sample, start, last alert, alerts and peak.
+
+    Samples are taken in order of ``ts``, then ``sample_id``. Only an ``ok`` sample ends an incident; invalid ones neither
+    end it nor count. All alerts since the same ``ok`` sample belong together.
+    """
+    states = classify(_readings(samples), threshold).where(F.col("state") != "invalid")
+    states = stored(states.select("sample_id", "host", "ts", "mem_pct", "state"), "host_states")
+    ok = F.when(F.col("state") == "ok", F.struct("ts", "sample_id"))
+    since = running_max(states, ["host"], F.to_date("ts"), ["ts", "sample_id"], ok, "last_ok")
+    return (
+        since.where(F.col("state") == "alert")
+        .groupBy("host", "last_ok")
+        .agg(
+            F.min(F.struct("ts", "sample_id")).alias("first"),
+            F.max("ts").alias("last_alert_at"),
+            F.count(F.lit(1)).alias("alerts"),
+            F.max("mem_pct").alias("peak_mem_pct"),
+        )
+        .select(F.col("first.sample_id").alias("first_sample_id"), "host", F.col("first.ts").alias("started_at"), "last_alert_at", "alerts", "peak_mem_pct")
+    )

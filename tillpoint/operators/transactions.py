@@ -26,7 +26,16 @@ REASONS = [
     "negative_amount", "bad_date", "missing_balance", "bad_balance",
 ]
 
-HISTORY_COLUMNS = ["account_number", "seq", "row_id", "ts", "type", "amount", "balance", "status"]
+#: What names a row of a feed table, and a record of transaction files. The last column orders rows of equal time.
+ROW_KEY = ("row_id",)
+FILE_KEY = ("src_file", "position")
+
+
+def history_columns(key: tuple[str, ...] = ROW_KEY) -> list[str]:
+    return ["account_number", "seq", *key, "ts", "type", "amount", "balance", "status"]
+
+
+HISTORY_COLUMNS = history_columns()
 
 
 def _blank(c: Column) -> Column:
@@ -179,9 +188,9 @@ def distinct_accounts(feed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ history loading
 
 
-def file_load_order(feed: DataFrame) -> DataFrame:
-    """``src_file`` -> ``file_order`` (its smallest ``row_id``); files load in this order."""
-    return feed.groupBy("src_file").agg(F.min("row_id").alias("file_order"))
+def file_load_order(feed: DataFrame, key: tuple[str, ...] = ROW_KEY) -> DataFrame:
+    """``src_file`` -> ``file_order``: its smallest ``row_id``, or its name for records of files; files load in this order."""
+    return feed.groupBy("src_file").agg(F.min("row_id" if key == ROW_KEY else "src_file").alias("file_order"))
 
 
 def history_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -190,13 +199,13 @@ def history_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     return history_rows_from(checked, file_load_order(feed))
 
 
-def history_rows_from(checked: DataFrame, file_order: DataFrame) -> DataFrame:
+def history_rows_from(checked: DataFrame, file_order: DataFrame, key: tuple[str, ...] = ROW_KEY) -> DataFrame:
     """History rows from already checked rows and each file's load order."""
     cleaned = checked.where(F.col("reason").isNull())
     return cleaned.join(file_order, "src_file").select(
-        "account_number", "row_id", "ts", "type",
+        "account_number", *key, "ts", "type",
         F.col("amount_num").alias("amount"), F.col("balance_num").alias("balance"), "status",
-        F.struct("file_order", "ts", "row_id").alias("load_order"),
+        F.struct("file_order", "ts", key[-1]).alias("load_order"),
     )
 
 
@@ -235,6 +244,27 @@ def closing_balances(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def stated_balance_breaks(history: DataFrame, accounts: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Operations of a loaded history whose stated balance doesn't follow from the one before it.
+
+    The balance before is the stated one of the account's previous row, or its opening balance. ``deposit`` and
+    ``interest`` add the amount, ``withdraw`` takes it, and a row with status ``fail`` changes nothing. The loader copies
+    balances unchecked, so one wrong balance can give two rows: its own and the next.
+    """
+    before = history.select("account_number", (F.col("seq") + 1).alias("seq"), F.col("balance").alias("_before"), F.lit(True).alias("_has"))
+    opening = accounts.select("account_number", "opening_balance")
+    rows = history.join(before, ["account_number", "seq"], "left").join(opening, "account_number")
+    change = F.when(F.col("type") == "withdraw", -F.col("amount")).otherwise(F.col("amount"))
+    failed = F.coalesce(F.col("status") == "fail", F.lit(False))
+    expected = F.when(F.col("_has"), F.col("_before")).otherwise(F.col("opening_balance")) + F.when(failed, 0.0).otherwise(change)
+    return (
+        rows.withColumn("expected_balance", expected)
+        .withColumn("difference", F.col("balance") - F.col("expected_balance"))
+        .where(F.abs("difference") > tolerance)
+        .select("account_number", "seq", "row_id", "ts", "type", "amount", "status", "expected_balance", "balance", "difference")
+    )
+
+
 def top_loaded_transactions(feed: DataFrame, accounts: DataFrame, n: int = 5) -> DataFrame:
     """Per account, its ``n`` history rows with the largest absolute amount."""
     if not isinstance(n, int) or n < 1:

@@ -16,6 +16,7 @@ from tillpoint.sources.tables import read_table
 
 INTEREST_RATE = 5.0
 INTEREST_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
+AFTER_FEED = dt.datetime(2025, 10, 1, 0, 0, 0)
 
 
 def _feed(spark, base_dir):
@@ -78,6 +79,36 @@ def load_account_history(spark: SparkSession, base_dir: str, n_batches: int = 2,
     return HL.read_history(spark, store)
 
 
+def load_history_from_files(
+    spark: SparkSession, base_dir: str, files: str, n_batches: int = 2, store: str | None = None
+) -> DataFrame:
+    """Load the transaction files under ``files`` into a history store and return the history.
+
+    With the ``store`` of a run that stopped, files that it had loaded are not loaded again.
+    """
+    store = store or new_output_dir(spark, "load_history_from_files")
+    HL.load_files(spark, files, _accounts(spark, base_dir), store, n_batches)
+    return HL.read_history(spark, store, TX.FILE_KEY)
+
+
+def post_interest_to_history(
+    spark: SparkSession, base_dir: str, rate: float = INTEREST_RATE, at: dt.datetime = AFTER_FEED, store: str | None = None
+) -> DataFrame:
+    """Load the feed, then post interest on every savings account's balance; returns the interest rows.
+
+    With the ``store`` of an earlier run, only what is missing there is loaded and posted.
+    """
+    store, accounts = store or new_output_dir(spark, "post_interest_to_history"), _accounts(spark, base_dir)
+    if HL.committed_batches(spark, store) == 0:
+        HL.load_batch(spark, _feed(spark, base_dir), accounts, store)
+    return HL.post_interest(spark, accounts, store, rate, at).drop("row_id")
+
+
+def stated_balance_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded operations whose stated balance doesn't follow from the balance before."""
+    return TX.stated_balance_breaks(load_account_history(spark, base_dir, n_batches=1), _accounts(spark, base_dir))
+
+
 def closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.closing_balances(_feed(spark, base_dir), _accounts(spark, base_dir))
 

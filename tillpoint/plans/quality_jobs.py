@@ -25,6 +25,21 @@ def period_day_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.period_day_coverage(read_table(spark, base_dir, "date_periods"))
 
 
+def merged_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest periods that cover the same days."""
+    return Q.merged_periods(read_table(spark, base_dir, "date_periods"))
+
+
+def plate_region_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cars registered again under the same plate number in another region."""
+    return Q.plate_region_changes(read_table(spark, base_dir, "plate_registrations"))
+
+
+def repaired_plates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plates that are valid once their Latin look-alike letters are replaced."""
+    return Q.repaired_plates(read_table(spark, base_dir, "vehicles"))
+
+
 def validate_plates(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.validate_plates(read_table(spark, base_dir, "vehicles")).select(
         "vehicle_id", "plate", "is_valid", "plate_number", "region"
@@ -51,6 +66,11 @@ def host_alert_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return TM.host_alert_rate(read_table(spark, base_dir, "host_samples"))
 
 
+def host_memory_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successive memory alerts of each host as incidents."""
+    return TM.host_memory_incidents(read_table(spark, base_dir, "host_samples"))
+
+
 def host_daily_memory_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     return TM.host_daily_memory_peak(read_table(spark, base_dir, "host_samples"))
 

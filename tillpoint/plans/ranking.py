@@ -134,3 +134,37 @@ def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> Data
             (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")).alias("value"),
         )
     )
+
+
+def quantile_edges(values: DataFrame, col: str, q: int) -> list[float]:
+    """The ``q`` + 1 exact edges that split the non-null values of ``col`` into ``q`` groups (none for no values).
+
+    Edge k lies at place k * (n - 1) / q of the n sorted values, interpolated linearly; the place is computed in whole
+    numbers, so an edge that falls on a value equals it. At most 2 * (q + 1) values reach Spark's driver.
+    """
+    numbered = number_rows(values.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v")), ["v"], name="rn")
+    n = numbered.count()
+    if n == 0:
+        return []
+    places = [divmod(k * (n - 1), q) for k in range(q + 1)]
+    wanted = sorted({place + up + 1 for place, rest in places for up in (0, 1 if rest else 0)})
+    at = {r.rn: r.v for r in numbered.where(F.col("rn").isin(wanted)).collect()}
+    return [at[p + 1] + (at[p + 2] - at[p + 1]) * rest / q if rest else at[p + 1] for p, rest in places]
+
+
+def quantile_group(col: str | Column, edges: Sequence[float]) -> Column:
+    """The group 1, 2, ... of a value: edge[k-1] < value <= edge[k]; the smallest value is in group 1."""
+    value = F.col(col) if isinstance(col, str) else col
+    below = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < value))
+    return F.when(value.isNotNull(), F.greatest(below, F.lit(1)))
+
+
+def with_quantile_group(df: DataFrame, col: str, q: int, name: str = "quantile") -> DataFrame:
+    """``df`` with the exact quantile group, 1 to ``q``, of each row's ``col``; null where ``col`` is null.
+
+    Equal values share a group. Equal edges, as with fewer than ``q`` different values, fail.
+    """
+    edges = quantile_edges(df, col, q)
+    if len(set(edges)) < len(edges):
+        raise ValueError(f"quantile edges of {col} are not distinct: {edges}")
+    return df.withColumn(name, quantile_group(col, edges) if edges else F.lit(None).cast("int"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import retention
+from tillpoint.operators import baskets, retention
 from tillpoint.operators import sales as S
 from tillpoint.session import new_output_dir
 from tillpoint.sources.tables import read_table
@@ -32,6 +32,16 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention.customer_cohort_retention(read_table(spark, base_dir, "shop_orders"))
 
 
+def revenue_by_customer_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten groups of customers by exact revenue quantiles, and what each brings."""
+    return S.revenue_by_customer_quantile(_sales(spark, base_dir), 10)
+
+
+def addons_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of add-ons in at least one per cent of the orders with add-ons."""
+    return baskets.addons_bought_together(_sales(spark, base_dir))
+
+
 def monthly_revenue_by_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.monthly_revenue_by_shipping(_sales(spark, base_dir))
 
