@@ -6,11 +6,12 @@ import datetime as dt
 import math
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillpoint.functions.dates import parse_transaction_timestamp
+from tillpoint.functions.dates import parse_timestamp, parse_transaction_timestamp
 from tillpoint.functions.text import parse_decimal
 
 _NUMBERISH = st.text(alphabet="0123456789+-.eE _,naifNI \t ", max_size=10)
@@ -88,3 +89,17 @@ def test_plate_rules_match_python(spark, plates):
     got = {r.vehicle_id: (r.is_valid, r.plate_number, r.region) for r in validate_plates(df).collect()}
     for i, p in enumerate(plates):
         assert got[i] == _plate_by_python(p), (p, got[i])
+
+
+def test_timestamps_by_given_formats(spark):
+    formats = ["d.M.yyyy H:m", "yyyy/M/d", "M-d-yyyy H:m:s"]
+    texts = ["1.2.2025 3:04", "2025/2/30", "2025/2/28", "2-1-2025 3:4:60", "2-1-2025 3:4:59", "x1.2.2025 3:04", None]
+    rows = spark.createDataFrame(enumerate(texts), "id long, t string").select("id", parse_timestamp("t", formats).alias("p")).collect()
+    got = {r.id: (str(r.p.ts), r.p.matched_format) for r in rows if r.p.ts}
+    assert got == {0: ("2025-02-01 03:04:00", 1), 2: ("2025-02-28 00:00:00", 2), 4: ("2025-02-01 03:04:59", 3)}
+    usual = ["yyyy-M-d H:m:s", "yyyy-M-d H:m", "d/M/yyyy H:m", "d/M/yyyy H:m:s"]
+    texts = ["2025-1-2 3:4:5", "2025-1-2 3:4", "2/1/2025 3:4", "2/1/2025 3:4:5", "2025-13-1 1:1", "0000-1-1 1:1"]
+    both = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_timestamp("t", usual), parse_transaction_timestamp("t")).collect()
+    assert all(a == b for a, b in both)
+    with pytest.raises(ValueError, match="not a timestamp format"):
+        parse_timestamp("t", ["yyyy-M"])

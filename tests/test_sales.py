@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duckdb_frame, reference_sql
 from tillpoint.operators import sales as S
+from tillpoint.operators.baskets import addons_bought_together
 from tillpoint.plans import sales_reports as R
+from tillpoint.plans.ranking import with_quantile_group
 
 SQL_CHECKED = [
     "payment_method_summary", "monthly_sales_by_payment", "monthly_revenue_by_shipping",
@@ -20,6 +25,7 @@ SQL_CHECKED = [
     "addon_spend_histogram", "customer_payment_map", "customer_profile",
     "preferred_payment_by_count", "preferred_payment_by_turnover", "explode_addons",
     "addon_frequency", "payment_method_share_by_month", "customer_cohort_retention",
+    "revenue_by_customer_decile",
 ]
 
 
@@ -139,7 +145,13 @@ def test_empty_payment_map(spark):
 
 def test_sales_report_has_every_breakdown(spark, sf_small):
     reports = {r.report for r in R.sales_report(spark, sf_small).select("report").distinct().collect()}
-    assert {"payment_method_summary", "age_quartiles", "addon_spend_histogram", "top_customers"} <= reports
+    assert reports == {
+        "payment_method_summary", "monthly_sales_by_payment", "revenue_by_shipping", "monthly_revenue_by_shipping",
+        "revenue_by_product", "quantity_by_product", "monthly_revenue_by_product", "monthly_addon_revenue",
+        "quarterly_addon_revenue", "age_quartiles", "spend_by_age_gender", "addon_by_age_gender", "top_customers",
+        "addon_spend_stats", "addon_spend_histogram", "addon_frequency", "customer_total_spend", "customer_addon_spend",
+        "customer_payment_map", "preferred_payment_by_count", "preferred_payment_by_turnover",
+    }
 
 
 def test_plans_stay_in_the_jvm(spark, sf_small):
@@ -151,3 +163,31 @@ def test_age_quartile_labels(spark):
     df = _orders(spark, [dict(age=a) for a in (20, 30, 40, 50, 60)])
     got = {r.age: r.age_group for r in S.age_quartiles(S.prepare_sales(df), ["young", "adult", "middle", "senior"]).collect()}
     assert got == {20: "young", 30: "young", 40: "adult", 50: "middle", 60: "senior"}
+
+
+def test_add_on_sets_against_counting_all_subsets(spark, sf_small):
+    lists = R.explode_addons(spark, sf_small)  # only to learn the item names
+    names = {r.addon for r in lists.select("addon").distinct().collect()}
+    orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet").where("order_status = 'Completed'").collect()
+    baskets = [sorted({i.strip() for i in (r.addons_purchased or "").split(",")} & names) for r in orders]
+    baskets = [b for b in baskets if b]
+    counts = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in combinations(b, k))
+    n = len(baskets)
+    expected = {",".join(s): (len(s), c, c / n, c / n / math.prod(counts[i,] / n for i in s)) for s, c in counts.items() if len(s) > 1 and 100 * c >= n}
+    got = {r.addons: (r["size"], r.orders, r.support, r.lift) for r in R.addons_bought_together(spark, sf_small).collect()}
+    assert expected and got.keys() == expected.keys()
+    assert all(got[s] == pytest.approx(expected[s]) for s in expected)
+
+
+def test_exactly_the_least_support_is_enough(spark):
+    df = _orders(spark, [dict(addons_purchased="b, a ,b")] * 7 + [dict(addons_purchased="c")] * 693 + [dict(addons_purchased=" , ")])
+    assert [tuple(r)[:3] for r in addons_bought_together(df).collect()] == [("a,b", 2, 7)]
+    assert addons_bought_together(_orders(spark, [dict(addons_purchased=None)])).count() == 0
+
+
+def test_quantile_groups_of_any_column(spark):
+    df = _orders(spark, [dict(customer_id=i, quantity=i % 11) for i in range(110)] + [dict(quantity=None)])
+    got = with_quantile_group(df, "quantity", 5, "fifth").select("quantity", "fifth").distinct().collect()
+    assert {r.quantity: r.fifth for r in got} == {None: None, **{v: max(1, -(-v // 2)) for v in range(11)}}
+    with pytest.raises(ValueError, match="not distinct"):
+        with_quantile_group(df, "quantity", 50)

@@ -114,3 +114,17 @@ def test_command_line_job_names():
     jobs = table_jobs()
     assert {"purchase_funnel", "replay_ledger", "revenue_by_product", "validate_plates"} <= set(jobs)
     assert "read_table" not in jobs and "build_sales_report" not in jobs
+
+
+def test_line_breaks_inside_quoted_orders(spark, scratch_dir):
+    row = {c: "1" for c in sales_csv.ORDER_TYPES} | {"purchase_date": "2024-02-29", "addons_purchased": '"Case,\nCable"', "addon_total": "7.5"}
+    _write(f"{scratch_dir}/o.csv", ",".join(row) + "\n" + ",".join(row.values()) + "\n")
+    got = sales_csv.read_orders_csv(spark, f"{scratch_dir}/o.csv").collect()
+    assert [(r.addons_purchased, r.addon_total) for r in got] == [("Case,\nCable", 7.5)]
+
+
+def test_every_purchase_log_of_a_folder_has_a_header(spark, scratch_dir):
+    for name, user in [("a", "u1"), ("b", "u2")]:
+        _write(f"{scratch_dir}/bought/{name}.txt", f'{{"user_id": "header", "category": "x"}}\n{{"user_id": "{user}", "category": "toys"}}\n')
+    bought = text_logs.read_purchase_log(spark, f"{scratch_dir}/bought").collect()
+    assert sorted(r.user_id for r in bought) == ["u1", "u2"]

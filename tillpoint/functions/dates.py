@@ -8,6 +8,9 @@ regular expression first and the fields are assembled with
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,31 @@ def parse_transaction_timestamp(col: str | Column) -> Column:
     return F.struct(ts.alias("ts"), fmt.alias("matched_format"))
 
 
+#: Fields of a format, with the digits that each may have.
+_FIELDS = {"yyyy": "[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "m": "[0-9]{1,2}", "s": "[0-9]{1,2}"}
+
+
+def parse_timestamp(col: str | Column, formats: Sequence[str]) -> Column:
+    """Struct ``(ts TIMESTAMP_NTZ, matched_format INT)`` of the first of ``formats`` that the whole text fits.
+
+    Formats consist of yyyy, M, d, H, m and s, each at most once and the first three always, and other characters, which
+    stand for themselves. Fields that a format lacks are 0. Both results are null when nothing fits.
+    """
+    text, found = _c(col), F.lit(None).cast("struct<ts: timestamp_ntz, matched_format: int>")
+    for number, fmt in reversed(list(enumerate(formats, 1))):
+        tokens = re.findall(r"yyyy|[a-zA-Z]+|[^a-zA-Z]+", fmt)
+        fields = [t for t in tokens if t[0].isalpha()]
+        if len(set(fields)) < len(fields) or not {"yyyy", "M", "d"} <= set(fields) <= set(_FIELDS):
+            raise ValueError(f"not a timestamp format: {fmt}")
+        regex = "^" + "".join(f"({_FIELDS[t]})" if t in _FIELDS else re.escape(t) for t in tokens) + r"\z"
+        value = {f: F.regexp_extract(text, regex, i).try_cast("int") for i, f in enumerate(fields, 1)}
+        part = lambda f: value.get(f, F.lit(0))
+        ts = F.try_make_timestamp_ntz(part("yyyy"), part("M"), part("d"), part("H"), part("m"), part("s").cast("decimal(16,6)"))
+        fits = text.rlike(regex) & (part("yyyy") >= 1) & (part("s") < 60) & ts.isNotNull()
+        found = F.when(fits, F.struct(ts.alias("ts"), F.lit(number).alias("matched_format"))).otherwise(found)
+    return F.struct(found["ts"].alias("ts"), found["matched_format"].alias("matched_format"))
+
+
 def parse_iso_date(col: str | Column) -> Column:
     """``yyyy-M-d`` matched whole (no blanks) as a real date, else null."""
     text = _c(col)

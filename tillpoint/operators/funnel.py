@@ -18,12 +18,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillpoint.functions.text import ustrip
 from tillpoint.session import stored
 
 
 def _without_first_line(log: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """The log without its header. In logs read from files, whose order begins with the file, every file has one."""
+    order = log.schema[order_col].dataType
+    if isinstance(order, StructType) and "file" in order.names:
+        headers = log.groupBy(F.col(order_col)["file"]).agg(F.min(order_col).alias(order_col)).select(order_col)
+        return log.join(headers, order_col, "left_anti")
     first = log.select(F.min(order_col)).scalar()
     return log.where(F.col(order_col) > first)
 

@@ -9,10 +9,12 @@ reason are kept: cleaned and rejected rows split the registered rows exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.dates import parse_transaction_timestamp
+from tillpoint.functions.dates import parse_timestamp, parse_transaction_timestamp
 from tillpoint.functions.text import parse_decimal, ustrip
 from tillpoint.plans.ranking import number_rows, number_within_groups
 
@@ -61,9 +63,13 @@ def transactions_for_accounts(feed: DataFrame, accounts: DataFrame) -> DataFrame
     )
 
 
-def normalize_timestamps(feed: DataFrame, col: str = "date") -> DataFrame:
-    """``row_id``, the text, its timestamp and the number of the format that fitted."""
-    parsed = parse_transaction_timestamp(F.col(col))
+def normalize_timestamps(feed: DataFrame, col: str = "date", formats: Sequence[str] | None = None) -> DataFrame:
+    """``row_id``, the text, its timestamp and the number of the format that fitted.
+
+    ``formats`` are tried in order (see :func:`tillpoint.functions.dates.parse_timestamp`); by default those of
+    transaction files.
+    """
+    parsed = parse_transaction_timestamp(F.col(col)) if formats is None else parse_timestamp(col, formats)
     return feed.select(
         "row_id", F.col(col).alias("date"), parsed["ts"].alias("ts"),
         parsed["matched_format"].alias("matched_format"),

@@ -168,7 +168,14 @@ def build_sales_report(sales: DataFrame) -> DataFrame:
         long(S.addon_spend_stats(sales), "addon_spend_stats", [], ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         long(S.addon_spend_histogram(sales), "addon_spend_histogram", ["bin"], ["lo", "hi", "n"]),
         long(S.addon_frequency(sales), "addon_frequency", ["addon"], ["n"]),
+        long(S.customer_total_spend(sales), "customer_total_spend", ["customer_id"], ["revenue"]),
+        long(S.customer_addon_spend(sales), "customer_addon_spend", ["customer_id"], ["addon_spent"]),
+        long(
+            S.customer_payment_map(sales).select("customer_id", F.explode("spend_by_payment").alias("payment_method", "total_price")),
+            "customer_payment_map", ["customer_id", "payment_method"], ["total_price"],
+        ),
         long(S.preferred_payment_by_count(sales), "preferred_payment_by_count", ["customer_id", "payment_method"], ["orders"]),
+        long(S.preferred_payment_by_turnover(sales), "preferred_payment_by_turnover", ["customer_id", "payment_method"], ["revenue"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -14,15 +14,16 @@ ORDER_TYPES = {
 }
 
 
-def read_orders_csv(spark: SparkSession, path: str, order_status: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path: str, order_status: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read an order export CSV with a header in any column order.
 
     The header names select the columns, so their order in the file does
     not matter. ``purchase_date`` must be ``yyyy-MM-dd``; a value that does
     not parse fails the job. ``order_status`` keeps the orders of that status,
     after the dates of all orders were checked; a filter added later may hide
-    bad dates, since Spark drops rows as early as it can. ``multi_line`` allows
-    line breaks in quoted values, but then one task reads a whole file.
+    bad dates, since Spark drops rows as early as it can. Quoted values may hold
+    line breaks; one task then reads a whole file. Turn ``multi_line`` off only for
+    files known to have none: Spark then splits large files, but cuts such orders.
     """
     raw = (
         spark.read.option("header", True)
