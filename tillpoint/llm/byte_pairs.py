@@ -1,9 +1,9 @@
 """Byte-level BPE: encoding with a given file of ranks, and decoding.
 
 Texts are split into pieces, and only distinct pieces are encoded. A fold of Spark's higher-order functions merges the
-neighbouring byte strings of lowest rank in each piece until no merge is left. The steps before and after it, in the
-same task, number the pieces, supply the rank map, and put the ids of whole texts together. So texts are neither
-shuffled nor held beyond their batch.
+neighbouring byte strings of lowest rank in each piece until no merge is left. The rank map is a table of one row, which
+Spark reads once and hands to every task. The steps before and after the fold, in the same task, number the pieces and
+put the ids of whole texts together. So texts are neither shuffled nor held beyond their batch.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.llm.storage import saved
 from tillpoint.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -157,21 +158,16 @@ _NUMBERED = pa.schema(
         ("fresh", pa.bool_()),
         ("pieces", pa.list_(pa.list_(pa.int64()))),
         ("long", pa.list_(pa.binary())),
-        ("maps", pa.list_(pa.map_(pa.int64(), pa.int64()))),
     ]
 )
-_NUMBERED_SQL = (
-    "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<long>>, long array<binary>, "
-    "maps array<map<long,long>>"
-)
+_NUMBERED_SQL = "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<long>>, long array<binary>"
 
 
-def _number_pieces(path: str, ranks: dict[bytes, int]):
+def _number_pieces(ranks: dict[bytes, int]):
     """Per slice of documents: their ids, how many pieces each has, the pieces' numbers, and the pieces new to the task.
 
     A new piece is given as the ids of its bytes, or as its own id if it is a token. Long ones are empty here.
     """
-    maps = merge_maps(path)
     of_byte = [ranks[bytes([b])] for b in range(256)]
 
     def first_ids(piece: bytes) -> list[int]:
@@ -203,8 +199,7 @@ def _number_pieces(path: str, ranks: dict[bytes, int]):
                     "pieces": [first],
                     "long": [[w for w, ids in zip(new, first) if not ids]],
                 }
-                arrays = [pa.array(row[f.name], f.type) for f in _NUMBERED if f.name != "maps"]
-                yield pa.RecordBatch.from_arrays([*arrays, maps], schema=_NUMBERED)
+                yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) for f in _NUMBERED], schema=_NUMBERED)
 
     return run
 
@@ -258,8 +253,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     ranks = read_ranks(ranks_path)
     pieces = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECE), F.lit(0))
     numbered = docs.select(F.col(id_col).cast("long").alias("id"), pieces.alias("pieces")).mapInArrow(
-        _number_pieces(ranks_path, ranks), _NUMBERED_SQL
+        _number_pieces(ranks), _NUMBERED_SQL
     )
+    maps = saved(docs.sparkSession.createDataFrame(pa.table({"maps": merge_maps(ranks_path)})))
+    numbered = numbered.select("*", maps.scalar().alias("maps"))
     merged = numbered.select("ids", "counts", "numbers", "fresh", "long", merge_pieces(F.col("pieces"), F.col("maps")).alias("merged"))
     return merged.mapInArrow(_put_together(ranks), "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
 
