@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm.storage import saved
+from tillpoint.llm.storage import broadcast_if_small, saved
 from tillpoint.sources.tables import read_table
 
 #: The fit reads at most about so many labelled documents of each language, chosen by a hash of their texts.
@@ -106,9 +106,9 @@ def fit_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAG
     of a fixed number of buckets for each language reach the driver.
     """
     rows = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select("lang", "text")
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
+    share = saved(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share")))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = saved(rows.join(share, "lang").where(place < F.col("share")).select("lang", "text").repartition("lang"))
+    sample = saved(rows.join(broadcast_if_small(share), "lang").where(place < F.col("share")).select("lang", "text").repartition("lang"))
     counts = _per_language(
         sample, lambda _, text: sum(np.bincount(b, minlength=BUCKETS) for b in gram_buckets(text)), "lang string, sums array<double>"
     )
