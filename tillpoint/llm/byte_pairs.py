@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ from tillpoint.llm.storage import saved
 from tillpoint.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_BLANK = r"\t-\r\x{85}\p{Z}"  # Unicode white space
-#: The split pattern of the rank files, in Java's syntax.
-PIECE = (
+_BLANK = r"\t-\r\x85\p{Z}"  # Unicode white space, without the separators that Python adds to it
+#: The split pattern of the rank files.
+PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_BLANK}\p{{L}}\p{{N}}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 )
@@ -42,8 +43,8 @@ NO_MERGE = ID
 LONGEST_FOLD = 48
 assert LONGEST_FOLD + 1 < 1 << PLACE_BITS
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 300_000
-DOCS_AT_ONCE = 2_000
+REMEMBERED = 200_000
+DOCS_AT_ONCE = 1_000
 
 
 @lru_cache(maxsize=2)
@@ -163,6 +164,23 @@ _NUMBERED = pa.schema(
 _NUMBERED_SQL = "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<long>>, long array<binary>"
 
 
+class _Numbers(dict[str, int]):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __init__(self) -> None:
+        self._new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self._new.append(piece)
+        return number
+
+    def take_new(self) -> list[str]:
+        """The pieces that were added since the last call."""
+        new, self._new = self._new, []
+        return new
+
+
 def _number_pieces(ranks: dict[bytes, int]):
     """Per slice of documents: their ids, how many pieces each has, the pieces' numbers, and the pieces new to the task.
 
@@ -176,28 +194,23 @@ def _number_pieces(ranks: dict[bytes, int]):
         return [of_byte[b] for b in piece] if len(piece) <= LONGEST_FOLD else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str, int] = {}
+        numbers = _Numbers()
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(start, DOCS_AT_ONCE)
-                coded = part.column(1).flatten().dictionary_encode()
                 fresh = len(numbers) > REMEMBERED
                 if fresh:
-                    numbers = {}
-                known = len(numbers)
-                words = coded.dictionary.to_pylist()
-                numbered = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32)
-                new = [w.encode() for w, n in zip(words, numbered) if n >= known]
-                indices = numbered[coded.indices.to_numpy(zero_copy_only=False)] if words else np.zeros(0, np.int32)
-                counts = part.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int32)
-                first = [first_ids(w) for w in new]
+                    numbers = _Numbers()
+                texts = [np.array([numbers[piece] for piece in PIECE.findall(text.as_py())], np.int32) for text in part.column(1)]
+                new = [piece.encode() for piece in numbers.take_new()]
+                first = [first_ids(piece) for piece in new]
                 row = {
                     "ids": [part.column(0).to_pylist()],
-                    "counts": [counts.tobytes()],
-                    "numbers": [indices.tobytes()],
+                    "counts": [np.array([len(t) for t in texts], np.int32).tobytes()],
+                    "numbers": [np.concatenate(texts).tobytes()],
                     "fresh": [fresh],
                     "pieces": [first],
-                    "long": [[w for w, ids in zip(new, first) if not ids]],
+                    "long": [[piece for piece, ids in zip(new, first) if not ids]],
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) for f in _NUMBERED], schema=_NUMBERED)
 
@@ -251,10 +264,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     empty table gives no rows.
     """
     ranks = read_ranks(ranks_path)
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECE), F.lit(0))
-    numbered = docs.select(F.col(id_col).cast("long").alias("id"), pieces.alias("pieces")).mapInArrow(
-        _number_pieces(ranks), _NUMBERED_SQL
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    numbered = texts.mapInArrow(_number_pieces(ranks), _NUMBERED_SQL)
     maps = saved(docs.sparkSession.createDataFrame(pa.table({"maps": merge_maps(ranks_path)})))
     numbered = numbered.select("*", maps.scalar().alias("maps"))
     merged = numbered.select("ids", "counts", "numbers", "fresh", "long", merge_pieces(F.col("pieces"), F.col("maps")).alias("merged"))
