@@ -142,13 +142,13 @@ def test_collapse_against_python(spark, sf_small):
 def test_collapse_examples_and_laws(spark):
     # Made-up notes for the test.
     texts = ["Привет, привет мир", "да да да.", "дом домик", "Привет мир Привет привет", None, "",
-             "the the\nThe end", " ".join(["слово"] * 20000)]
+             "the the\nThe end", " ".join(["слово"] * 20000), "да\u203fда нет_нет"]
     df = spark.createDataFrame(list(enumerate(texts)), "note_id long, text string")
     once = Q.collapse_repeated_words(df)
     got = {r.note_id: r.clean_text for r in once.collect()}
     assert got[0] == "Привет мир" and got[1] == "да." and got[2] == "дом домик"
     assert got[3] == "Привет мир Привет" and got[4] is None and got[5] == "" and got[6] == "the end"
-    assert got[7] == "слово"
+    assert got[7] == "слово" and got[8] == "да нет_нет"
     twice = Q.collapse_repeated_words(once.select("note_id", once["clean_text"].alias("text")))
     assert {r.note_id: r.clean_text for r in twice.collect()} == got
 

@@ -27,8 +27,10 @@ _DECIMAL = rf"(?U)^{WS_CLASS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)
 
 # Consecutive repeats of a word, ignoring case: a word, then one or more
 # groups of non-word characters followed by the same word. The possessive
-# quantifier keeps very long runs from exhausting the regex stack.
-_REPEATED_WORD = r"(?iU)\b(\w+)(?:\W+\1\b)++"
+# quantifier keeps very long runs from exhausting the regex stack. Words are
+# letters, digits and underscores; Java's own class has other joining marks too.
+_W = r"\p{L}\p{N}_"
+_REPEATED_WORD = rf"(?iU)(?<![{_W}])([{_W}]+)(?:[^{_W}]+\1(?![{_W}]))++"
 
 
 def _c(col: str | Column) -> Column:
