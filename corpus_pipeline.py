@@ -3,12 +3,16 @@
 Each stage is a function of (spark, docs, sf_dir). It works on all documents that the stage before it kept, and its
 decisions take effect: what it returns, written as Parquet, is what the next stage reads. All stages but the last
 return the columns of ``documents``.
+
+Rows without an id and rows that share one are documents like any other. Null texts count as empty. Repeated rows are
+copies, of which one stays. Of ties, one row is chosen. A table without rows gives a result without rows.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from tillpoint.llm.exact_copies import exact_copies
 from tillpoint.llm.near_copies import near_copies
 from tillpoint.llm.quality import THRESHOLD, fit_on_labels, text_statistics
 from tillpoint.llm.source_mixing import mix_sources
-from tillpoint.session import shared_dir
+from tillpoint.session import shared_dir, stored
 from tillpoint.sources.tables import read_table
 
 
@@ -29,18 +33,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(model.score(text_statistics("text")) >= THRESHOLD)
 
 
-def _without(docs: DataFrame, results: DataFrame) -> DataFrame:
-    return docs.join(results.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without_copies(docs: DataFrame, find_copies: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find_copies`` keeps. Rows are numbered for it, as ids can be missing or repeated.
+
+    The numbers are written with the rows, because a later scan could number them differently.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    copies = find_copies(rows, id_col="_row").where(~F.col("kept")).select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return _without(docs, exact_copies(docs))
+    return _without_copies(docs, exact_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicate texts."""
-    return _without(docs, near_copies(docs))
+    return _without_copies(docs, near_copies)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,15 @@ def test_stages_on_documents(spark, sf_small):
     first = corpus_pipeline.keep_good_documents(spark, spark.read.parquet(f"{sf_small}/documents.parquet"), sf_small)
     assert good.join(first, "doc_id", "left_anti").count() <= 0.01 * good.count()
     assert corpus_pipeline.run(spark, sf_small).agg(F.min("n_tokens")).first()[0] >= 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark, sf_small):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    near = text("c").replace("c39", "other")
+    rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, near), (None, text("d")), (3, None), (3, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, sf_small)
+    assert sorted(r.text or "" for r in exact.collect()) == sorted(["", text("a"), text("b"), text("c"), near, text("d")])
+    left = [r.text or "" for r in corpus_pipeline.drop_near_copies(spark, exact, sf_small).collect()]
+    assert len(left) == 5 and {"", text("a"), text("b"), text("d")} < set(left)
+    assert corpus_pipeline.drop_exact_copies(spark, docs.limit(0), sf_small).count() == 0
