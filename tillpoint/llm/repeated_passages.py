@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.storage import saved
+from tillpoint.llm.storage import SavedTables
 from tillpoint.llm.suffix_array import common_prefixes, suffix_array
 from tillpoint.llm.text_hashing import SubstringHasher
 from tillpoint.sources.tables import read_table
@@ -111,15 +111,19 @@ def _each_window(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"row": row, "at": at, "anchor": x["anchor"], "digest": digests, "alone": x["alone"]})
 
 
-def _repeated_in_crowds(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+def _repeated_in_crowds(texts: DataFrame, crowded: DataFrame, tables: SavedTables) -> DataFrame:
     """row, first and last of the runs of windows in ``crowded`` stretches that occur more than once."""
-    wanted = crowded.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "alone")).alias("wanted"))
-    listed = texts.select("row", "text").join(saved(wanted), "row")
-    windows = saved(listed.mapInPandas(_each_window, "row long, at long, anchor long, digest long, alone boolean"))
-    repeated = saved(windows.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    wanted = tables.save(crowded.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "alone")).alias("wanted")))
+    listed = texts.select("row", "text").join(wanted, "row")
+    windows = tables.save(listed.mapInPandas(_each_window, "row long, at long, anchor long, digest long, alone boolean"))
+    tables.drop(wanted)
+    repeated = tables.save(windows.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     found = windows.where("alone").join(repeated, ["anchor", "digest"])
     run = F.col("at") - F.row_number().over(Window.partitionBy("row").orderBy("at"))
-    return found.withColumn("run", run).groupBy("row", "run").agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+    runs = found.withColumn("run", run).groupBy("row", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    runs = tables.save(runs.drop("run"))
+    tables.drop(windows, repeated)
+    return runs
 
 
 def _repeated_windows(pieces: pd.DataFrame) -> pd.DataFrame:
@@ -171,31 +175,39 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     id_, text = F.col(id_col).cast("long"), F.col(text_col)
     texts = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
-    spans = saved(
+    tables = SavedTables(docs.sparkSession)
+    places = tables.save(
         texts.select("row", "text").mapInPandas(_find_stretches, "row long, first long, last long, anchor long, digest long")
     )
-    common = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    spans = saved(spans.join(saved(common), "anchor"))  # most anchors occur once, and their stretches stay
+    common = tables.save(places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    spans = tables.save(places.join(common, "anchor"))  # most anchors occur once, and their stretches stay
+    tables.drop(places, common)
     kinds = spans.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    kinds = saved(kinds)
-    whole = spans.join(saved(kinds.where("n > 1").select("anchor", "digest")), ["anchor", "digest"]).select("row", "first", "last")
-    mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+    kinds = tables.save(kinds)
+    whole = spans.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
+    whole = tables.save(whole.select("row", "first", "last"))
+    tables.drop(spans)
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     unsure = kinds.join(mixed, "anchor").select("one.*", "anchor", (F.col("n") == 1).alias("alone"), (F.col("kinds") > CROWD).alias("crowded"))
-    unsure = saved(unsure)
-    crowded, unsure = unsure.where("crowded"), unsure.where("not crowded")
-    windows = unsure.agg(F.sum(F.col("last") - F.col("first") + 2 * PIECE)).first()[0] or 0
+    unsure = tables.save(unsure)
+    tables.drop(kinds)
+    crowded, few = unsure.where("crowded"), unsure.where("not crowded")
+    windows = few.agg(F.sum(F.col("last") - F.col("first") + 2 * PIECE)).first()[0] or 0
     tasks = windows // PIECE // PIECES_AT_ONCE + 1
-    wanted = saved(unsure.groupBy("row").agg(F.collect_list(F.struct("first", "alone")).alias("wanted")))
-    part = (
+    wanted = tables.save(few.groupBy("row").agg(F.collect_list(F.struct("first", "alone")).alias("wanted")))
+    part = tables.save(
         texts.select("row", "text")
         .join(wanted, "row")
         .mapInPandas(_cut, "row long, first long, left binary, right binary, shared long, alone boolean")
         .groupBy(F.pmod(F.xxhash64("shared"), F.lit(tasks)).alias("task"))
         .applyInPandas(_repeated_windows, "row long, first long, last long")
     )
+    tables.drop(wanted)
+    repeated = whole.unionByName(part)
     if not crowded.isEmpty():
-        part = part.unionByName(_repeated_in_crowds(texts, crowded))
-    found = saved(whole.unionByName(part).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("found")))
+        repeated = repeated.unionByName(_repeated_in_crowds(texts, crowded, tables))
+    found = tables.save(repeated.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("found")))
+    tables.drop(unsure, whole, part)
     return (
         texts.join(found, "row", "left")
         .select("id", "text", "found")
