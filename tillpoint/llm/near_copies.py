@@ -8,8 +8,10 @@ values meet in a bucket for every pair under the threshold.
 Buckets aren't expanded into pairs. Each member is compared with its bucket's leaders: the member whose keys are the
 most common, as the original of many copies is, and the one with the least hash. Links that the full sets confirm
 form components. Members of one bucket that are still apart are compared again, with leaders of the other components,
-until that confirms nothing new. That finds most links at little cost. In buckets where members may still be apart
-without having been compared, every member then leads in turn, so that no pair under the threshold is left out.
+until that confirms nothing new. That finds most links at little cost. In some buckets members may still be apart without
+having been compared, such as pages that only share a template. These texts meet once more by their rarest shingles: of
+two similar texts, the first shingle in common, from rare to common, is among the first quarter of either. So no pair
+under the threshold is left out, while texts whose common part is a template rarely meet.
 """
 
 from __future__ import annotations
@@ -144,38 +146,72 @@ def _leader_pairs(buckets: DataFrame, component: DataFrame | None, leaders: Data
     return pairs.where("component != leader.component").select("a", F.col("leader.id").alias("b")).distinct()
 
 
-def _open_buckets(buckets: DataFrame, component: DataFrame, tables: SavedTables) -> DataFrame:
-    """key, id, leads and turn, for buckets with members that are apart and weren't compared by way of ``_leaders``.
-
-    All members but those of the bucket's largest component lead, each in one turn, so every pair of different
-    components has a leader.
-    """
-    sizes = tables.save(_with_component(buckets, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")))
+def _still_apart(buckets: DataFrame, component: DataFrame, tables: SavedTables) -> DataFrame:
+    """Ids in buckets with members that are in different components and weren't compared by way of ``_leaders``."""
+    sizes = _with_component(buckets, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
     by_component = F.struct("component", "size")
     ends = sizes.groupBy("key").agg(
-        F.count(F.lit(1)).alias("components"),
-        F.min(by_component)["size"].alias("low"),
-        F.max(by_component)["size"].alias("high"),
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.count(F.lit(1)).alias("components"), F.min(by_component)["size"].alias("low"), F.max(by_component)["size"].alias("high")
     )
     # The leaders of the lowest and highest component have been compared with all others.
     without_leaders = F.col("components") - (F.col("low") == 1).cast("int") - (F.col("high") == 1).cast("int")
-    still_open = tables.save(ends.where((F.col("components") > 1) & (without_leaders > 1)).select("key", "largest"))
-    tables.drop(sizes)
-    members = _with_component(buckets.join(still_open, "key"), component)
-    turn = F.pmod(F.xxhash64("id"), F.lit(TURNS[-1]))
-    members = tables.save(members.select("key", "id", (F.col("component") != F.col("largest")).alias("leads"), turn.alias("turn")))
+    still_open = tables.save(ends.where((F.col("components") > 1) & (without_leaders > 1)).select("key"))
+    ids = tables.save(buckets.join(still_open, "key").select("id").distinct())
     tables.drop(still_open)
+    return ids
+
+
+def _shingle_rows(words: int):
+    """One row for every shingle of a text, with 32 bits of its hash as key and the size n of the text's set."""
+    schema = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("n", pa.int64()), ("key", pa.int32())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            sets = [shingles(text, words) for text in rows["text"]]
+            sizes = np.array([len(found) for found in sets], np.int64)
+            keys = (mixed(np.concatenate(sets)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            columns = [np.repeat(np.array(c, np.int64), sizes) for c in (rows["id"], rows["version"], sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, keys)], schema=schema)
+
+    return run
+
+
+def _by_rare_shingles(texts: DataFrame, component: DataFrame, words: int, percent: int, tables: SavedTables) -> DataFrame:
+    """key, id, n, left, leads and turn: the shingles that can be the first that a text has in common with a similar one.
+
+    Shingles are ordered from rare to common, and ``left`` counts those from this one on. Shingles of a single text lead
+    to no other and only take their places. All members of a key but those of its largest component lead, each in one turn.
+    """
+    versions = texts.select("id", F.xxhash64("text").alias("version"), "text")  # an id may have several texts
+    rows = tables.save(versions.mapInArrow(_shingle_rows(words), "id long, version long, n long, key int"))
+    shared = tables.save(rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    in_order = F.array_sort(F.collect_list(F.struct("rows", "key")))
+    ordered = rows.join(shared, "key").groupBy("id", "version", "n").agg(in_order.alias("shared"))
+    ordered = ordered.withColumn("own", F.col("n") - F.size("shared"))
+    places = F.expr(f"cast(greatest(n - (n * {percent} + 99) div 100 + 1 - own, 0) as int)")
+    first = ordered.select("id", "n", "own", F.posexplode(F.slice("shared", F.lit(1), places)).alias("at", "shingle"))
+    keys = tables.save(first.select("shingle.key", "id", "n", (F.col("n") - F.col("own") - F.col("at")).alias("left")))
+    tables.drop(rows, shared)
+    sizes = _with_component(keys, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("size", "component"))["component"].alias("largest"))
+    members = _with_component(keys.join(largest.where("components > 1"), "key"), component)
+    leads, turn = F.col("component") != F.col("largest"), F.pmod(F.xxhash64("id"), F.lit(TURNS[-1]))
+    members = tables.save(members.select("key", "id", "n", "left", leads.alias("leads"), turn.alias("turn")))
+    tables.drop(keys)
     return members
 
 
-def _turn_pairs(members: DataFrame, component: DataFrame, start: int, end: int) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's member and a leader of this turn that are in different components."""
+def _turn_pairs(members: DataFrame, component: DataFrame, percent: int, start: int, end: int) -> DataFrame:
+    """Distinct pairs (a, b) of a key's member and a leader of this turn that are in different components.
+
+    Sizes and places must allow for enough shingles in common.
+    """
     now = _with_component(members, component)
     in_turn = F.col("leads") & F.col("turn").between(start, end - 1)
-    leaders = now.where(in_turn).select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = now.select("key", F.col("id").alias("a"), "component", in_turn.alias("both")).join(leaders, "key")
-    return pairs.where("component != other and (a < b or not both)").select("a", "b").distinct()
+    leaders = now.where(in_turn).select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("left").alias("left_b"))
+    pairs = now.select("key", F.col("id").alias("a"), "component", "n", "left", in_turn.alias("both")).join(leaders, "key")
+    enough = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and {100 + percent} * least(left, left_b) >= {percent} * (n + n_b)"
+    return pairs.where(f"component != other and (a < b or not both) and {enough}").select("a", "b").distinct()
 
 
 def near_copies(
@@ -228,16 +264,18 @@ def near_copies(
         links = found if links is None else links.unionByName(found)
         tried = known if tried is None else tried.unionByName(known)
         component = connected_components(links, tables)
-    members = _open_buckets(buckets, component, tables)
-    if not members.isEmpty():
+    apart = _still_apart(buckets, component, tables)
+    if not apart.isEmpty():
+        members = _by_rare_shingles(shared_texts.join(apart, "id"), component, words, percent, tables)
         for start, end in zip((0, *TURNS), TURNS):
-            near = tables.save(compared(_turn_pairs(members, component, start, end)).where(F.col("distance") <= MAX_DISTANCE))
+            near = tables.save(compared(_turn_pairs(members, component, percent, start, end)).where(F.col("distance") <= MAX_DISTANCE))
             found = confirmed(near)
             tables.drop(near)
             if not found.isEmpty():
                 links = links.unionByName(found)
                 component = connected_components(links, tables)
-    tables.drop(members)
+        tables.drop(members)
+    tables.drop(apart)
     tables.drop(buckets, shared_texts)
     of_class = tables.save(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
     tables.drop(classes)
