@@ -32,22 +32,25 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link, to its least node, or only links from larger ones."""
+    ends = edges.selectExpr("a AS node", "1 AS up", "0 AS down").unionByName(edges.selectExpr("b AS node", "0 AS up", "1 AS down"))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(edges: DataFrame, tables: SavedTables | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``edges`` (a, b).
 
-    Each partition's edges are first reduced to links to their least node. Then two steps alternate until nothing changes: link each node's larger neighbours to its least neighbour, then each
-    node's smaller neighbours. Every step only sends edges, so a node with very many neighbours is split over tasks
-    like any other skewed join. The number of rounds grows with the logarithm of the graph's size.
+    Each partition's edges are first reduced to links to their least node. Then two steps alternate until all links lead
+    to a least node: link each node's larger neighbours to its least neighbour, then each node's smaller neighbours. Every
+    step only sends edges, so a node with very many neighbours is split over tasks like any other skewed join. The number
+    of rounds grows with the logarithm of the graph's size.
     """
     tables = tables or SavedTables(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     edges = tables.save(edges.mapInPandas(_local_stars, "a long, b long"))
-    state = _fingerprint(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = tables.save(_least_neighbours(both))
         joined = both.join(least, both["a"] == least["node"])
@@ -58,9 +61,5 @@ def connected_components(edges: DataFrame, tables: SavedTables | None = None) ->
         stars = joined.select("b", "least").where("b > least").union(joined.select("a", "least")).toDF("a", "b")
         edges = tables.save(stars.distinct())
         tables.drop(linked, least)
-        new = _fingerprint(edges)
-        if new == state:
-            break
-        state = new
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.toDF("node", "component").unionByName(roots)
