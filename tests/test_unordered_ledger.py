@@ -82,3 +82,16 @@ def test_stream_with_a_stop_and_late_commands(spark, scratch_dir):
     in_time = spark.createDataFrame([r for r in rows if (r[1], r[2]) not in late], COLUMNS)
     expected = L.replay_ledger(accounts, in_time)
     assert sorted(map(repr, U.read_history(spark, out).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_busy_account_is_released_in_pieces(monkeypatch):
+    monkeypatch.setattr(U, "_PIECE", 7)
+    held, release = [], U.release
+    monkeypatch.setattr(U, "release", lambda waiting, *rest: held.append(len(waiting)) or release(waiting, *rest))
+    commands = [(seq, seq, seq * DAY, "deposit", 1.0, None) for seq in range(1, 1001)]
+    rows = [(U.REGISTERED, "A", "checking", 0.0, *[None] * 10)]
+    rows += [(U.COMMAND, "A", None, None, None, *c, None, None, None) for c in commands]
+    out = list(U.apply_due(iter(rows), 0, 992 * DAY))
+    assert [(r[6], r[3]) for r in out if r[0] == U.HISTORY] == [(seq, float(seq)) for seq in range(1, 992)]
+    assert [r[6] for r in out if r[0] == U.WAITING] == list(range(992, 1001))
+    assert max(held) < 40

@@ -35,6 +35,37 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     )
 
 
+class StateTable:
+    """What a stream keeps between its batches: a table that every batch writes anew.
+
+    A batch reads what the batch before it left. Spark begins a batch only when the one before is done, so older tables
+    aren't needed again; those that this run wrote are removed.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, schema: str):
+        self._spark, self._dir, self._schema = spark, table_dir, schema
+        self._written: dict[int, str] = {}
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The state at the beginning of the batch."""
+        for old in [b for b in self._written if b < batch_id - 1]:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._written.pop(old))
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        if batch_id == 0:
+            return self._spark.createDataFrame([], self._schema)
+        key = f"batch_id={batch_id - 1}"
+        attempt = commits.committed_attempt(self._spark, self._dir, key)
+        if attempt is None:
+            raise RuntimeError(f"{self._dir} lacks the state of batch {batch_id - 1}")
+        return self._spark.read.schema(self._schema).parquet(f"{self._dir}/{key}/attempt={attempt}")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Keep ``df`` as the state at the end of the batch, once."""
+        key = f"batch_id={batch_id}"
+        if commits.committed_attempt(self._spark, self._dir, key) is None:
+            self._written[batch_id] = commits.write_committed(self._spark, self._dir, key, df.write.parquet)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """From an update log with ``batch_id``, the newest value of each key."""
     latest = F.max_by(F.struct(*values), "batch_id")

@@ -4,34 +4,39 @@ Commands come in the order of their time, but must be applied in the order of ``
 back for WAIT of stream time. When a command has waited that long, it is applied, after all earlier ones that have come.
 A command is late if one with a larger ``seq`` is more than WAIT older than itself; it is set aside and changes no balance.
 
-The state is a list of waiting commands per account, which holds no more than WAIT of them, and the account's balance.
-Timers wake an account when its oldest command has waited long enough, also if no new commands come.
+Between batches, a state table holds each account's balance and its waiting commands, which are no more than WAIT of them.
+Every batch looks at all accounts, so a command is applied when it has waited long enough, also if no new ones come for its
+account. All of a batch's commands are applied in one pass over sorted rows (see ``tillpoint.streaming.accounts``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillpoint.operators import ledger as L
-from tillpoint.session import RECOMMENDED_CONF
+from tillpoint.streaming import sinks
+from tillpoint.streaming.accounts import ACCOUNT, COMMAND, HISTORY, LATE, REGISTERED, WAITING, walk_accounts
 
 WAIT = timedelta(days=8)
-WAITING_SCHEMA = (
-    "command_id bigint, seq bigint, time bigint, type string, amount double, rate double, applied boolean"
+ROW_SCHEMA = (
+    "part int, account_number string, account_type string, balance double, top bigint, command_id bigint, seq bigint, "
+    "ts timestamp_ntz, type string, amount double, rate double, applied boolean, status string, reason string"
 )
-ACCOUNT_SCHEMA = "account_type string, balance double, top bigint"
+STATE_SCHEMA = f"{ROW_SCHEMA}, clock timestamp_ntz"
 OUTPUT_SCHEMA = (
     "account_number string, seq bigint, ts timestamp_ntz, type string, amount double, balance double, status string, "
-    "reason string, late boolean"
+    "reason string, batch_id int"
 )
 _WAIT_US = int(WAIT / timedelta(microseconds=1))
+_PIECE = 10_000
 
 
 def find_late(seqs: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -70,83 +75,84 @@ def release(waiting: list[tuple], account: tuple, clock: int) -> tuple[list[tupl
     return rows, still, (kind, balance, new_top)
 
 
-class _Ledger(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._waiting = handle.getListState("waiting", WAITING_SCHEMA)
-        self._account = handle.getValueState("account", ACCOUNT_SCHEMA)
-
-    def _wake(self, time: int) -> None:
-        self._handle.registerTimer(time // 1000 + 1)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] is not None:
-            for chunk in rows:
-                if not self._account.exists():
-                    kind = L._str(chunk["account_type"].iat[0])
-                    self._account.update((kind, None if kind is None else L._num(chunk["opening_balance"].iat[0]), None))
-                times = chunk["ts"].to_numpy().astype("datetime64[us]").astype("int64").tolist()
-                values = zip(
-                    chunk["command_id"].tolist(), chunk["seq"].tolist(), times, map(L._str, chunk["type"].tolist()),
-                    map(L._num, chunk["amount"].tolist()), map(L._num, chunk["rate"].tolist()), [False] * len(times),
-                )
-                self._waiting.appendList(list(values))
-                self._wake(min(times))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        clock = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = list(self._waiting.get())
-        if not any(command[2] < clock for command in waiting):
-            return
-        rows, still, account = release(waiting, self._account.get(), clock)
-        self._account.update(account)
-        if still:
-            self._waiting.put(still)
-            self._wake(min(command[2] for command in still))
-        else:
-            self._waiting.clear()
-        if rows:
-            out = pd.DataFrame(rows, columns=["seq", "ts", "type", "amount", "balance", "status", "reason", "late"])
-            out.insert(0, "account_number", key[0])
-            out["ts"] = out["ts"].to_numpy().astype("datetime64[us]")
-            yield out.astype({"amount": "float64", "balance": "float64"})
+def _micros(time: datetime | None) -> int:
+    return np.iinfo(np.int64).min if time is None else (time - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
+def apply_due(rows: Iterator[tuple], clock_before: int, clock: int) -> Iterator[tuple]:
+    """Walk the rows of ROW_SCHEMA by account, kind and time: history, late commands, and the accounts and what waits.
+
+    A busy account's commands are released piece by piece, as if they had come in several batches, so that no more than
+    about twice WAIT of them are held at once.
+    """
+    for name, of_account in groupby(rows, itemgetter(1)):
+        account, known, waiting, limit = None, False, [], _PIECE
+
+        def released(until: int) -> Iterator[tuple]:
+            nonlocal account, waiting
+            found, waiting, account = release(waiting, account, until)
+            for seq, time, ctype, amount, balance, status, reason, late in found:
+                yield (LATE if late else HISTORY, name, None, balance, None, None, seq, time, ctype, amount, None, None, status, reason)
+
+        for part, _, kind, balance, top, command_id, seq, time, ctype, amount, rate, applied, _, _ in of_account:
+            if part in (ACCOUNT, REGISTERED):
+                known = known or part == ACCOUNT
+                account = account or (kind, None if kind is None else L._num(balance), top)
+                continue
+            known, account = True, account or (None, None, None)
+            if part == COMMAND and time < clock_before:
+                yield (LATE, name, None, None, None, None, seq, time, ctype, L._num(amount), None, None, None, "late")
+                continue
+            waiting.append((command_id, seq, time, ctype, L._num(amount), L._num(rate), bool(applied)))
+            if len(waiting) >= limit:
+                yield from released(time - _WAIT_US)
+                limit = 2 * len(waiting) + _PIECE
+        if any(command[2] < clock for command in waiting):
+            yield from released(clock)
+        if known:
+            yield (ACCOUNT, name, *account, *[None] * 9)
+        for command in waiting:
+            yield (WAITING, name, None, None, None, *command, None, None)
 
 
 def start_unordered_ledger(command_stream: DataFrame, accounts: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Append history rows and late commands to the table ``<out>/ledger``.
+    """Append history rows to the table ``<out>/history`` and late commands to ``<out>/late``.
 
-    The stream must deliver commands in the order of ``ts``, equal ones in any order, in batches of any size; Spark drops
-    and counts those that come over WAIT after newer ones. A row without an account only moves the clock: one that is
+    The stream must deliver commands in the order of ``ts``, equal ones in any order, in batches of any size; those that
+    come over WAIT after newer ones are set aside as late. A row without an account only moves the clock: one that is
     more than WAIT newer than all commands, sent when a stream ends, releases everything that still waits. Exact copies
-    count once.
+    count once. Balances and waiting commands are kept in ``<checkpoint>/accounts``.
     """
-    timed = command_stream.withColumn("_time", F.col("ts").cast("timestamp")).withWatermark("_time", f"{WAIT.days} days")
-    register = accounts.select("account_number", "account_type", "opening_balance")
-    history = (
-        timed.join(register, "account_number", "left")
-        .groupBy("account_number")
-        .transformWithStateInPandas(_Ledger(), OUTPUT_SCHEMA, "append", "eventTime")
-    )
-    writer = history.writeStream.format("parquet").partitionBy("late").option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    conf, store = command_stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(store)
-    conf.set(store, RECOMMENDED_CONF[store])  # the only store with timers; the query keeps the settings it starts with
-    try:
-        return writer.start(f"{out_dir}/ledger")
-    finally:
-        conf.set(store, before)
+    register = accounts.select("account_number", "account_type", F.col("opening_balance").alias("balance"))
+    state = sinks.StateTable(command_stream.sparkSession, f"{checkpoint}/accounts", STATE_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = state.before(batch_id)
+        clock_before, newest = before.agg(F.max("clock")).first()[0], batch.agg(F.max("ts")).first()[0]
+        clock = max((t for t in (clock_before, newest and newest - WAIT) if t is not None), default=None)
+        start, end = _micros(clock_before), _micros(clock)
+        parts = {
+            ACCOUNT: [before.where(F.col("part") == ACCOUNT)], REGISTERED: [register],
+            WAITING: [before.where(F.col("part") == WAITING)], COMMAND: [batch],
+        }
+        parts = {part: [df.where(F.col("account_number").isNotNull()) for df in some] for part, some in parts.items()}
+        rows = walk_accounts(parts, ["ts"], lambda r: apply_due(r, start, end), ROW_SCHEMA).persist()
+        for part, table in ((HISTORY, "history"), (LATE, "late")):
+            sinks.write_batch(rows.where(F.col("part") == part).select(*L.LEDGER_COLUMNS), f"{out_dir}/{table}", batch_id)
+        kept = rows.where(F.col("part").isin(ACCOUNT, WAITING))
+        state.write(kept.withColumn("clock", F.lit(clock).cast("timestamp_ntz")), batch_id)
+        rows.unpersist()
+
+    return sinks.start(command_stream, checkpoint, handle, available_now)
 
 
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """All commands that were applied or rejected so far."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_dir}/ledger").where("not late").select(*L.LEDGER_COLUMNS)
+    return sinks.read_batches(spark, f"{out_dir}/history", OUTPUT_SCHEMA).select(*L.LEDGER_COLUMNS)
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """The commands that came too late to be applied."""
-    late = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_dir}/ledger").where("late")
+    late = sinks.read_batches(spark, f"{out_dir}/late", OUTPUT_SCHEMA)
     return late.select("account_number", "seq", "ts", "type", "amount")
