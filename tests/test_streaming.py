@@ -153,3 +153,18 @@ def test_telemetry_streams(spark, scratch_dir):
                 .groupBy("host", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("samples"), F.count(F.when(F.col("state") == "alert", 1)).alias("alerts")))
     _same(STM.read_hourly(spark, f"{scratch_dir}/o2"), expected)
+
+
+def test_ledger_fold_holds_no_account_whole():
+    read = []
+
+    def rows():
+        yield (SL.REGISTERED, "A", "checking", 10.0, *[None] * 9)
+        for seq in range(1, 1001):
+            read.append(seq)
+            yield (SL.COMMAND, "A", None, None, seq, seq, seq, "deposit", 1.0, None, None, None, None)
+
+    out = SL.apply_commands(rows())
+    assert next(out)[3] == 11.0 and read == [1]
+    *_, last = out
+    assert last == (SL.ACCOUNT, "A", "checking", 1010.0, 1000, 1000, *[None] * 6, 1000)

@@ -1,99 +1,80 @@
 """The account ledger over a command stream, with per-account state.
 
-``applyInPandasWithState`` keeps, per account, its balance, type, last
-applied ``seq`` and command id, and the step count. Each micro-batch's
-commands of one account are sorted by ``seq`` and folded with the same
-transition function as the batch replay. A redelivered copy of the last
-applied command is skipped; any other command whose ``seq`` is not above
-the last applied one is rejected as ``late``.
+Between batches a state table keeps, per account, its balance, type, last applied ``seq`` and command id, and the step
+count. Each micro-batch's commands are sorted by account and ``seq`` and folded in one pass with the same transition
+function as the batch replay (see ``tillpoint.streaming.accounts``). A redelivered copy of the last applied command is
+skipped; any other command whose ``seq`` is not above the last applied one is rejected as ``late``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpoint.operators import ledger as L
+from tillpoint.streaming import sinks
+from tillpoint.streaming.accounts import ACCOUNT, COMMAND, HISTORY, REGISTERED, walk_accounts
 
-STATE_SCHEMA = (
-    "balance double, known boolean, account_type string, last_seq bigint, last_cmd bigint, step int"
+ROW_SCHEMA = (
+    "part int, account_number string, account_type string, balance double, command_id bigint, seq bigint, "
+    "ts timestamp_ntz, type string, amount double, rate double, status string, reason string, step int"
 )
-OUTPUT_SCHEMA = L.HISTORY_SCHEMA
+OUTPUT_SCHEMA = f"{L.HISTORY_SCHEMA}, batch_id int"
 
 
-_OUT_COLUMNS = ["account_number", "seq", "ts", "type", "amount", "balance", "status", "reason", "step"]
+def apply_commands(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Walk the rows of ROW_SCHEMA by account, kind, ``seq`` and command: history, and the accounts that have had commands.
 
-
-def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seq_arr = rows["seq"].to_numpy()
-    cmd_arr = rows["command_id"].to_numpy()
-    order = np.lexsort((cmd_arr, seq_arr))
-    if state.exists:
-        balance, known, acct_type, last_seq, last_cmd, step = state.get
-    else:
-        acct_type = L._str(rows["account_type"].iat[0])
-        known = acct_type is not None
-        balance = L._num(rows["opening_balance"].iat[0]) if known else None
-        last_seq, last_cmd, step = None, None, 0
-    seqs = seq_arr[order].tolist()
-    cmds = cmd_arr[order].tolist()
-    tss = rows["ts"].to_numpy()[order]
-    types = rows["type"].to_numpy()[order].tolist()
-    amounts = rows["amount"].to_numpy()[order].tolist()
-    rates = rows["rate"].to_numpy()[order].tolist()
-    out = {c: [] for c in _OUT_COLUMNS}
-    for i in range(len(seqs)):
-        seq, cmd = seqs[i], cmds[i]
-        if last_seq is not None and seq == last_seq and cmd == last_cmd:
-            continue
-        ctype = L._str(types[i])
-        if last_seq is not None and seq <= last_seq:
-            res = (balance, "rejected", "late", L._num(amounts[i]))
-        else:
-            last_seq, last_cmd = seq, cmd
-            res = L.apply_command(balance, acct_type, ctype, L._num(amounts[i]), L._num(rates[i]))
-            if res is None:
+    An account's row holds its last command.
+    """
+    for name, of_account in groupby(rows, itemgetter(1)):
+        found, kind, balance, last_seq, last_cmd, step = False, None, None, None, None, 0
+        for part, _, account_type, before, cmd, seq, ts, ctype, amount, rate, _, _, steps in of_account:
+            if part in (ACCOUNT, REGISTERED):
+                if not found:
+                    found, kind, last_seq, last_cmd, step = True, account_type, seq, cmd, steps or 0
+                    balance = None if kind is None else L._num(before)
+                continue
+            if last_seq is not None and seq == last_seq and cmd == last_cmd:
                 continue
-            balance = res[0]
-        status = res[1]
-        if status != "rejected":
-            step += 1
-        out["account_number"].append(key[0])
-        out["seq"].append(seq)
-        out["ts"].append(tss[i])
-        out["type"].append(ctype)
-        out["amount"].append(res[3])
-        out["balance"].append(res[0])
-        out["status"].append(status)
-        out["reason"].append(res[2])
-        out["step"].append(step if status != "rejected" else None)
-    state.update((balance, known, acct_type, last_seq, last_cmd, step))
-    yield pd.DataFrame(out)
+            amount = L._num(amount)
+            if last_seq is not None and seq <= last_seq:
+                status, reason = "rejected", "late"
+            else:
+                last_seq, last_cmd = seq, cmd
+                result = L.apply_command(balance, kind, ctype, amount, L._num(rate))
+                if result is None:
+                    continue
+                balance, status, reason, amount = result
+            if status != "rejected":
+                step += 1
+            yield (HISTORY, name, None, balance, None, seq, ts, ctype, amount, None, status, reason, None if status == "rejected" else step)
+        if last_seq is not None:
+            yield (ACCOUNT, name, kind, balance, last_cmd, last_seq, *[None] * 6, step)
 
 
 def start_ledger(command_stream: DataFrame, accounts: DataFrame, out_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Append every history row to a Parquet table under ``<out>/history``."""
-    joined = L.commands_with_accounts(accounts, command_stream)
-    history = joined.groupBy("account_number").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        history.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(f"{out_dir}/history")
+    """Append every history row to a table under ``<out>/history``; balances are kept in ``<checkpoint>/accounts``."""
+    register = accounts.select("account_number", "account_type", F.col("opening_balance").alias("balance"))
+    register = register.where(F.col("account_number").isNotNull())
+    state = sinks.StateTable(command_stream.sparkSession, f"{checkpoint}/accounts", ROW_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = {ACCOUNT: [state.before(batch_id)], REGISTERED: [register], COMMAND: [batch]}
+        rows = walk_accounts(parts, ["seq", "command_id"], apply_commands, ROW_SCHEMA).persist()
+        history = rows.where(F.col("part") == HISTORY).select(*L.LEDGER_COLUMNS, "step")
+        sinks.write_batch(history, f"{out_dir}/history", batch_id)
+        state.write(rows.where(F.col("part") == ACCOUNT), batch_id)
+        rows.unpersist()
+
+    return sinks.start(command_stream, checkpoint, handle, available_now)
 
 
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/history").select(*L.LEDGER_COLUMNS)
+    return sinks.read_batches(spark, f"{out_dir}/history", OUTPUT_SCHEMA).select(*L.LEDGER_COLUMNS)
