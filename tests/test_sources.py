@@ -138,3 +138,5 @@ def test_a_log_in_part_files_is_one_log(spark, scratch_dir):
     assert [tuple(r) for r in text_logs.count_lines(spark, f"{scratch_dir}/logs/*").collect()] == [("bought", 301)]
     read = text_logs.read_lines(spark, f"{scratch_dir}/logs/bought.txt").orderBy("src_order").collect()
     assert [r.line for r in read] == lines and {r.file for r in read} == {"bought.txt"}
+    bought = text_logs.read_purchase_log(spark, f"{scratch_dir}/logs/bought.txt").orderBy("src_order").collect()
+    assert [r.category for r in bought] == [f"c{i:03d}" for i in range(300)]
