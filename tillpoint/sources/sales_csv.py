@@ -22,7 +22,8 @@ def read_orders_csv(spark: SparkSession, path: str, order_status: str | None = N
     not parse fails the job. ``order_status`` keeps the orders of that status,
     after the dates of all orders were checked; a filter added later may hide
     bad dates, since Spark drops rows as early as it can. Quoted values may hold
-    line breaks; one task then reads a whole file. Turn ``multi_line`` off only for
+    line breaks; one task then reads a whole file, so give a large export as a folder
+    of several files, each with the header. Turn ``multi_line`` off only for
     files known to have none: Spark then splits large files, but cuts such orders.
     """
     raw = (
