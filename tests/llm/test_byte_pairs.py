@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from tillpoint.llm import byte_pairs
-from tillpoint.llm.byte_pairs import RANKS_FILE, encode_texts, merge_long_piece, read_ranks
+from tillpoint.llm.byte_pairs import RANKS_FILE, PairRanks, encode_texts, merge_long_piece, merge_pieces, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,3 +57,13 @@ def test_heap_merges_in_the_same_order(path, expected):
         piece = "".join(rng.choices("abehnrst", k=rng.randint(1, 200)))
         assert merge_long_piece(piece.encode(), read_ranks(path)) == expected(piece)
     assert sys.getsizeof(merge_long_piece(b"a" * 100_000, read_ranks(path)))
+
+
+def test_many_pieces_are_merged_together(path, expected):
+    rng = random.Random(5)
+    ranks = read_ranks(path)
+    pieces = ["".join(rng.choices("abehnrstéß", k=rng.randint(1, 40))) for _ in range(500)]
+    data = [piece.encode() for piece in pieces]
+    ids = np.array([ranks[bytes([b])] for b in b"".join(data)], np.int64)
+    got, piece = merge_pieces(ids, np.repeat(np.arange(len(data)), [len(d) for d in data]), PairRanks(ranks))
+    assert [got[piece == i].tolist() for i in range(len(pieces))] == [expected(p) for p in pieces]

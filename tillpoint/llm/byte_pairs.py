@@ -1,9 +1,8 @@
 """Byte-level BPE: encoding with a given file of ranks, and decoding.
 
-Texts are split into pieces, and only distinct pieces are encoded. A fold of Spark's higher-order functions merges the
-neighbouring byte strings of lowest rank in each piece until no merge is left. The rank map is a table of one row, which
-Spark reads once and hands to every task. The steps before and after the fold, in the same task, number the pieces and
-put the ids of whole texts together. So texts are neither shuffled nor held beyond their batch.
+Texts are split into pieces, and a task encodes each distinct piece once. All new pieces of a batch are merged together:
+each round merges, in every piece, the neighbouring byte strings of lowest rank, until no merge is left. Then the ids of
+whole texts are put together. So texts are neither shuffled nor held beyond their batch.
 """
 
 from __future__ import annotations
@@ -11,16 +10,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm.storage import saved
 from tillpoint.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,18 +28,13 @@ PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_BLANK}\p{{L}}\p{{N}}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 )
-#: How many maps the rank map consists of; a prime, so that the numbers of pairs spread evenly.
-MAPS = 32_749
-#: A part of a piece is one number: the rank of its merge with the next part, its place, and its id.
+#: A pair of ids is one number, as is a rank with the place of its merge.
 ID_BITS = 20
-PLACE_BITS = 6
-RANK_SHIFT = ID_BITS + PLACE_BITS
-ID = (1 << ID_BITS) - 1
-PLACE = (1 << RANK_SHIFT) - 1 - ID
-NO_MERGE = ID
+PLACE_BITS = 32
+NO_MERGE = 1 << ID_BITS
 #: Longer pieces are merged with a heap, in n log n steps.
-LONGEST_FOLD = 48
-assert LONGEST_FOLD + 1 < 1 << PLACE_BITS
+LONGEST_TOGETHER = 48
+PIECES_AT_ONCE = 20_000
 #: Distinct pieces that a task remembers before it starts anew.
 REMEMBERED = 200_000
 DOCS_AT_ONCE = 1_000
@@ -54,69 +47,54 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=2)
-def merge_maps(path: str) -> pa.Array:
-    """The rank map: for every pair of tokens that make a third, the pair's number and the third's rank.
-
-    The pairs are spread over MAPS maps, because Spark searches a map from end to end.
-    """
-    ranks = read_ranks(path)
-    maps: list[list[tuple[int, int]]] = [[] for _ in range(MAPS)]
-    for token, rank in ranks.items():
-        for i in range(1, len(token)):
-            left, right = ranks.get(token[:i]), ranks.get(token[i:])
-            if left is not None and right is not None:
-                pair = (left << ID_BITS) + right
-                maps[pair % MAPS].append((pair, rank))
-    return pa.array([maps], pa.list_(pa.map_(pa.int64(), pa.int64())))
+class PairRanks:
+    """For every pair of tokens that make a third, the third's rank, which is also its id."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        found = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    found[(left << ID_BITS) + right] = rank
+        self._pairs = np.array([*sorted(found), np.iinfo(np.int64).max])
+        self._ranks = np.array([*(found[pair] for pair in self._pairs[:-1].tolist()), NO_MERGE])
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once: what a fold of nothing starts with is what it ends with."""
-    return F.aggregate(F.array(), value, lambda same, _: same, use)
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of two arrays of ids, NO_MERGE where there is none."""
+        pairs = (left << ID_BITS) + right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._ranks[at], NO_MERGE)
 
 
-def merge_pieces(pieces: Column, maps: Column) -> Column:
-    """The token ids of each of an array of pieces, which are given as arrays of the ids of their bytes.
+def merge_pieces(ids: np.ndarray, piece: np.ndarray, pair_ranks: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of many pieces and the piece of each id, from the ids of their bytes.
 
-    The fold's state is an array of parts. As a part begins with the rank of its merge, the least part is the leftmost
-    merge of lowest rank. A first part that merges with nothing spares the others a test for the start of the piece.
+    ``piece`` ascends. A round merges the leftmost pair of lowest rank in every piece. Pieces without one are done.
     """
-    start = F.lit((NO_MERGE << RANK_SHIFT) + ID)
-
-    def rank(left: Column, right: Column) -> Column:
-        """The rank of the merge of two ids, at its place in a part."""
-        found = _bound(
-            F.shiftleft(left, ID_BITS).bitwiseOR(right),
-            lambda pair: F.element_at(F.get(maps, (pair % MAPS).cast("int")), pair),
-        )
-        return F.shiftleft(F.coalesce(found, F.lit(NO_MERGE).cast("long")), RANK_SHIFT)
-
-    def merge(parts: Column, _: Column) -> Column:
-        def merged(least: Column, n: Column) -> Column:
-            """The parts after the merge of the one that has ``n`` others before it."""
-            new, before = F.shiftright(least, RANK_SHIFT), F.get(parts, n - 1)
-            changed = F.array(
-                before.bitwiseAND(PLACE | ID).bitwiseOR(rank(before.bitwiseAND(ID), new)),
-                least.bitwiseAND(PLACE).bitwiseOR(new).bitwiseOR(rank(new, F.get(parts, n + 2).bitwiseAND(ID))),
-            )
-            return F.concat(F.slice(parts, 1, n - 1), changed, F.slice(parts, n + 3, LONGEST_FOLD))
-
-        def unless_done(least: Column) -> Column:
-            # array_position would raise an exception for every value that it finds, which takes longer.
-            earlier = _bound(least.bitwiseAND(PLACE), lambda place: F.size(F.filter(parts, lambda p: p.bitwiseAND(PLACE) < place)))
-            return F.when(least >= NO_MERGE << RANK_SHIFT, parts).otherwise(_bound(earlier, lambda n: merged(least, n)))
-
-        return _bound(F.array_min(parts), unless_done)
-
-    def encode(ids: Column) -> Column:
-        parts = F.transform(
-            ids, lambda x, i: rank(x, F.get(ids, i + 1)).bitwiseOR(F.shiftleft((i + 1).cast("long"), ID_BITS)).bitwiseOR(x)
-        )
-        folded = F.aggregate(F.slice(ids, 2, LONGEST_FOLD), F.concat(F.array(start), parts), merge)
-        return F.when(F.size(ids) < 2, ids).otherwise(F.transform(F.slice(folded, 2, LONGEST_FOLD), lambda part: part.bitwiseAND(ID)))
-
-    return F.transform(pieces, encode)
+
+    def ranks_at(places: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of the parts at ``places`` with the next ones of their pieces."""
+        following = np.minimum(places + 1, len(ids) - 1)
+        inside = (piece[places] == piece[following]) & (places < following)
+        return np.where(inside, pair_ranks(ids[places], ids[following]), NO_MERGE)
+
+    ids, done = ids.copy(), []
+    rank = ranks_at(np.arange(len(ids)))
+    while len(ids):
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        least = np.minimum.reduceat((rank << PLACE_BITS) + np.arange(len(ids)), starts)
+        merges = least < NO_MERGE << PLACE_BITS
+        stays = np.repeat(merges, np.diff(starts, append=len(ids)))
+        done.append((ids[~stays], piece[~stays]))
+        at = least[merges] & ((1 << PLACE_BITS) - 1)
+        ids[at] = rank[at]
+        stays[at + 1] = False
+        at = np.cumsum(stays)[at] - 1
+        ids, piece, rank = ids[stays], piece[stays], rank[stays]
+        changed = np.concatenate([at, at[at > 0] - 1])
+        rank[changed] = ranks_at(changed)
+    return tuple(np.concatenate(parts) for parts in zip(*done))
 
 
 def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -151,19 +129,6 @@ def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-_NUMBERED = pa.schema(
-    [
-        ("ids", pa.list_(pa.int64())),
-        ("counts", pa.binary()),
-        ("numbers", pa.binary()),
-        ("fresh", pa.bool_()),
-        ("pieces", pa.list_(pa.list_(pa.int64()))),
-        ("long", pa.list_(pa.binary())),
-    ]
-)
-_NUMBERED_SQL = "ids array<long>, counts binary, numbers binary, fresh boolean, pieces array<array<long>>, long array<binary>"
-
-
 class _Numbers(dict[str, int]):
     """Numbers pieces in the order in which they are first looked up."""
 
@@ -181,74 +146,53 @@ class _Numbers(dict[str, int]):
         return new
 
 
-def _number_pieces(ranks: dict[bytes, int]):
-    """Per slice of documents: their ids, how many pieces each has, the pieces' numbers, and the pieces new to the task.
-
-    A new piece is given as the ids of its bytes, or as its own id if it is a token. Long ones are empty here.
-    """
-    of_byte = [ranks[bytes([b])] for b in range(256)]
-
-    def first_ids(piece: bytes) -> list[int]:
-        if piece in ranks:
-            return [ranks[piece]]
-        return [of_byte[b] for b in piece] if len(piece) <= LONGEST_FOLD else []
+def _encode_pieces(pieces: list[bytes], ranks: dict[bytes, int], pair_ranks: PairRanks, of_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all pieces, one piece after the other, and how many ids each has."""
+    whole = np.array([ranks.get(piece, -1) for piece in pieces], np.int64)
+    found = [(whole[whole >= 0], np.flatnonzero(whole >= 0))]
+    together = []
+    for i in np.flatnonzero(whole < 0).tolist():
+        if len(pieces[i]) <= LONGEST_TOGETHER:
+            together.append(i)
+        else:
+            ids = merge_long_piece(pieces[i], ranks)
+            found.append((np.array(ids, np.int64), np.full(len(ids), i)))
+    for start in range(0, len(together), PIECES_AT_ONCE):
+        some = together[start : start + PIECES_AT_ONCE]
+        data = np.frombuffer(b"".join([pieces[i] for i in some]), np.uint8)
+        found.append(merge_pieces(of_byte[data], np.repeat(some, [len(pieces[i]) for i in some]), pair_ranks))
+    ids, piece = (np.concatenate(parts) for parts in zip(*found))
+    return ids[np.argsort(piece, kind="stable")].astype("<u4"), np.bincount(piece, minlength=len(pieces))
+
+
+def _encode(ranks: dict[bytes, int]):
+    """Encode and decode batches of (id, text)."""
+    pair_ranks = PairRanks(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Numbers()
+        tokens = {rank: token for token, rank in ranks.items()}
+        of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        numbers, values, ends = _Numbers(), np.zeros(0, "<u4"), np.zeros(1, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(start, DOCS_AT_ONCE)
-                fresh = len(numbers) > REMEMBERED
-                if fresh:
-                    numbers = _Numbers()
+                if len(numbers) > REMEMBERED:
+                    numbers, values, ends = _Numbers(), values[:0], ends[:1]
                 texts = [np.array([numbers[piece] for piece in PIECE.findall(text.as_py())], np.int32) for text in part.column(1)]
-                new = [piece.encode() for piece in numbers.take_new()]
-                first = [first_ids(piece) for piece in new]
-                row = {
-                    "ids": [part.column(0).to_pylist()],
-                    "counts": [np.array([len(t) for t in texts], np.int32).tobytes()],
-                    "numbers": [np.concatenate(texts).tobytes()],
-                    "fresh": [fresh],
-                    "pieces": [first],
-                    "long": [[piece for piece, ids in zip(new, first) if not ids]],
-                }
-                yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) for f in _NUMBERED], schema=_NUMBERED)
-
-    return run
-
-
-def _put_together(ranks: dict[bytes, int]):
-    tokens = {rank: token for token, rank in ranks.items()}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                if row["fresh"].as_py():
-                    values, ends = values[:0], ends[:1]
-                merged = row["merged"].values
-                new = merged.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-                lengths = merged.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-                long = [merge_long_piece(piece, ranks) for piece in row["long"].as_py()]
-                if long:  # empty pieces stand for the long ones
-                    places = np.flatnonzero(lengths == 0)
-                    at = np.repeat(np.cumsum(lengths)[places], [len(x) for x in long])
-                    new = np.insert(new, at, np.concatenate(long).astype("<u4"))
-                    lengths[places] = [len(x) for x in long]
+                new, counts = _encode_pieces([piece.encode() for piece in numbers.take_new()], ranks, pair_ranks, of_byte)
                 values = np.concatenate([values, new])
-                ends = np.concatenate([ends, ends[-1] + np.cumsum(lengths)])
-                numbers = np.frombuffer(row["numbers"].as_py(), np.int32)
-                sizes = ends[numbers + 1] - ends[numbers]
+                ends = np.concatenate([ends, ends[-1] + np.cumsum(counts)])
+                pieces = np.concatenate(texts)
+                sizes = ends[pieces + 1] - ends[pieces]
                 upto = np.concatenate([[0], np.cumsum(sizes)])
-                ids = values[np.repeat(ends[numbers] - upto[:-1], sizes) + np.arange(upto[-1])]
-                stops = upto[np.cumsum(np.frombuffer(row["counts"].as_py(), np.int32))]
-                texts = np.split(ids, stops[:-1])
+                ids = values[np.repeat(ends[pieces] - upto[:-1], sizes) + np.arange(upto[-1])]
+                stops = upto[np.cumsum([len(text) for text in texts])]
+                encoded = np.split(ids, stops[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        row["ids"].values.cast(pa.int64()),
-                        pa.array([t.tobytes() for t in texts], pa.binary()),
-                        pa.array([b"".join(map(tokens.__getitem__, t.tolist())) for t in texts], pa.binary()),
+                        part.column(0),
+                        pa.array([t.tobytes() for t in encoded], pa.binary()),
+                        pa.array([b"".join(map(tokens.__getitem__, t.tolist())) for t in encoded], pa.binary()),
                     ],
                     names=["id", "token_ids", "decoded"],
                 )
@@ -263,13 +207,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     text that spells one is ordinary text. Null texts count as empty and have no tokens. Other columns aren't read; an
     empty table gives no rows.
     """
-    ranks = read_ranks(ranks_path)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    numbered = texts.mapInArrow(_number_pieces(ranks), _NUMBERED_SQL)
-    maps = saved(docs.sparkSession.createDataFrame(pa.table({"maps": merge_maps(ranks_path)})))
-    numbered = numbered.select("*", maps.scalar().alias("maps"))
-    merged = numbered.select("ids", "counts", "numbers", "fresh", "long", merge_pieces(F.col("pieces"), F.col("maps")).alias("merged"))
-    return merged.mapInArrow(_put_together(ranks), "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
+    encoded = texts.mapInArrow(_encode(read_ranks(ranks_path)), "id long, token_ids binary, decoded binary")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
