@@ -107,3 +107,21 @@ def test_named_log_readers(spark, scratch_dir):
     assert sorted((r.user_id, r.category) for r in p.collect()) == [("aa", "Garden "), ("aa", "Книги"), ("bb", "Книги")]
     v = T.read_visit_log(spark, f"{scratch_dir}/l/v.txt")
     assert v.count() == 6
+
+
+def test_visits_of_a_busy_visitor_are_not_left_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(FN, "BUSY_VISITS", 50)
+    visits = spark.range(0, 400, 1, 4).selectExpr(
+        "id AS line_no", "CASE WHEN id % 4 = 0 THEN concat('u', id % 40) WHEN id % 4 = 1 THEN 'idle' ELSE 'busy' END AS user_id", "'ad' AS source"
+    )
+    latest = spark.createDataFrame([("busy", "Toys"), ("u4", "Garden")], "user_id string, category string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = FN.tag_visits(visits, latest).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r.line_no, r.category) for r in got) == sorted(
+        [(i, "Toys") for i in range(400) if i % 4 > 1] + [(i, "Garden") for i in range(4, 400, 40)]
+    )
+    assert len({r.task for r in got if r.user_id == "busy"}) == 4

@@ -9,9 +9,10 @@ stopping the job.
 Scale notes: the purchase lookup is reduced to one row per buyer before it
 meets the visits, so repeat buyers never multiply visits. The lookup is
 written to a table first: Spark then knows its size, broadcasts it only under
-the broadcast threshold, and otherwise can split the shuffle partition of a
-very busy visitor across several tasks. Reports per source count each
-visitor's visits before the join, so a busy visitor is a few rows there.
+the broadcast threshold. Visits of a very busy visitor aren't shuffled: they
+meet that visitor's category in the tasks that read them. Reports per source
+count each visitor's visits before the join, so a busy visitor is a few rows
+there.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from pyspark.sql.types import StructType
 from tillpoint.functions.text import ustrip
 from tillpoint.session import stored
 
+#: Visitors with more visits are joined apart from the others.
+BUSY_VISITS = 100_000
+
 
 def _without_first_line(log: DataFrame, order_col: str = "line_no") -> DataFrame:
     """The log without its header. In logs read from files, whose order begins with the file, every file has one."""
     order = log.schema[order_col].dataType
     if isinstance(order, StructType) and "file" in order.names:
-        headers = log.groupBy(F.col(order_col)["file"]).agg(F.min(order_col).alias(order_col)).select(order_col)
+        # The first line of each block comes from a hash aggregate; only these few lines are sorted.
+        *outer, last = [F.col(order_col)[name].alias(name) for name in order.names]
+        firsts = log.groupBy(*outer).agg(F.min(last).alias(order.names[-1]))
+        headers = firsts.groupBy("file").agg(F.min(F.struct(*order.names)).alias(order_col)).select(order_col)
         return log.join(headers, order_col, "left_anti")
     first = log.select(F.min(order_col)).scalar()
     return log.where(F.col(order_col) > first)
@@ -105,13 +112,22 @@ def valid_visits(visits: DataFrame, order_col: str = "line_no") -> DataFrame:
 
 
 def tag_visits(visits: DataFrame, latest: DataFrame) -> DataFrame:
-    """Inner join of parsed visits to the purchase lookup on the exact user id."""
-    return visits.join(latest, "user_id", "inner").select("line_no", "user_id", "source", "category")
+    """Inner join of parsed visits to the purchase lookup on the exact user id.
+
+    The categories of busy visitors go to every task, so that no task gets all visits of one. Visits are read more than
+    once and should be stored or cached.
+    """
+    busy = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY_VISITS).select("user_id")
+    busy = F.broadcast(stored(busy.join(latest.withColumn("buys", F.lit(True)), "user_id", "left"), "busy_visitors"))
+    of_busy = visits.join(busy.where("buys"), "user_id")
+    of_others = visits.join(busy, "user_id", "left_anti").join(latest, "user_id")
+    columns = ["line_no", "user_id", "source", "category"]
+    return of_busy.select(*columns).unionByName(of_others.select(*columns))
 
 
 def purchase_funnel(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each valid visit by a buyer with the buyer's last category; repeat visits repeat."""
-    return tag_visits(valid_visits(visits), stored(latest_purchase(purchases), "latest_purchase"))
+    return tag_visits(stored(valid_visits(visits), "valid_visits"), stored(latest_purchase(purchases), "latest_purchase"))
 
 
 def _visits_per_visitor(visits: DataFrame) -> DataFrame:
