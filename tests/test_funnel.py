@@ -125,3 +125,8 @@ def test_visits_of_a_busy_visitor_are_not_left_to_one_task(spark, monkeypatch):
         [(i, "Toys") for i in range(400) if i % 4 > 1] + [(i, "Garden") for i in range(4, 400, 40)]
     )
     assert len({r.task for r in got if r.user_id == "busy"}) == 4
+
+
+def test_only_bad_visit_lines_keep_their_text(spark):
+    got = FN.parse_visit_lines(_log(spark, VISITS), keep_line=True).collect()
+    assert [r.line for r in sorted(got, key=lambda r: r.line_no)] == [v if v.count(",") != 1 else None for v in VISITS]

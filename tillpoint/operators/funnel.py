@@ -94,13 +94,14 @@ def parse_visit_lines(visits: DataFrame, order_col: str = "line_no", keep_line:
 
     The line is stripped of outer Unicode white space and split at every
     comma; fields are not trimmed. Anything but exactly two fields is
-    ``wrong_field_count`` (an empty line has one field).
+    ``wrong_field_count`` (an empty line has one field). ``keep_line`` adds
+    the text of these lines as ``line``, null for good ones.
     """
     fields = F.split(ustrip(F.col("line")), ",", -1)
     ok = F.size(fields) == F.lit(2)
     return visits.select(
         F.col(order_col).alias("line_no"),
-        *([F.col("line")] if keep_line else []),
+        *([F.when(~ok, F.col("line")).alias("line")] if keep_line else []),
         F.when(ok, fields[0]).alias("user_id"),
         F.when(ok, fields[1]).alias("source"),
         F.when(~ok, F.lit("wrong_field_count")).alias("reason"),
