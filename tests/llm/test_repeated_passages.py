@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from tillpoint.llm import repeated_passages
 from tillpoint.llm.repeated_passages import LENGTH, remove_repeats
+from tillpoint.llm.text_hashing import SubstringHasher
 
 
 def expected(texts):
@@ -62,3 +65,9 @@ def test_common_passage_between_different_texts_is_not_left_to_one_task(document
     texts = [noise(200) + passage[rng.choice([0, 3, 90]) :] + noise(200) for _ in range(60)]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(documents([(i, t, "s") for i, t in enumerate(texts)])).collect()}
     assert got == dict(enumerate(expected(texts)))
+
+
+def test_hashes_of_all_runs_equal_those_of_each_place():
+    data = np.random.default_rng(2).integers(0, 256, 500, dtype=np.uint8)
+    at = np.arange(len(data) - 31)
+    assert (SubstringHasher(data).runs(32) == SubstringHasher(data)(at, at + 32)).all()
