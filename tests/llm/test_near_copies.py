@@ -6,8 +6,10 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from tillpoint.llm import components
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.near_copies import near_copies
+from tillpoint.llm.storage import SavedTables
 
 
 def sets(text):
@@ -36,6 +38,11 @@ def test_components(spark):
     assert dict(map(tuple, got)) == {n: c for n, c in least_reachable({x for e in edges for x in e}, edges).items() if n in nodes}
 
 
+def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 10, raising=False)
+    test_components(spark)
+
+
 def test_groups_equal_all_pairs(documents, odd_texts):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(3000)]
@@ -87,3 +94,25 @@ def test_document_that_joins_two_leaders(spark, documents, monkeypatch):
     got = {r.doc_id: r.component_id for r in near_copies(documents([(i, t, "s") for i, t in texts.items()])).collect()}
     group = {joint, first, max(ids)}
     assert got == {i: min(group) if i in group else i for i in texts}
+
+
+def test_pairs_compared_grow_with_the_texts_of_a_group(documents, monkeypatch):
+    written, save = [], SavedTables.save
+
+    def counted(self, df):
+        table = save(self, df)
+        written.append((table.columns, table.count()))
+        return table
+
+    monkeypatch.setattr(SavedTables, "save", counted)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    base = rng.choices(words, k=200)
+    edited = lambda edits: " ".join(rng.choice(words) if i in edits else w for i, w in enumerate(base))
+    texts = [edited(set(rng.sample(range(200), k=rng.choice([1, 2, 4, 5, 6, 7])))) for _ in range(200)]
+    found = [sets(t) for t in texts]
+    edges = [(a, b) for a, b in combinations(range(200), 2) if 100 * len(found[a] & found[b]) >= 75 * len(found[a] | found[b])]
+    got = near_copies(documents([(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in got} == least_reachable(range(200), edges)
+    pairs = [n for columns, n in written if columns[:2] == ["a", "b"]]
+    assert pairs and max(pairs) <= 2 * len(texts)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.storage import SavedTables
 
+EDGES_AT_ONCE = 200_000  # a task can hold a graph of this size
+
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the edges of one partition by links from each node to the least node that they connect it to."""
@@ -42,15 +44,18 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, tables: SavedTables | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``edges`` (a, b).
 
-    Each partition's edges are first reduced to links to their least node. Then two steps alternate until all links lead
-    to a least node: link each node's larger neighbours to its least neighbour, then each node's smaller neighbours. Every
-    step only sends edges, so a node with very many neighbours is split over tasks like any other skewed join. The number
-    of rounds grows with the logarithm of the graph's size.
+    Each partition's edges are first reduced to links to their least node. That is all for a graph of up to EDGES_AT_ONCE
+    edges, which is one partition. For a larger one, two steps alternate until all links lead to a least node: link each
+    node's larger neighbours to its least neighbour, then each node's smaller neighbours. Every step only sends edges, so a
+    node with very many neighbours is split over tasks like any other skewed join. The number of rounds grows with the
+    logarithm of the graph's size.
     """
     tables = tables or SavedTables(edges.sparkSession)
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    small = edges.count() <= EDGES_AT_ONCE
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    edges = edges.coalesce(1) if small else edges.distinct()
     edges = tables.save(edges.mapInPandas(_local_stars, "a long, b long"))
-    while not _are_stars(edges):
+    while not (small or _are_stars(edges)):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = tables.save(_least_neighbours(both))
         joined = both.join(least, both["a"] == least["node"])

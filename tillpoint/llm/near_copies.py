@@ -5,13 +5,15 @@ that differ in at most MAX_DISTANCE are candidates. The signature is split into
 than two errors per chunk on average, some chunk has at most one, so keys made of each chunk without one of its
 values meet in a bucket for every pair under the threshold.
 
-Buckets aren't expanded into pairs. Each member is compared with its bucket's leaders: the member whose keys are the
-most common, as the original of many copies is, and the one with the least hash. Links that the full sets confirm
-form components. Members of one bucket that are still apart are compared again, with leaders of the other components,
-until that confirms nothing new. That finds most links at little cost. In some buckets members may still be apart without
-having been compared, such as pages that only share a template. These texts meet once more by their rarest shingles: of
-two similar texts, the first shingle in common, from rare to common, is among the first quarter of either. So no pair
-under the threshold is left out, while texts whose common part is a template rarely meet.
+Buckets aren't expanded into pairs. Each has two leaders: the member whose keys are the most common, as the original of
+many copies is, and the one with the least hash. A text is compared with the LEADERS leaders that it shares the most
+buckets with. Links that the full sets confirm form components, which joins most of what belongs together.
+
+In some buckets members may still be apart without having been compared, such as copies that changed a lot, or pages that
+only share a template. These texts meet once more by their rarest shingles: of two similar texts, the first shingle in
+common, from rare to common, is among the first quarter of either. So no pair under the threshold is left out, while texts
+whose common part is a template rarely meet. Here a text meets whole components instead of each of their members. It is
+then compared with blocks of members at once, on full sets, as one link is enough.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ SIZE = 96
 CHUNK = 4
 MAX_DISTANCE = 42
 ROWS_AT_ONCE = 128
-#: The last leaders take turns: these are the ends of each turn's share, in 64ths. Links of early turns save later pairs.
-TURNS = (1, 8, 64)
+LEADERS = 2
+BLOCK = 256  # members of a component, and texts compared with them, that a task holds at once
 assert MAX_DISTANCE < 2 * SIZE // CHUNK
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -88,7 +90,7 @@ def _similar_pairs(words: int, percent: int):
                     leader, two = text_b, shingles(text_b, words)
                 one = shingles(text_a, words)
                 common = len(np.intersect1d(one, two, assume_unique=True))
-                if 100 * common >= percent * (len(one) + len(two) - common):
+                if common and 100 * common >= percent * (len(one) + len(two) - common):
                     kept.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -116,48 +118,31 @@ def _buckets(classes: DataFrame, tables: SavedTables) -> DataFrame:
     return buckets
 
 
-def _leaders(buckets: DataFrame, component: DataFrame | None) -> DataFrame:
-    """key and leaders, an array of (component, id): two of each bucket, of different components if these are known."""
-    by_common = F.struct("common", "id")
-    leader = lambda component, member: F.struct(F.col(component).alias("component"), F.col(member).alias("id"))
-    if component is None:
-        by_hash = F.struct(F.xxhash64("id").alias("hash"), "id")
-        two = buckets.groupBy("key").agg(F.max(by_common)["id"].alias("one"), F.min(by_hash)["id"].alias("two"))
-        return two.select("key", F.array(leader("one", "one"), leader("two", "two")).alias("leaders"))
-    per_component = _with_component(buckets, component).groupBy("key", "component").agg(F.max(by_common).alias("best"))
-    ends = per_component.groupBy("key").agg(
-        F.min(F.struct("component", "best.id")).alias("low"), F.max(F.struct("component", "best.id")).alias("high")
-    )
-    return ends.where("low.component != high.component").select("key", F.array("low", "high").alias("leaders"))
+def _leader_pairs(buckets: DataFrame, tables: SavedTables) -> DataFrame:
+    """Pairs (a, b) of each text and the LEADERS leaders that it shares the most buckets with."""
+    by_common, by_hash = F.struct("common", "id"), F.struct(F.xxhash64("id").alias("hash"), "id")
+    two = F.array_distinct(F.array(F.max(by_common)["id"], F.min(by_hash)["id"]))
+    leaders = tables.save(buckets.groupBy("key").agg(two.alias("leaders")))
+    met = buckets.join(leaders, "key").select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a != b")
+    times = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("times", "b")), asc=False), 1, LEADERS)
+    pairs = tables.save(times.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b")))
+    tables.drop(leaders)
+    return pairs
 
 
-def _with_component(buckets: DataFrame, component: DataFrame | None) -> DataFrame:
-    """``buckets`` with each id's component, which is the id itself if it has no links yet."""
-    if component is None:
-        return buckets.withColumn("component", F.col("id"))
-    known = buckets.join(component.withColumnRenamed("node", "id"), "id", "left")
+def _with_component(ids: DataFrame, component: DataFrame) -> DataFrame:
+    """``ids`` with each id's component, which is the id itself if it has no links yet."""
+    known = ids.join(component.withColumnRenamed("node", "id"), "id", "left")
     return known.withColumn("component", F.coalesce("component", "id"))
 
 
-def _leader_pairs(buckets: DataFrame, component: DataFrame | None, leaders: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's member and a leader that isn't in the member's component yet."""
-    joined = _with_component(buckets, component).join(leaders, "key")
-    pairs = joined.select(F.col("id").alias("a"), "component", F.explode("leaders").alias("leader"))
-    return pairs.where("component != leader.component").select("a", F.col("leader.id").alias("b")).distinct()
-
-
 def _still_apart(buckets: DataFrame, component: DataFrame, tables: SavedTables) -> DataFrame:
-    """Ids in buckets with members that are in different components and weren't compared by way of ``_leaders``."""
-    sizes = _with_component(buckets, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    by_component = F.struct("component", "size")
-    ends = sizes.groupBy("key").agg(
-        F.count(F.lit(1)).alias("components"), F.min(by_component)["size"].alias("low"), F.max(by_component)["size"].alias("high")
-    )
-    # The leaders of the lowest and highest component have been compared with all others.
-    without_leaders = F.col("components") - (F.col("low") == 1).cast("int") - (F.col("high") == 1).cast("int")
-    still_open = tables.save(ends.where((F.col("components") > 1) & (without_leaders > 1)).select("key"))
-    ids = tables.save(buckets.join(still_open, "key").select("id").distinct())
-    tables.drop(still_open)
+    """id and component of the texts that share a bucket with another component."""
+    ends = _with_component(buckets, component).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed_keys = tables.save(ends.where("low != high").select("key"))
+    ids = tables.save(_with_component(buckets.join(mixed_keys, "key").select("id").distinct(), component))
+    tables.drop(mixed_keys)
     return ids
 
 
@@ -176,11 +161,11 @@ def _shingle_rows(words: int):
     return run
 
 
-def _by_rare_shingles(texts: DataFrame, component: DataFrame, words: int, percent: int, tables: SavedTables) -> DataFrame:
-    """key, id, n, left, leads and turn: the shingles that can be the first that a text has in common with a similar one.
+def _by_rare_shingles(texts: DataFrame, apart: DataFrame, words: int, percent: int, tables: SavedTables) -> DataFrame:
+    """key, id, component, n and left: the shingles that can be the first that a text has in common with a similar one.
 
     Shingles are ordered from rare to common, and ``left`` counts those from this one on. Shingles of a single text lead
-    to no other and only take their places. All members of a key but those of its largest component lead, each in one turn.
+    to no other and only take their places. A shingle is left out where too few come after it for any text that has it.
     """
     versions = texts.select("id", F.xxhash64("text").alias("version"), "text")  # an id may have several texts
     rows = tables.save(versions.mapInArrow(_shingle_rows(words), "id long, version long, n long, key int"))
@@ -188,30 +173,76 @@ def _by_rare_shingles(texts: DataFrame, component: DataFrame, words: int, percen
     in_order = F.array_sort(F.collect_list(F.struct("rows", "key")))
     ordered = rows.join(shared, "key").groupBy("id", "version", "n").agg(in_order.alias("shared"))
     ordered = ordered.withColumn("own", F.col("n") - F.size("shared"))
-    places = F.expr(f"cast(greatest(n - (n * {percent} + 99) div 100 + 1 - own, 0) as int)")
+    least_common = f"(n * {percent} + 99) div 100"
+    places = F.expr(f"cast(greatest(n - {least_common} + 1 - own, 0) as int)")
     first = ordered.select("id", "n", "own", F.posexplode(F.slice("shared", F.lit(1), places)).alias("at", "shingle"))
-    keys = tables.save(first.select("shingle.key", "id", "n", (F.col("n") - F.col("own") - F.col("at")).alias("left")))
+    keys = first.select("shingle.key", "id", "n", (F.col("n") - F.col("own") - F.col("at")).alias("left"))
+    keys = tables.save(keys.join(apart, "id"))
     tables.drop(rows, shared)
-    sizes = _with_component(keys, component).groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("size", "component"))["component"].alias("largest"))
-    members = _with_component(keys.join(largest.where("components > 1"), "key"), component)
-    leads, turn = F.col("component") != F.col("largest"), F.pmod(F.xxhash64("id"), F.lit(TURNS[-1]))
-    members = tables.save(members.select("key", "id", "n", "left", leads.alias("leads"), turn.alias("turn")))
-    tables.drop(keys)
-    return members
+    ends = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+    ends = tables.save(ends.where("low != high").select("key", "least"))
+    enough = f"{100 + percent} * left >= {percent} * (n + greatest(least, {least_common}))"
+    useful = tables.save(keys.join(ends, "key").where(enough).drop("least"))
+    tables.drop(keys, ends)
+    return useful
+
+
+def _visits(keys: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of an id and a target, another component that may have a similar text.
+
+    Members of a key's largest component stay; those of the others visit it and each other.
+    """
+    groups = keys.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("size"), F.max("left").alias("most_left"), F.min("n").alias("low"), F.max("n").alias("high")
+    )
+    largest = groups.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    visitors = keys.join(largest, "key").where("component != largest")
+    pairs = visitors.join(groups.withColumnRenamed("component", "target"), "key")
+    enough = f"{percent} * low <= 100 * n and 100 * high >= {percent} * n and {100 + percent} * least(left, most_left) >= {percent} * (n + low)"
+    return pairs.where(f"(target = largest or target < component) and {enough}").select("id", "target").distinct()
+
+
+def _block_links(words: int, percent: int):
+    """For each visitor of a block, a link (a, b) to one of the block's members that has enough shingles in common."""
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        members, visitors = block[~block["visits"]], block[block["visits"]]
+        links = []
+        if len(members) and len(visitors):
+            sets = [shingles(text, words) for text in members["text"]]
+            sizes, every = np.array([len(found) for found in sets]), np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            for a, text in zip(visitors["id"], visitors["text"]):
+                one = shingles(text, words)
+                if len(one):
+                    at = np.minimum(np.searchsorted(one, every), len(one) - 1)
+                    common = np.bincount(owner[one[at] == every], minlength=len(sets))
+                    similar = np.flatnonzero((common > 0) & (100 * common >= percent * (len(one) + sizes - common)))
+                    links += [(a, members["id"].iloc[i]) for i in similar[:1]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
 
 
-def _turn_pairs(members: DataFrame, component: DataFrame, percent: int, start: int, end: int) -> DataFrame:
-    """Distinct pairs (a, b) of a key's member and a leader of this turn that are in different components.
+def _links_of_visits(visits: DataFrame, texts: DataFrame, apart: DataFrame, words: int, percent: int, tables: SavedTables) -> DataFrame:
+    """Links (a, b) between visitors and members of their targets, at least one wherever there are any.
 
-    Sizes and places must allow for enough shingles in common.
+    Members and visitors of a target are dealt into parts of about BLOCK, and every part of one meets every part of the other.
     """
-    now = _with_component(members, component)
-    in_turn = F.col("leads") & F.col("turn").between(start, end - 1)
-    leaders = now.where(in_turn).select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("left").alias("left_b"))
-    pairs = now.select("key", F.col("id").alias("a"), "component", "n", "left", in_turn.alias("both")).join(leaders, "key")
-    enough = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and {100 + percent} * least(left, left_b) >= {percent} * (n + n_b)"
-    return pairs.where(f"component != other and (a < b or not both) and {enough}").select("a", "b").distinct()
+    parts = lambda name: F.expr(f"count(1) div {BLOCK} + 1").alias(name)
+    visitor_parts = visits.groupBy("target").agg(parts("visitor_parts"))
+    members = apart.withColumnRenamed("component", "target")
+    grid = tables.save(members.groupBy("target").agg(parts("member_parts")).join(visitor_parts, "target"))
+    part = lambda name: F.pmod(F.xxhash64("id"), name)
+    every_part = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    seats = lambda ids, member, visitor, visit: ids.join(grid, "target").select(
+        "id", "target", member("member_parts").alias("member_part"), visitor("visitor_parts").alias("visitor_part"), F.lit(visit).alias("visits")
+    )
+    seated = tables.save(seats(members, part, every_part, False).unionByName(seats(visits, every_part, part, True)))
+    blocks = texts.join(broadcast_if_small(seated), "id").groupBy("target", "member_part", "visitor_part")
+    links = tables.save(blocks.applyInPandas(_block_links(words, percent), "a long, b long"))
+    tables.drop(grid, seated)
+    return links
 
 
 def near_copies(
@@ -237,44 +268,22 @@ def near_copies(
     tables.drop(wanted)
     side = lambda df, name, value: df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(side(nodes, "a", "signature"), "a").join(side(nodes, "b", "signature"), "b")
-        return both.select("a", "b", _distance("signature_a", "signature_b").alias("distance"))
-
-    def confirmed(near: DataFrame) -> DataFrame:
-        both = near.join(side(shared_texts, "a", "text"), "a").join(side(shared_texts, "b", "text"), "b")
-        return tables.save(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar_pairs(words, percent), "a long, b long"))
-
-    links, component, tried = None, None, None
-    while True:
-        leaders = tables.save(_leaders(buckets, component))
-        pairs = _leader_pairs(buckets, component, leaders)
-        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        distances = tables.save(compared(pairs))
-        tables.drop(leaders)
-        near = distances.where(F.col("distance") <= MAX_DISTANCE)
-        if component is None:
-            # The nearest leader links most members; later rounds look at the others where they are still apart.
-            near = near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
-        near = tables.save(near)
-        found = confirmed(near)
-        known = distances.where(F.col("distance") > MAX_DISTANCE).unionByName(near).select("a", "b")
-        if component is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        tried = known if tried is None else tried.unionByName(known)
-        component = connected_components(links, tables)
+    pairs = _leader_pairs(buckets, tables)
+    signed = pairs.join(side(nodes, "a", "signature"), "a").join(side(nodes, "b", "signature"), "b")
+    near = tables.save(signed.where(_distance("signature_a", "signature_b") <= MAX_DISTANCE).select("a", "b"))
+    tables.drop(pairs)
+    both = near.join(side(shared_texts, "a", "text"), "a").join(side(shared_texts, "b", "text"), "b")
+    links = tables.save(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar_pairs(words, percent), "a long, b long"))
+    tables.drop(near)
+    component = connected_components(links, tables)
     apart = _still_apart(buckets, component, tables)
     if not apart.isEmpty():
-        members = _by_rare_shingles(shared_texts.join(apart, "id"), component, words, percent, tables)
-        for start, end in zip((0, *TURNS), TURNS):
-            near = tables.save(compared(_turn_pairs(members, component, percent, start, end)).where(F.col("distance") <= MAX_DISTANCE))
-            found = confirmed(near)
-            tables.drop(near)
-            if not found.isEmpty():
-                links = links.unionByName(found)
-                component = connected_components(links, tables)
-        tables.drop(members)
+        keys = _by_rare_shingles(shared_texts.join(apart.select("id"), "id"), apart, words, percent, tables)
+        visits = tables.save(_visits(keys, percent))
+        found = _links_of_visits(visits, shared_texts, apart, words, percent, tables)
+        tables.drop(keys, visits)
+        if not found.isEmpty():
+            component = connected_components(links.unionByName(found), tables)
     tables.drop(apart)
     tables.drop(buckets, shared_texts)
     of_class = tables.save(classes.join(component, classes["id"] == component["node"], "left").select("name", F.coalesce("component", "id").alias("component")))
