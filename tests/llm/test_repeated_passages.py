@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from tillpoint.llm import repeated_passages
 from tillpoint.llm.repeated_passages import LENGTH, remove_repeats
@@ -67,6 +68,21 @@ def test_common_passage_between_different_texts_is_not_left_to_one_task(document
     assert got == dict(enumerate(expected(texts)))
 
 
+def test_suffix_arrays_hold_each_piece_once(monkeypatch):
+    lengths, suffix_array = [], repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda text: lengths.append(len(text)) or suffix_array(text))
+    before, after = b"abcdefghijklmno", b"0123456789ABCDE"
+    same, other, at_the_start = (before, after), (b"-" + before[1:], after), (before[-3:], after)
+    found = lambda *rows: repeated_passages._repeated_windows(
+        pd.DataFrame([(i, 100 * i, *text, 7, alone) for i, (text, alone) in enumerate(rows)], columns=["row", "first", "left", "right", "shared", "alone"])
+    )
+    got = found((same, True), (same, True), (same, False))
+    assert got.values.tolist() == [[0, 0, 15], [1, 100, 115]] and not lengths
+    got = found(*[(same, True)] * 40, (other, True), (at_the_start, True))
+    assert sorted(got.values.tolist()) == [*([i, 100 * i, 100 * i + 15] for i in range(40)), [40, 4001, 4015], [41, 4100, 4103]]
+    assert lengths == [32 + 32 + 20]
+
+
 def test_hashes_of_all_runs_equal_those_of_each_place():
     data = np.random.default_rng(2).integers(0, 256, 500, dtype=np.uint8)
     at = np.arange(len(data) - 31)
