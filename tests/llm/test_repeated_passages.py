@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tillpoint.llm import repeated_passages
 from tillpoint.llm.repeated_passages import LENGTH, remove_repeats
@@ -25,7 +26,9 @@ def expected(texts):
     return out
 
 
-def test_equals_all_windows(documents, odd_texts):
+@pytest.mark.parametrize("crowd", [1, 1_000])
+def test_equals_all_windows(documents, odd_texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choices("abcdefgh é", k=n))
     passages = [noise(n) for n in (380, 399, 400, 401, 430, 700, 1500)]
@@ -68,6 +71,23 @@ def test_common_passage_between_different_texts_is_not_left_to_one_task(document
     assert got == dict(enumerate(expected(texts)))
 
 
+def test_crowds_cost_no_further_pass_over_all_texts(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 20)
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    passage = noise(700)
+    docs = documents([(i, noise(200) + passage + noise(200), "s") for i in range(60)])
+    read = docs.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    remove_repeats(docs.mapInPandas(counted, docs.schema)).collect()
+    assert read.value == 3 * 60  # to find stretches, to pick the texts to compare, and to remove what repeats
+
+
 def test_suffix_arrays_hold_each_piece_once(monkeypatch):
     lengths, suffix_array = [], repeated_passages.suffix_array
     monkeypatch.setattr(repeated_passages, "suffix_array", lambda text: lengths.append(len(text)) or suffix_array(text))
