@@ -76,6 +76,31 @@ def test_files_load_in_order_whatever_the_batches_and_stops(spark, scratch_dir,
     assert {r.account_number: r.balance for r in HL.read_closing(spark, store).collect()} == {"ACC-1": 200.0, "ACC-2": 51.0, "ACC-3": 0.0, "ACC-4": 40.0}
 
 
+def test_records_are_read_once_a_batch(spark, scratch_dir, accounts, monkeypatch):
+    _write_files(f"{scratch_dir}/files")
+    read, stored = spark.sparkContext.accumulator(0), HL.stored
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(HL, "stored", lambda df, name: stored(df, name).mapInPandas(counted, df.schema))
+    HL.load_files(spark, f"{scratch_dir}/files", accounts, f"{scratch_dir}/store", 2)
+    assert _history(spark, f"{scratch_dir}/store") == EXPECTED
+    assert read.value == 9 * (1 + 2)  # once for the names of the files, then by each batch
+
+
+def test_files_without_registered_accounts_count_as_loaded(spark, scratch_dir, accounts):
+    _write_files(f"{scratch_dir}/files")
+    _write(f"{scratch_dir}/files/aa.json", json.dumps([_record("ACC-9", "1/1/2024 0:00", "deposit", "7", "200"), _record(None, None, None, None, None)]))
+    store = f"{scratch_dir}/store"
+    assert [HL.load_files(spark, f"{scratch_dir}/files", accounts, store, 2) for _ in range(2)] == [2, 2]
+    assert _history(spark, store) == EXPECTED
+    loaded = [r.src_file for k in (1, 2) for r in spark.read.parquet(HL._part_path(spark, store, "loaded", k)).collect()]
+    assert sorted(loaded) == ["a.JSON", "aa.json", "b.csv", "c.json"]
+
+
 def test_interest_is_posted_once_and_later_files_follow_it(spark, scratch_dir, accounts):
     _write_files(f"{scratch_dir}/files")
     store = f"{scratch_dir}/store"

@@ -59,8 +59,14 @@ def _read_committed(spark: SparkSession, store: str, part: str, upto: int) -> Da
     return spark.read.parquet(*[_part_path(spark, store, part, k) for k in range(1, upto + 1)])
 
 
-def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store: str, key: tuple[str, ...] = TX.ROW_KEY) -> int:
-    """Load the files of ``feed`` not loaded yet as the next batch; returns its number."""
+def load_batch(
+    spark: SparkSession, feed: DataFrame, accounts: DataFrame, store: str, key: tuple[str, ...] = TX.ROW_KEY, files: DataFrame | None = None
+) -> int:
+    """Load the files of ``feed`` not loaded yet as the next batch; returns its number.
+
+    ``files`` can name the feed's files (``src_file``) if they are known and load in order of their names. They aren't
+    looked up in the feed then.
+    """
     done = committed_batches(spark, store)
     k = done + 1
     attempt = C.new_attempt()
@@ -69,7 +75,9 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
         return f"{store}/{part}/batch={k}/attempt={attempt}"
 
     loaded = _read_committed(spark, store, "loaded", done)
-    batch_feed = feed if loaded is None else feed.join(loaded.select("src_file"), "src_file", "left_anti")
+    fresh = lambda df: df if loaded is None else df.join(loaded.select("src_file"), "src_file", "left_anti")
+    batch_feed = fresh(feed)
+    file_order = TX.file_load_order(batch_feed if files is None else fresh(files), key).persist()
 
     checked = TX.with_cleaning(TX.registered_rows(TX.parse_feed_fields(batch_feed), accounts)).persist()
     rejected = checked.where(F.col("reason").isNotNull()).select(*_quarantine_columns(key))
@@ -80,7 +88,7 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     if done:
         before = spark.read.parquet(_part_path(spark, store, "closing", done)).dropDuplicates(["account_number"])
         start = before.select("account_number", "last_seq")
-    rows = TX.number_history(TX.history_rows_from(checked, TX.file_load_order(batch_feed, key), key), start)
+    rows = TX.number_history(TX.history_rows_from(checked, file_order, key), start)
     rows.select(*TX.history_columns(key)).write.mode("errorifexists").parquet(path("history"))
 
     new_hist = spark.read.parquet(path("history"))
@@ -101,9 +109,10 @@ def load_batch(spark: SparkSession, feed: DataFrame, accounts: DataFrame, store:
     )
     closing.write.mode("errorifexists").parquet(path("closing"))
 
-    batch_feed.select("src_file").distinct().write.mode("errorifexists").parquet(path("loaded"))
+    file_order.select("src_file").write.mode("errorifexists").parquet(path("loaded"))
     C.commit(spark, store, f"batch={k}", attempt)
     checked.unpersist()
+    file_order.unpersist()
     return k
 
 
@@ -148,10 +157,11 @@ def load_files(spark: SparkSession, path: str, accounts: DataFrame, store: str,
     n = numbered.count()
     ends = sorted({n * k // n_batches for k in range(1, n_batches + 1)} - {0})
     last = sorted(r.src_file for r in numbered.where(F.col("n").isin(ends)).collect())
-    fresh = records.join(numbered.select("src_file"), "src_file")
     for before, end in zip([None, *last], last):
-        group = fresh.where(F.col("src_file") <= end)
-        done = load_batch(spark, group if before is None else group.where(F.col("src_file") > before), accounts, store, TX.FILE_KEY)
+        in_group = F.col("src_file") <= end
+        if before is not None:
+            in_group &= F.col("src_file") > before
+        done = load_batch(spark, records.where(in_group), accounts, store, TX.FILE_KEY, numbered.select("src_file").where(in_group))
     return done
 
 
