@@ -84,6 +84,26 @@ def test_stream_with_a_stop_and_late_commands(spark, scratch_dir):
     assert sorted(map(repr, U.read_history(spark, out).collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_each_batch_reads_the_accounts_table_once(spark, scratch_dir, monkeypatch):
+    plans, walk = [], U.walk_accounts
+
+    def seen(*args):
+        rows = walk(*args)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(U, "walk_accounts", seen)
+    accounts = spark.createDataFrame([("A", "checking", 50.0)], "account_number string, account_type string, opening_balance double")
+    src, out, state = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/state"
+    for day in (1, 2, 60):  # the last one has no account and only moves the clock
+        command = (day, "A" if day < 60 else None, day, START + timedelta(days=day), "deposit", 5.0, None)
+        spark.createDataFrame([command], COLUMNS).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(COLUMNS).option("maxFilesPerTrigger", 1).parquet(src)
+        sinks.run(U.start_unordered_ledger(stream, accounts, out, state))
+    assert [sum("Relation" in line and "clock#" in line for line in plan.splitlines()) for plan in plans] == [0, 1, 1]
+    assert [r.balance for r in U.read_history(spark, out).orderBy("seq").collect()] == [55.0, 60.0]
+
+
 def test_a_busy_account_is_released_in_pieces(monkeypatch):
     monkeypatch.setattr(U, "_PIECE", 7)
     held, release = [], U.release

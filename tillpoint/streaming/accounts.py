@@ -51,15 +51,16 @@ def _batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
         yield packed(some)
 
 
-def walk_accounts(parts: dict[int, list[DataFrame]], order: list[str], fold: Callable[[Iterator[tuple]], Iterator[tuple]],
+def walk_accounts(parts: dict[int | None, list[DataFrame]], order: list[str], fold: Callable[[Iterator[tuple]], Iterator[tuple]],
                   schema: str) -> DataFrame:
     """Give ``fold`` the rows of all ``parts``, by account, kind of row and ``order``; it returns rows of the same ``schema``.
 
     ``schema`` begins with ``part int, account_number string``. Columns that a part lacks are null.
+    Rows under None say in their own column ``part`` what they are, so a table of several kinds is read once.
     """
     names = [field.split() for field in schema.split(", ")]
     tables = [
-        df.select(F.lit(part).alias("part"), *[
+        df.select((F.col("part") if part is None else F.lit(part)).alias("part"), *[
             (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name) for name, kind in names[1:]
         ])
         for part, some in parts.items() for df in some

@@ -129,13 +129,11 @@ def start_unordered_ledger(command_stream: DataFrame, accounts: DataFrame, out_d
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = state.before(batch_id)
-        clock_before, newest = before.agg(F.max("clock")).first()[0], batch.agg(F.max("ts")).first()[0]
+        any_row = before.select("clock").first()  # all rows have the same clock
+        clock_before, newest = any_row and any_row["clock"], batch.agg(F.max("ts")).first()[0]
         clock = max((t for t in (clock_before, newest and newest - WAIT) if t is not None), default=None)
         start, end = _micros(clock_before), _micros(clock)
-        parts = {
-            ACCOUNT: [before.where(F.col("part") == ACCOUNT)], REGISTERED: [register],
-            WAITING: [before.where(F.col("part") == WAITING)], COMMAND: [batch],
-        }
+        parts = {None: [before], REGISTERED: [register], COMMAND: [batch]}
         parts = {part: [df.where(F.col("account_number").isNotNull()) for df in some] for part, some in parts.items()}
         rows = walk_accounts(parts, ["ts"], lambda r: apply_due(r, start, end), ROW_SCHEMA).persist()
         for part, table in ((HISTORY, "history"), (LATE, "late")):
